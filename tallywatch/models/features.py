@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.measures import has_class, is_fraud, is_honest
+from tallywatch.functions.measures import has_class, is_fraud, is_honest, ratio
 from tallywatch.operators.cleaning import clean
 from tallywatch.schema import BALANCES, FEATURES
 
@@ -65,7 +65,7 @@ class ClassSizes:
 def balanced_weight(sizes: ClassSizes) -> Column:
     """Row weights that average 1 and give every class present the same total."""
     classes = 2 if sizes.has_both else 1
-    return float(sizes.total) / (classes * sizes.own_class())
+    return ratio(F.lit(sizes.total), classes * sizes.own_class())
 
 
 def positive_weight(fraud_weight: float = FRAUD_WEIGHT) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import money_total
-from tallywatch.models.classifiers import spread_for_training
+from tallywatch.models.classifiers import for_many_passes
 from tallywatch.models.scaling import Scaler
 from tallywatch.models.splitting import SEED
 from tallywatch.sources.folders import materialize
@@ -14,6 +14,7 @@ from tallywatch.sources.folders import materialize
 RISKY_TYPES = ("TRANSFER", "CASH_OUT")
 
 _AXES = ("activity", "volume", "riskiness")
+_ROWS_PER_TASK = 20_000
 
 
 def segment_senders(transactions: DataFrame, segments: int = 8, seed: int = SEED) -> DataFrame:
@@ -32,19 +33,19 @@ def segment_senders(transactions: DataFrame, segments: int = 8, seed: int = SEED
             (F.count_if(F.col("type").isin(*RISKY_TYPES)) / F.count("*")).alias("risky_share"),
         )
     )
-    sender_count = senders.count()
-    if sender_count == 0:
-        return senders.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
-
     axes = [F.log1p("total_txn"), F.log1p("gross_amount"), F.col("risky_share")]
     located = senders.withColumns(dict(zip(_AXES, axes, strict=True)))
-    points = Scaler.fit(located, _AXES).transform(located)
+    scaler = Scaler.fit(located, _AXES)
+    if all(spread.is_constant for spread in scaler.spreads.values()):
+        return senders.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+
     assembler = VectorAssembler(inputCols=_AXES, outputCol="features")
+    points = assembler.transform(scaler.transform(located))
     clustering = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(
-        assembler.transform(spread_for_training(points, sender_count))
+        for_many_passes(points, senders.count(), _ROWS_PER_TASK, order=_AXES, kept=["features"])
     )
 
-    assigned = clustering.transform(assembler.transform(points))
+    assigned = clustering.transform(points)
     means = assigned.groupBy("segment").agg(*[F.avg(axis).alias(f"mean_{axis}") for axis in _AXES])
     squared_distance = sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in _AXES)
     # The broadcast side has one row per segment.

@@ -28,9 +28,8 @@ def confusion_table(cells: DataFrame) -> DataFrame:
     """Lay the four cells out as two rows of actual and two columns of predicted class."""
     honest = (F.lit("Actual_0"), "tn", "fp")
     fraud = (F.lit("Actual_1"), "fn", "tp")
-    return cells.select(
-        "*", F.stack(F.lit(2), *honest, *fraud).alias("actual", "pred_0", "pred_1")
-    ).drop("tp", "fp", "fn", "tn")
+    rows = F.stack(F.lit(2), *honest, *fraud).alias("actual", "pred_0", "pred_1")
+    return cells.select("model_name", rows) if "model_name" in cells.columns else cells.select(rows)
 
 
 def export_confusion_table(table: DataFrame, folder: str) -> DataFrame:

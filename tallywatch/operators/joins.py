@@ -101,6 +101,8 @@ class PinnedRows(SkewedRows):
             keys = [*self.on, "_piece"]
             placed = super()._dealt().repartition(self._partitions, *keys)
             self._pinned = placed.sortWithinPartitions(*keys).persist()
+            # The planner relies on the partitioning of a cache only once it is filled.
+            self._pinned.count()
         return self._pinned
 
     def __enter__(self) -> "PinnedRows":

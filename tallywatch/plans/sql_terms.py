@@ -42,7 +42,7 @@ def floored(source: str) -> str:
 def cleaned(source: str) -> str:
     return f"""(
     SELECT *,
-           (newbalanceorig - oldbalanceorg)::DECIMAL(19, 2) AS balance_delta,
+           (newbalanceorig::DECIMAL(19, 2) - oldbalanceorg)::DECIMAL(19, 2) AS balance_delta,
            {share("balance_delta", "oldbalanceorg", "0")} AS balance_change_ratio,
            namedest[1] IN ('M', 'C') AS is_merchant, {TYPE_FLAGS}
     FROM {floored(source)})"""
