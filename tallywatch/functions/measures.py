@@ -22,6 +22,12 @@ def has_class() -> Column:
     return F.col("isfraud").isin(0, 1)
 
 
+def whole_digits(amount: str) -> Column:
+    """An amount's order of magnitude: its digits before the point, and 0 for anything below 1."""
+    digits = F.length(F.col(amount).cast("long").cast("string"))
+    return F.when(F.col(amount) < 1, 0).otherwise(digits)
+
+
 def total(count: Column | str) -> Column:
     """The sum of a whole-number column, 0 when there is nothing to add."""
     return F.coalesce(F.sum(count), F.lit(0)).cast("long")

@@ -31,8 +31,15 @@ def step_day(step: str = "step", buckets: int = 7) -> Column:
 
 def micros(timestamp: str) -> Column:
     """A timestamp without a zone as microseconds since 1970, whatever the session's time zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(timestamp))
+    # timestampdiff would read it in that zone and shift the hour that summer time skips.
+    seconds = (F.col(timestamp) - F.expr(_EPOCH)).cast("decimal(19,6)")
+    return (seconds * MICROS_PER_SECOND).cast("long")
+
+
+def is_late() -> Column:
+    """Whether a message was sent more than an hour after its payment occurred."""
+    return F.col("sent_at") - F.col("occurred_at") > F.expr("INTERVAL 1 HOUR")
 
 
 def from_micros(number: str) -> Column:
-    return F.timestamp_add("MICROSECOND", F.col(number), F.expr(_EPOCH))
+    return F.expr(_EPOCH) + F.col(number) * F.expr("INTERVAL 1 MICROSECOND")

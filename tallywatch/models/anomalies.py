@@ -16,6 +16,16 @@ from tallywatch.functions.periods import hour_of_day
 from tallywatch.schema import DOUBLE, INTEGER, TYPE_FLAGS, struct
 from tallywatch.sources.tables import literal_table
 
+SIGNALS = (
+    "amount",
+    "sender_balance",
+    "sender_mismatch",
+    "share_left",
+    "receiver_balance",
+    "receiver_mismatch",
+    "hour_of_day",
+)
+
 # The four main types are peer groups of their own. All other types share group 0.
 _PEER_GROUPS = len(TYPE_FLAGS) + 1
 # Signals take values from -33 to 33, and bin 0 is for a missing one.
@@ -29,61 +39,67 @@ def score_anomalies(transactions: DataFrame, baseline: DataFrame | None = None)
     What is usual is learnt from ``baseline``, by default from the transactions themselves.
     """
     rarities = _rarities(transactions if baseline is None else baseline)
-    names = list(_signals())
-    parts = F.array(*[F.col("rarity")[at][F.col("bins")[at]] for at in range(len(names))])
-    largest = F.array_max("parts")
+    parts = {
+        f"{name}_part": F.col("rarity")[at][F.col(f"{name}_bin")] for at, name in enumerate(SIGNALS)
+    }
+    largest = F.greatest(*parts)
+    top_signal = F.coalesce(*[F.when(F.col(f"{name}_part") == largest, name) for name in SIGNALS])
     return (
         _binned(transactions)
         .join(F.broadcast(rarities), "peer_group")
-        .withColumn("parts", parts)
+        .withColumns(parts)
         .select(
             *transactions.columns,
-            sum(F.col("parts")[at] for at in range(len(names))).alias("anomaly_score"),
-            F.element_at(F.lit(names), F.array_position("parts", largest).cast("int")).alias(
-                "top_signal"
-            ),
+            sum(map(F.col, parts)).alias("anomaly_score"),
+            top_signal.alias("top_signal"),
             largest.alias("top_signal_score"),
         )
     )
 
 
-def _signals() -> dict[str, Column]:
+def _binned(transactions: DataFrame) -> DataFrame:
+    """Add ``peer_group`` and a ``<signal>_bin`` for each signal."""
+
     def unexplained(before: str, after: str) -> Column:
-        return _magnitude(F.abs(F.col(after) - F.col(before)) - F.abs("amount"))
+        return F.abs(F.col(after) - F.col(before)) - F.abs("amount")
 
-    left_over = ratio("newbalanceorig", "oldbalanceorg")
-    return {
-        "amount": _magnitude(F.col("amount")),
-        "sender_balance": _magnitude(F.col("oldbalanceorg")),
-        "share_left": F.when(left_over < 0, -1).when(left_over > 1, 6).otherwise(F.ceil(5 * left_over)),
+    def size(money: Column) -> Column:
+        """Signed half powers of ten. Only 0 gives 0."""
+        return F.signum(money) * F.ceil(2 * F.log10(1 + F.abs(money)))
+
+    sums = {
+        "amount": F.col("amount"),
+        "sender_balance": F.col("oldbalanceorg"),
         "sender_mismatch": unexplained("oldbalanceorg", "newbalanceorig"),
-        "receiver_balance": _magnitude(F.col("oldbalancedest")),
+        "receiver_balance": F.col("oldbalancedest"),
         "receiver_mismatch": unexplained("oldbalancedest", "newbalancedest"),
+    }
+    left = F.col("left_over")
+    signals = {
+        **{name: size(F.col(f"{name}_sum")) for name in sums},
+        "share_left": F.when(left < 0, -1).when(left > 1, 6).otherwise(F.ceil(5 * left)),
         "hour_of_day": hour_of_day(),
     }
-
-
-def _magnitude(money: Column) -> Column:
-    """A signed size in half powers of ten. Only 0 gives 0."""
-    return F.signum(money) * F.ceil(2 * F.log10(1 + F.abs(money)))
-
-
-def _binned(transactions: DataFrame) -> DataFrame:
-    peer_group = F.coalesce(F.array_position(F.lit(list(TYPE_FLAGS.values())), F.col("type")), F.lit(0))
-    bins = [F.coalesce((value + _BIN_SHIFT).cast("int"), F.lit(0)) for value in _signals().values()]
-    return transactions.withColumns({"peer_group": peer_group.cast("int"), "bins": F.array(*bins)})
+    places = {f"{name}_bin": value + _BIN_SHIFT for name, value in signals.items()}
+    places["peer_group"] = F.array_position(F.lit(list(TYPE_FLAGS.values())), F.col("type"))
+    return (
+        transactions.withColumns({f"{name}_sum": it.cast(DOUBLE) for name, it in sums.items()})
+        .withColumn("left_over", ratio("newbalanceorig", "oldbalanceorg"))
+        .withColumns({name: F.coalesce(it.cast(INTEGER), F.lit(0)) for name, it in places.items()})
+    )
 
 
 def _rarities(baseline: DataFrame) -> DataFrame:
     """One row per peer group with a ``rarity`` for each signal and bin. Its size is fixed."""
+    bins = F.array(*[f"{name}_bin" for name in SIGNALS])
     histogram = (
         _binned(baseline)
-        .select("peer_group", F.posexplode("bins").alias("signal", "bin"))
+        .select("peer_group", F.posexplode(bins).alias("signal", "bin"))
         .groupBy("peer_group", "signal", "bin")
         .count()
     )
     # Every bin starts at 1, so that one never seen is rare and not impossible.
-    counts = np.ones((_PEER_GROUPS, len(_signals()), _BINS))
+    counts = np.ones((_PEER_GROUPS, len(SIGNALS), _BINS))
     for peer_group, signal, position, rows in histogram.collect():
         counts[peer_group, signal, position] += rows
     rarity = np.log(counts.max(axis=2, keepdims=True) / counts)

@@ -31,7 +31,7 @@ def stratified_split(
     """The examples with a column ``split`` that is ``train`` or ``test``."""
     dealt, sizes = _shuffled(examples(transactions), seed)
     held_out = held_out_sizes(sizes, test_share).own_class()
-    # Of the positions 0 to n - 1, exactly k satisfy position * k mod n < k, and they are evenly spaced.
+    # Exactly k of the positions 0 to n - 1, evenly spaced, satisfy position * k mod n < k.
     is_test = F.col("position").cast("decimal(19,0)") * held_out % sizes.own_class() < held_out
     return dealt.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("position")
 
@@ -58,7 +58,9 @@ def _shuffled(rows: DataFrame, seed: int) -> tuple[DataFrame, ClassSizes]:
     """
     spark, columns = rows.sparkSession, rows.columns
     bits = (_BUCKETS_PER_PARTITION * shuffle_partitions(spark) - 1).bit_length()
-    drawn = rows.withColumn("draw", _draw(seed)).withColumn("bucket", F.shiftright("draw", 64 - bits))
+    drawn = rows.withColumn("draw", _draw(seed)).withColumn(
+        "bucket", F.shiftright("draw", 64 - bits)
+    )
 
     counts = sorted(drawn.groupBy("isfraud", "bucket").count().collect())
     room = _COPIES_PER_PIECE + 2 * sum(count for *_, count in counts) / 2**bits

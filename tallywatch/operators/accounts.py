@@ -4,12 +4,13 @@ One account may take part in a large share of all transactions. Windows over an
 run only after its rows have been reduced to one per hour.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallywatch.functions.measures import is_fraud, money_total, total
+from tallywatch.functions.measures import fraud_loss, is_fraud, money_total, ratio, total
 from tallywatch.functions.periods import HOURS_PER_DAY, hour_number
-from tallywatch.operators.joins import lookup_join
+from tallywatch.functions.roles import account_pair, both_roles, is_sender
+from tallywatch.operators.joins import lookup_join, measured
 from tallywatch.operators.running import with_running_totals
 from tallywatch.schema import MONEY_TOTAL
 
@@ -26,7 +27,7 @@ def watch_list(transactions: DataFrame, min_txn: int = 10, factor: int = 50) ->
     )
     doubled, all_txn = 2 * F.col("running_txn"), F.col("all_txn")
     holds_middle = (doubled >= all_txn) & (doubled - 2 * F.col("txn") < all_txn)
-    medians = (
+    medians = measured(
         with_running_totals(amounts, ["nameorig"], ["amount"], ["txn"])
         .where((all_txn >= min_txn) & holds_middle)
         .select("nameorig", all_txn.alias("total_txn"), F.col("amount").alias("median_amount"))
@@ -52,25 +53,24 @@ def velocity(transactions: DataFrame) -> DataFrame:
     """
     hour = F.col("hour")
     next_visit = F.lead(hour).over(Window.partitionBy("nameorig", "namedest").orderBy(hour))
-    receiver = F.col("namedest").isNotNull().cast("int")
-    arrives = F.col("event") == 0
+    payments = transactions.dropna(subset=["nameorig", "step"]).withColumn("hour", hour_number())
+    stay = F.array(hour, F.least(hour + HOURS_PER_DAY, next_visit))
+    comings_and_goings = (
+        payments.where(F.col("namedest").isNotNull())
+        .select("nameorig", "namedest", "hour")
+        .distinct()
+        .select("nameorig", stay.alias("stay"))
+        .select("nameorig", F.posexplode("stay").alias("leaves", "hour"))
+        .select("nameorig", "hour", (1 - 2 * F.col("leaves")).alias("receiver_change"))
+    )
     hourly = (
-        transactions.where(F.col("nameorig").isNotNull() & F.col("step").isNotNull())
-        .groupBy("nameorig", "namedest", hour_number().alias("hour"))
-        .agg(F.count("*").alias("txn"), F.sum("amount").alias("amount"))
-        .withColumn("until", F.least(hour + HOURS_PER_DAY, next_visit))
-        .select(
-            "nameorig",
-            "namedest",
-            "txn",
-            "amount",
-            F.posexplode(F.array("hour", "until")).alias("event", "hour"),
-        )
+        payments.select("nameorig", "hour", "amount")
+        .unionByName(comings_and_goings, allowMissingColumns=True)
         .groupBy("nameorig", "hour")
         .agg(
-            total(F.when(arrives, F.col("txn"))).alias("step_txn"),
-            money_total(where=arrives).alias("amount"),
-            F.sum(F.when(arrives, receiver).otherwise(-receiver)).alias("receiver_change"),
+            F.count_if(F.col("receiver_change").isNull()).alias("step_txn"),
+            money_total().alias("amount"),
+            total("receiver_change").alias("receiver_change"),
         )
     )
     by_hour = Window.partitionBy("nameorig").orderBy(hour)
@@ -108,7 +108,7 @@ def cashout_funding(transactions: DataFrame) -> DataFrame:
 
     last_day = _last_day("account")
     last_transfer = F.max(F.when(F.col("transfers") > 0, F.col("hour"))).over(last_day)
-    funding = (
+    funding = measured(
         movements.groupBy("account", "hour")
         .agg(*counts, money_total(where=is_transfer).alias("received"))
         .withColumns(
@@ -121,7 +121,7 @@ def cashout_funding(transactions: DataFrame) -> DataFrame:
         .where(is_funded_cashout)
         .select("account", "hour", "transfers_in", "amount_in", "hours_since")
     )
-    exact_matches = (
+    exact_matches = measured(
         movements.where(F.col("amount").isNotNull())
         .groupBy("account", "amount", "hour")
         .agg(*counts)
@@ -130,7 +130,9 @@ def cashout_funding(transactions: DataFrame) -> DataFrame:
         .select("account", "hour", "amount", F.lit(True).alias("matched"))
     )
 
-    cashouts = movements.where(is_cashout).select("account", "hour", "namedest", "amount", "isfraud")
+    cashouts = movements.where(is_cashout).select(
+        "account", "hour", "namedest", "amount", "isfraud"
+    )
     funded = lookup_join(cashouts, funding, ["account", "hour"])
     return lookup_join(funded, exact_matches, ["account", "hour", "amount"], "left").select(
         F.col("hour").cast("int").alias("step"),
@@ -145,9 +147,34 @@ def cashout_funding(transactions: DataFrame) -> DataFrame:
     )
 
 
+def new_payee_risk(transactions: DataFrame) -> DataFrame:
+    """Fraud per type among payments to a new payee and among those to one paid before.
+
+    A payee is new to a sender throughout the first hour in which that sender pays it.
+    """
+    first_hour = F.min("step").over(Window.partitionBy("nameorig", "namedest"))
+    return (
+        transactions.dropna(subset=["nameorig", "namedest", "step"])
+        .groupBy("nameorig", "namedest", "step", "type")
+        .agg(
+            F.count("isfraud").alias("labelled_txn"),
+            F.count_if(is_fraud()).alias("fraud_txn"),
+            fraud_loss().alias("fraud_loss"),
+        )
+        .withColumn("new_payee", F.col("step") == first_hour)
+        .groupBy("type", "new_payee")
+        .agg(
+            total("labelled_txn").alias("labelled_txn"),
+            total("fraud_txn").alias("fraud_txn"),
+            ratio(F.sum("fraud_txn"), F.sum("labelled_txn")).alias("fraud_rate"),
+            money_total("fraud_loss").alias("fraud_loss"),
+        )
+    )
+
+
 def flows(transactions: DataFrame) -> DataFrame:
     """One profile per account over both roles: what it sent and received, from and to how many."""
-    sends = F.col("role") == 0
+    sends = is_sender()
     counts = {"sent_txn": sends, "received_txn": ~sends}
     amounts = {
         "sent_amount": sends,
@@ -155,33 +182,28 @@ def flows(transactions: DataFrame) -> DataFrame:
         "fraud_sent": sends & is_fraud(),
         "fraud_received": ~sends & is_fraud(),
     }
+    contacts = (
+        transactions.where(F.col("nameorig") != F.col("namedest"))
+        .select(*account_pair())
+        .distinct()
+        .select(both_roles())
+        .select("account", F.lit(True).alias("is_contact"))
+    )
     return (
-        transactions.select(
-            "*", F.posexplode(F.array("nameorig", "namedest")).alias("role", "account")
-        )
+        transactions.select("step", "amount", "isfraud", both_roles())
         .where(F.col("account").isNotNull())
-        .groupBy("account", _other_party(sends))
+        .unionByName(contacts, allowMissingColumns=True)
+        .groupBy("account")
         .agg(
             *[F.count_if(rows).alias(name) for name, rows in counts.items()],
             *[money_total(where=rows).alias(name) for name, rows in amounts.items()],
+            F.count_if("is_contact").alias("counterparties"),
             F.min("step").alias("first_step"),
             F.max("step").alias("last_step"),
         )
-        .groupBy("account")
-        .agg(
-            *[total(name).alias(name) for name in counts],
-            *[money_total(name).alias(name) for name in amounts],
-            F.count_if(F.col("other_party") != F.col("account")).alias("counterparties"),
-            F.min("first_step").alias("first_step"),
-            F.max("last_step").alias("last_step"),
-        )
     )
 
 
-def _other_party(sends: Column) -> Column:
-    return F.when(sends, F.col("namedest")).otherwise(F.col("nameorig")).alias("other_party")
-
-
 def _last_day(*keys: str) -> WindowSpec:
     """This hour and the 23 before it, whether or not they have rows."""
     by_hour = Window.partitionBy(*keys).orderBy("hour")

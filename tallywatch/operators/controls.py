@@ -11,6 +11,7 @@ from tallywatch.functions.measures import (
     money_total,
     ratio,
     total,
+    whole_digits,
 )
 from tallywatch.functions.periods import day_no
 from tallywatch.operators.joins import lookup_join, measured
@@ -28,8 +29,8 @@ class RuleBook:
     """
 
     def __init__(self, rules: DataFrame):
-        lowest = F.coalesce(_band("min_amount"), F.lit(0))
-        highest = F.coalesce(_band("max_amount"), F.lit(_WIDEST_BAND))
+        lowest = F.coalesce(whole_digits("min_amount"), F.lit(0))
+        highest = F.coalesce(whole_digits("max_amount"), F.lit(_WIDEST_BAND))
         index = measured(
             rules.where(lowest <= highest)
             .withColumn("band", F.explode(F.sequence(lowest, highest)))
@@ -48,7 +49,7 @@ class RuleBook:
             reaches_minimum = F.coalesce(amount >= rule["min_amount"], unbounded)
             return reaches_minimum & F.coalesce(amount < rule["max_amount"], unbounded)
 
-        rows = transactions.withColumn("band", _band("amount"))
+        rows = transactions.withColumn("band", whole_digits("amount"))
         rows = lookup_join(rows, self._for_one_type, ["type", "band"], "left")
         rows = lookup_join(rows, self._for_any_type, ["band"], "left")
         candidates = F.flatten(F.array_compact(F.array("typed_rules", "rules")))
@@ -83,6 +84,33 @@ def rule_backtest(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def limit_structuring(transactions: DataFrame, rules: DataFrame) -> DataFrame:
+    """Days on which a sender stayed under a limit with every payment but reached it in total.
+
+    A type's ``amount_limit`` is the lowest minimum among its own rules that have no maximum.
+    Payments at or above the limit are stopped anyway and do not count.
+    """
+    limits = (
+        rules.where(F.col("max_amount").isNull())
+        .groupBy("type")
+        .agg(F.min("min_amount").alias("amount_limit"))
+    )
+    payments = transactions.dropna(subset=["nameorig", "step"]).select(
+        "nameorig", day_no(), "type", "amount", "isfraud"
+    )
+    return (
+        lookup_join(payments, limits, ["type"])
+        .where((F.col("amount") > 0) & (F.col("amount") < F.col("amount_limit")))
+        .groupBy("nameorig", "day_no", "type", "amount_limit")
+        .agg(
+            F.count("*").alias("total_txn"),
+            money_total().alias("total_amount"),
+            F.count_if(is_fraud()).alias("fraud_txn"),
+        )
+        .where(F.col("total_amount") >= F.col("amount_limit"))
+    )
+
+
 def fraud_receivers(transactions: DataFrame) -> DataFrame:
     """Every receiver of a fraudulent payment, with the step of its ``first_fraud``, as a lookup."""
     return measured(
@@ -140,9 +168,3 @@ def upstream_flag_quality(transactions: DataFrame) -> DataFrame:
 
 def _is_flagged() -> Column:
     return F.col("isflaggedfraud").eqNullSafe(1)
-
-
-def _band(amount: str) -> Column:
-    """The number of digits before the point, 0 for anything below 1. It rises with the amount."""
-    digits = F.length(F.col(amount).cast("long").cast("string"))
-    return F.when(F.col(amount) < 1, 0).otherwise(digits)

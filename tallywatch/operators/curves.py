@@ -23,10 +23,12 @@ from tallywatch.functions.periods import day_no
 from tallywatch.operators.evaluation import judged
 from tallywatch.operators.joins import lookup_join, measured
 from tallywatch.operators.running import with_running_totals
+from tallywatch.schema import MONEY_TOTAL
 from tallywatch.sources.folders import materialize
 
 PER_MODEL = ("model_name",)
 RECALL_TARGETS = (80, 90, 94, 99)
+ALARM_COSTS = (100, 1_000, 10_000)
 
 _SMALLEST_PROBABILITY = 1e-15
 _BINS_PER_LOG_ODDS = 128
@@ -40,7 +42,7 @@ def operating_points(scores: DataFrame, group: Sequence[str], *extras: Column) -
     higher one, and ``all_fraud_rows`` and ``all_honest_rows`` are the group's. ``extras`` are
     further aggregates over the rows with that score.
     """
-    counts = judged(scores).groupBy(*group, "score").agg(*_class_counts(), *extras)
+    counts = _score_counts(scores, group, *extras)
     points = with_running_totals(counts, group, [F.desc("score")], ["fraud_rows", "honest_rows"])
     return points.withColumnsRenamed({"running_fraud_rows": "tp", "running_honest_rows": "fp"})
 
@@ -114,6 +116,33 @@ def cutoffs_for_recall(scores: DataFrame, targets: Sequence[int] = RECALL_TARGET
     )
 
 
+def cheapest_cutoffs(scores: DataFrame, alarm_costs: Sequence[int] = ALARM_COSTS) -> DataFrame:
+    """For each model and cost of a false alarm, the cut-off that saves the most money.
+
+    Blocking at or above a cut-off saves the fraud loss it catches, less that cost for every honest
+    payment blocked. Of equally good cut-offs the highest wins; a model that can save nothing at a
+    given cost gets no row.
+    """
+    counts = _score_counts(scores, PER_MODEL, fraud_loss().alias("loss"))
+    sums = ["fraud_rows", "honest_rows", "loss"]
+    saving = F.col("running_loss") - F.col("alarm_cost") * F.col("running_honest_rows")
+    outcome = F.struct(
+        saving.cast(MONEY_TOTAL).alias("net_saving"),
+        F.col("score").alias("cutoff"),
+        F.col("running_fraud_rows").alias("tp"),
+        F.col("running_honest_rows").alias("fp"),
+    )
+    return (
+        with_running_totals(counts, PER_MODEL, [F.desc("score")], sums)
+        .where(F.col("loss") > 0)
+        .withColumn("alarm_cost", F.explode(F.lit(list(alarm_costs))))
+        .where(saving > 0)
+        .groupBy(*PER_MODEL, "alarm_cost")
+        .agg(F.max(outcome).alias("best"))
+        .select(*PER_MODEL, "alarm_cost", "best.cutoff", "best.tp", "best.fp", "best.net_saving")
+    )
+
+
 def deciles(scores: DataFrame) -> DataFrame:
     """The fraud captured by each tenth of a model's ranking. Tied scores share a decile."""
     rows = F.col("fraud_rows") + F.col("honest_rows")
@@ -151,11 +180,13 @@ def daily_auc(scores: DataFrame, tolerance: float = 0.004) -> DataFrame:
     dated = judged(scores).where(F.col("step").isNotNull()).withColumn("day_no", day_no())
     score, tiny = F.col("score"), F.lit(1e-300)
     log_odds = F.log(F.greatest(score, tiny)) - F.log(F.greatest(1 - score, tiny))
-    doubtful_pairs = F.when(F.col("mixed"), F.col("fraud_rows").cast("double") * F.col("honest_rows"))
+    pairs_in_bin = F.col("fraud_rows").cast("double") * F.col("honest_rows")
+    doubtful_pairs = F.when(F.col("mixed"), pairs_in_bin)
+    from_the_top = Window.partitionBy(*group).orderBy(F.desc("bin"))
     estimates = materialize(
         dated.groupBy(*group, F.floor(log_odds * _BINS_PER_LOG_ODDS).alias("bin"))
         .agg(*_class_counts(), (F.min(score) < F.max(score)).alias("mixed"))
-        .withColumn("tp", F.sum("fraud_rows").over(Window.partitionBy(*group).orderBy(F.desc("bin"))))
+        .withColumn("tp", F.sum("fraud_rows").over(from_the_top))
         .groupBy(*group)
         .agg(
             *_class_totals(),
@@ -170,8 +201,15 @@ def daily_auc(scores: DataFrame, tolerance: float = 0.004) -> DataFrame:
     return close.unionByName(roc_auc(lookup_join(dated, loose, group, "left_semi"), group))
 
 
+def _score_counts(scores: DataFrame, group: Sequence[str], *extras: Column) -> DataFrame:
+    return judged(scores).groupBy(*group, "score").agg(*_class_counts(), *extras)
+
+
 def _class_counts() -> list[Column]:
-    return [F.count_if(is_fraud()).alias("fraud_rows"), F.count_if(is_honest()).alias("honest_rows")]
+    return [
+        F.count_if(is_fraud()).alias("fraud_rows"),
+        F.count_if(is_honest()).alias("honest_rows"),
+    ]
 
 
 def _class_totals() -> list[Column]:

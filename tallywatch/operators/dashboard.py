@@ -3,18 +3,29 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.measures import fraud_loss, is_fraud, money_total, ratio, total
+from tallywatch.functions.measures import (
+    fraud_loss,
+    has_class,
+    is_fraud,
+    money_total,
+    ratio,
+    total,
+    whole_digits,
+)
 from tallywatch.functions.periods import HOURS_PER_DAY, day_no, hour_number, hour_of_day
+from tallywatch.functions.roles import both_roles, is_sender
 from tallywatch.operators.joins import lookup_join, measured
 from tallywatch.operators.running import with_running_totals
 from tallywatch.operators.views import TOP_ACCOUNTS
 from tallywatch.schema import MONEY_TOTAL, TEXT, struct
+from tallywatch.sources.folders import materialize
 from tallywatch.sources.tables import literal_table
 
 DRILL_FIELDS = ("type", "nameorig", "namedest")
+GRAINS = {"day_type": ("day_no", "type"), "day": ("day_no",), "type": ("type",), "all": ()}
 
 
 def headline_figures(transactions: DataFrame) -> DataFrame:
@@ -46,16 +57,36 @@ def top_receivers(transactions: DataFrame, count: int = TOP_ACCOUNTS) -> DataFra
 
 def share_by_type(transactions: DataFrame) -> DataFrame:
     """Each type's share of all fraud cases and of all fraud loss."""
-    all_types = Window.partitionBy()
+    types = materialize(
+        transactions.groupBy("type").agg(
+            F.count_if(is_fraud()).alias("fraud_txn"), fraud_loss().alias("fraud_loss")
+        )
+    )
+    all_frauds, all_loss = types.agg(total("fraud_txn"), money_total("fraud_loss")).first()
+    return types.select(
+        "type",
+        "fraud_txn",
+        ratio("fraud_txn", F.lit(all_frauds)).alias("fraud_share"),
+        "fraud_loss",
+        ratio("fraud_loss", F.lit(all_loss)).alias("loss_share"),
+    )
+
+
+def by_amount_band(transactions: DataFrame) -> DataFrame:
+    """Fraud per type among amounts from ``band_from`` to below ten times that.
+
+    Only labelled transactions with a positive amount count. Amounts below 1 have ``band_from`` 0.
+    """
+    digits = whole_digits("amount")
+    band_from = F.when(digits > 0, F.pow(F.lit(10), digits - 1)).otherwise(0).cast("long")
     return (
-        transactions.groupBy("type")
-        .agg(F.count_if(is_fraud()).alias("fraud_txn"), fraud_loss().alias("fraud_loss"))
-        .select(
-            "type",
-            "fraud_txn",
-            ratio("fraud_txn", F.sum("fraud_txn").over(all_types)).alias("fraud_share"),
-            "fraud_loss",
-            ratio("fraud_loss", F.sum("fraud_loss").over(all_types)).alias("loss_share"),
+        transactions.where(has_class() & (F.col("amount") > 0))
+        .groupBy("type", band_from.alias("band_from"))
+        .agg(
+            F.count("*").alias("labelled_txn"),
+            F.count_if(is_fraud()).alias("fraud_txn"),
+            F.avg("isfraud").alias("fraud_rate"),
+            fraud_loss().alias("fraud_loss"),
         )
     )
 
@@ -104,53 +135,62 @@ def daily_cycle(transactions: DataFrame) -> DataFrame:
 def filter_totals(transactions: DataFrame) -> DataFrame:
     """Headline figures with exact account counts for every day and type filter, and subtotals.
 
-    A cube with two distinct counts would copy each transaction twelve times. Here it is copied
-    once per role and reduced to one row per account, day and type before the cube is taken.
+    A cube with two distinct counts would shuffle each transaction twelve times. Here every account
+    is instead counted at its first cell within each grain. Those counts add up like any others, so
+    the cube is taken over the few cells and not over the transactions.
     """
-    sends = F.col("role") == 0
-    is_account = F.col("account").isNotNull()
-    figures = [
-        total("total_txn").alias("total_txn"),
-        total("fraud_txn").alias("fraud_txn"),
-        money_total("fraud_loss").alias("fraud_loss"),
-    ]
-    grains = {"day_type": ["day_no", "type"], "day": ["day_no"], "type": ["type"], "all": []}
-    grain = F.get(F.lit(list(grains)), 2 * F.grouping("day_no") + F.grouping("type"))
-    per_account = (
-        transactions.select(
-            day_no(),
-            "type",
-            "amount",
-            "isfraud",
-            F.posexplode(F.array("nameorig", "namedest")).alias("role", "account"),
-        )
-        .groupBy("role", "account", "day_no", "type")
-        .agg(
-            F.count_if(sends).alias("total_txn"),
-            F.count_if(sends & is_fraud()).alias("fraud_txn"),
-            money_total(where=sends & is_fraud()).alias("fraud_loss"),
-        )
-        .groupingSets(
-            [["role", "account", *keys] for keys in grains.values()],
-            "role",
-            "account",
-            "day_no",
-            "type",
-        )
-        .agg(grain.alias("grain"), *figures)
+    dated = transactions.withColumn("day_no", day_no())
+    figures = dated.groupBy("day_no", "type").agg(
+        F.count("*").alias("total_txn"),
+        F.count_if(is_fraud()).alias("fraud_txn"),
+        fraud_loss().alias("fraud_loss"),
     )
+    cells = figures.withColumn("grain", F.explode(F.lit(list(GRAINS)))).unionByName(
+        _first_appearances(dated), allowMissingColumns=True
+    )
+
+    def within_grain(column: str) -> Column:
+        grains = [grain for grain, columns in GRAINS.items() if column in columns]
+        return F.when(F.col("grain").isin(grains), F.col(column)).alias(column)
+
     grand_total = literal_table(transactions.sparkSession, [("all",)], struct(grain=TEXT))
     return (
-        per_account.unionByName(grand_total, allowMissingColumns=True)
-        .groupBy("grain", "day_no", "type")
+        cells.unionByName(grand_total, allowMissingColumns=True)
+        .groupBy("grain", within_grain("day_no"), within_grain("type"))
         .agg(
-            *figures,
-            F.count_if(sends & is_account).alias("senders"),
-            F.count_if(~sends & is_account).alias("receivers"),
+            total("total_txn").alias("total_txn"),
+            total("fraud_txn").alias("fraud_txn"),
+            money_total("fraud_loss").alias("fraud_loss"),
+            total(F.when(is_sender(), F.col("accounts"))).alias("senders"),
+            total(F.when(~is_sender(), F.col("accounts"))).alias("receivers"),
         )
     )
 
 
+def _first_appearances(dated: DataFrame) -> DataFrame:
+    """Per role, cell and grain, the ``accounts`` for which this is their first cell in the group.
+
+    An account's window has one row per day and type, however many transactions it makes.
+    """
+    account = Window.partitionBy("role", "account")
+    by_day, by_type = account.orderBy("day_no"), account.orderBy("type")
+    is_first = {
+        "day_type": F.lit(True),
+        "day": F.row_number().over(by_day) == F.rank().over(by_day),
+        "type": F.row_number().over(by_type) == F.rank().over(by_type),
+        "all": F.row_number().over(by_day) == 1,
+    }
+    counts = [part for grain in GRAINS for part in (F.lit(grain), F.count_if(f"opens_{grain}"))]
+    return (
+        dated.select("day_no", "type", both_roles())
+        .where(F.col("account").isNotNull())
+        .distinct()
+        .withColumns({f"opens_{grain}": first for grain, first in is_first.items()})
+        .groupBy("role", "day_no", "type")
+        .agg(F.explode(F.create_map(*counts)).alias("grain", "accounts"))
+    )
+
+
 def loss_concentration(transactions: DataFrame) -> DataFrame:
     """All receivers with a fraud loss, largest first, with the running share of the total."""
     losses = (

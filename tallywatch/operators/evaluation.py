@@ -61,7 +61,10 @@ def classification_report(scores: DataFrame) -> DataFrame:
         "0": [*honest, honest_rows],
         "1": [*fraud, fraud_rows],
         "macro avg": [*[(a + b) / 2 for a, b in pairs], all_rows],
-        "weighted avg": [*[(a * honest_rows + b * fraud_rows) / all_rows for a, b in pairs], all_rows],
+        "weighted avg": [
+            *[(a * honest_rows + b * fraud_rows) / all_rows for a, b in pairs],
+            all_rows,
+        ],
     }
     cells = [cell for label, figures in lines.items() for cell in (F.lit(label), *figures)]
     return confusion_cells(scores).select(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import is_fraud, money_total, ratio, total
+from tallywatch.functions.roles import account_pair, both_roles, is_sender
 from tallywatch.operators.joins import PinnedRows, lookup_join, measured
 from tallywatch.sources.folders import materialize, release
 
@@ -19,20 +20,21 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
     A ring is named after its smallest account.
     """
     frauds = transactions.where(is_fraud() & _has_both_accounts())
-    sends = F.col("role") == 0
+    sends = is_sender()
     activity = (
-        frauds.select("amount", _both_accounts())
+        frauds.select("amount", both_roles())
         .groupBy("account")
         .agg(F.count_if(sends).alias("txn"), money_total(where=sends).alias("loss"))
     )
-    members = materialize(components(frauds.select("nameorig", "namedest")).join(activity, "account"))
+    members = materialize(components(frauds).join(activity, "account"))
     rings = members.groupBy("component").agg(
         F.min("account").alias("ring_id"),
         F.count("*").alias("ring_accounts"),
         total("txn").alias("ring_txn"),
         money_total("loss").alias("ring_loss"),
     )
-    return lookup_join(members.select("account", "component"), rings, ["component"]).drop("component")
+    accounts = members.select("account", "component")
+    return lookup_join(accounts, rings, ["component"]).drop("component")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -85,7 +87,8 @@ def money_trail(transactions: DataFrame) -> DataFrame:
             extended = materialize(
                 reached.unionByName(arrivals.toDF("nameorig", "arrival"), allowMissingColumns=True)
                 .groupBy("nameorig")
-                .agg(F.min("since").alias("known"), F.min(F.least("since", "arrival")).alias("since"))
+                .agg(F.min("since").alias("known"), F.min("arrival").alias("arrival"))
+                .withColumn("since", F.least("known", "arrival"))
                 .select("nameorig", "since", (~F.equal_null("since", "known")).alias("is_news"))
             )
             release(reached)
@@ -102,7 +105,9 @@ def money_trail(transactions: DataFrame) -> DataFrame:
     )
 
 
-def risk_spread(transactions: DataFrame, iterations: int = 20, passed_on: float = 0.85) -> DataFrame:
+def risk_spread(
+    transactions: DataFrame, iterations: int = 20, passed_on: float = 0.85
+) -> DataFrame:
     """Personalised PageRank along transfers, seeded at the receivers of fraudulent ones.
 
     In each iteration an account passes the fraction ``passed_on`` of its risk to its receivers in
@@ -119,7 +124,7 @@ def risk_spread(transactions: DataFrame, iterations: int = 20, passed_on: float
             "nameorig", "namedest", (passed_on * ratio("amount", "sent")).alias("share")
         )
     )
-    seeds = materialize(links.where("has_fraud").select(F.col("namedest").alias("account")).distinct())
+    seeds = materialize(links.where("has_fraud").select("namedest").distinct().toDF("account"))
     seed_count = seeds.count()
 
     def at_seeds(risk: float) -> DataFrame:
@@ -139,8 +144,8 @@ def risk_spread(transactions: DataFrame, iterations: int = 20, passed_on: float
             returned = 1.0 - (received.agg(F.sum("risk")).first()[0] or 0.0)
             risk = received.unionByName(at_seeds(returned))
 
-    accounts = links.select("has_fraud", _both_accounts()).select(
-        "account", (F.col("has_fraud") & (F.col("role") == 1)).alias("is_seed")
+    accounts = links.select("has_fraud", both_roles()).select(
+        "account", (F.col("has_fraud") & ~is_sender()).alias("is_seed")
     )
     return (
         accounts.unionByName(risk, allowMissingColumns=True)
@@ -161,14 +166,8 @@ def _has_both_accounts() -> Column:
     return F.col("nameorig").isNotNull() & F.col("namedest").isNotNull()
 
 
-def _both_accounts() -> Column:
-    """Two rows per link: ``role`` 0 with the sender as ``account`` and 1 with the receiver."""
-    return F.posexplode(F.array("nameorig", "namedest")).alias("role", "account")
-
-
 def _undirected(links: DataFrame) -> DataFrame:
-    ends = ("nameorig", "namedest")
-    return links.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+    return links.select(*account_pair()).distinct()
 
 
 def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
@@ -176,7 +175,7 @@ def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("holder"))
 
     return (
-        links.select(F.least(ticket("nameorig"), ticket("namedest")).alias("ticket"), _both_accounts())
+        links.select(F.least(ticket("nameorig"), ticket("namedest")).alias("ticket"), both_roles())
         .groupBy("account")
         .agg(F.min("ticket")["holder"].alias("component"))
     )

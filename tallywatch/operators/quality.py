@@ -1,4 +1,4 @@
-"""Checks on raw transactions, before cleaning hides their faults."""
+"""Checks on the inputs, before cleaning hides their faults."""
 
 from functools import reduce
 from operator import or_
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import is_fraud, total
+from tallywatch.functions.periods import is_late
 from tallywatch.schema import (
     BALANCES,
     INTEGER,
@@ -93,3 +94,24 @@ def balance_reconciliation(raw: DataFrame) -> DataFrame:
         F.count_if(is_emptied).alias("emptied"),
         F.count_if(needs_repair).alias("repaired"),
     )
+
+
+def feed_health(feed: DataFrame) -> DataFrame:
+    """Per day of sending, how many transactions came twice, late, too early or with gaps."""
+    faults = {
+        "late_txn": is_late(),
+        "early_txn": F.col("sent_at") < F.col("occurred_at"),
+        "untimed_txn": F.col("occurred_at").isNull(),
+        "unlabelled_txn": F.col("isfraud").isNull(),
+    }
+    return (
+        feed.withColumns({"sent_on": F.col("sent_at").cast("date"), **faults})
+        .groupBy("txn_id", "sent_on", *faults)
+        .agg(F.count("*").alias("deliveries"))
+        .groupBy("sent_on")
+        .agg(
+            F.count("*").alias("total_txn"),
+            total(F.col("deliveries") - 1).alias("redeliveries"),
+            *[F.count_if(name).alias(name) for name in faults],
+        )
+    )

@@ -18,7 +18,13 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     Spark picks the bounds anew on each evaluation, so the result is stored to fix them.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    return materialize(ranged)
+
+
+def one_range_per_task(rows: DataFrame, ranged: DataFrame) -> DataFrame:
+    """Place ``rows`` by the ranges of ``ranged``. Hashing would give some tasks several of them."""
+    return rows.repartitionById(max(1, len(ranged.inputFiles())), "range_no")
 
 
 def with_running_totals(
@@ -33,7 +39,7 @@ def with_running_totals(
     ranged = in_ranges(rows, [*group, *order])
     piece = [*group, "range_no"]
     carried = _carried_totals(ranged, group, columns)
-    joined = ranged.join(
+    joined = one_range_per_task(ranged, ranged).join(
         F.broadcast(carried),
         [F.col(name).eqNullSafe(F.col(f"carried_{name}")) for name in piece],
         "left",
@@ -41,7 +47,7 @@ def with_running_totals(
     whole = Window.partitionBy(*piece)
     so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = [
-        (F.sum(name).over(frame) + F.coalesce(f"{outside}_{name}", F.lit(0))).alias(f"{kind}_{name}")
+        (F.sum(name).over(frame) + F.zeroifnull(f"{outside}_{name}")).alias(f"{kind}_{name}")
         for name in columns
         for kind, frame, outside in (("running", so_far, "before"), ("all", whole, "elsewhere"))
     ]
@@ -63,7 +69,7 @@ def _carried_totals(ranged: DataFrame, group: Sequence[str], columns: Sequence[s
         .select(
             *[F.col(name).alias(f"carried_{name}") for name in piece],
             *[F.sum(name).over(earlier).alias(f"before_{name}") for name in columns],
-            *[(F.sum(name).over(whole) - F.col(name)).alias(f"elsewhere_{name}") for name in columns],
+            *[(F.sum(it).over(whole) - F.col(it)).alias(f"elsewhere_{it}") for it in columns],
             F.count("*").over(whole).alias("ranges"),
         )
         .where(F.col("ranges") > 1)

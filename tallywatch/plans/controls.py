@@ -24,6 +24,22 @@ SELECT rule_id, count(amount) AS hit_txn, {sql.FRAUDS} AS fraud_hit, {sql.HONEST
 FROM control_rules r LEFT JOIN screened t ON {sql.rule_hits("t", "r")} GROUP BY rule_id"""
 
 
+def limit_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders who would get around an amount limit by splitting a day's sum into parts."""
+    rules = read_table(spark, data_dir, "control_rules")
+    return controls.limit_structuring(read_history(spark, data_dir), rules)
+
+
+LIMIT_STRUCTURING_SQL = f"""
+SELECT nameorig, {sql.DAY_NO} AS day_no, type, amount_limit, count(*) AS total_txn,
+       {sql.money()} AS total_amount, {sql.FRAUDS} AS fraud_txn
+FROM (SELECT *, (SELECT min(min_amount) FROM control_rules r
+                 WHERE r.type = t.type AND max_amount IS NULL) AS amount_limit
+      FROM raw_transactions t)
+WHERE nameorig IS NOT NULL AND step IS NOT NULL AND amount > 0 AND amount < amount_limit
+GROUP BY 1, 2, 3, 4 HAVING total_amount >= amount_limit"""
+
+
 def known_receiver_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, what blocking every receiver after its first fraud would have saved and cost."""
     return controls.receiver_block_backtest(read_history(spark, data_dir))
@@ -32,7 +48,8 @@ def known_receiver_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 KNOWN_RECEIVER_BACKTEST_SQL = f"""
 WITH screened AS (
     SELECT *, EXISTS (FROM raw_transactions e
-                      WHERE e.isfraud = 1 AND e.namedest = t.namedest AND e.step < t.step) AS blocked
+                      WHERE e.isfraud = 1 AND e.namedest = t.namedest AND e.step < t.step)
+              AS blocked
     FROM raw_transactions t WHERE step IS NOT NULL)
 SELECT {sql.DAY_NO} AS day_no, {sql.FRAUDS} AS fraud_txn,
        count(*) FILTER (blocked AND isfraud = 1) AS blocked_fraud,

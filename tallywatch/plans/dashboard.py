@@ -46,6 +46,19 @@ FROM (SELECT type, {sql.FRAUDS} AS fraud_txn, {sql.LOSS} AS fraud_loss
       FROM raw_transactions GROUP BY ALL)"""
 
 
+def fraud_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate and loss by type and size of payment, to see where a limit would bite."""
+    return dashboard.by_amount_band(read_history(spark, data_dir))
+
+
+FRAUD_BY_AMOUNT_BAND_SQL = f"""
+WITH bands AS (SELECT 0 AS band_from UNION SELECT pow(10, unnest(range(16)))::BIGINT)
+SELECT type, (SELECT max(band_from) FROM bands WHERE band_from <= amount) AS band_from,
+       count(*) AS labelled_txn, {sql.FRAUDS} AS fraud_txn, mean(isfraud) AS fraud_rate,
+       {sql.LOSS} AS fraud_loss
+FROM raw_transactions WHERE isfraud IN (0, 1) AND amount > 0 GROUP BY 1, 2"""
+
+
 def fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fraud rate smoothed over 24 hours, and the loss so far."""
     return dashboard.trend(read_history(spark, data_dir))

@@ -21,9 +21,11 @@ def _cells_sql(threshold: str = "0.5") -> str:
 _POINTS = f"""(
     SELECT DISTINCT model_name, score,
            {sql.FRAUDS} OVER down AS tp, {sql.HONEST} OVER down AS fp,
-           {sql.FRAUDS} OVER model AS frauds, {sql.HONEST} OVER model AS honest
+           {sql.FRAUDS} OVER model AS frauds, {sql.HONEST} OVER model AS honest,
+           sum(amount) FILTER (isfraud = 1) OVER down AS caught
     FROM {sql.JUDGED_SCORES}
-    WINDOW model AS (PARTITION BY model_name), down AS (PARTITION BY model_name ORDER BY score DESC))"""
+    WINDOW model AS (PARTITION BY model_name),
+           down AS (PARTITION BY model_name ORDER BY score DESC))"""
 
 
 def risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLASSIFICATION_REPORT_SQL = f"""
-WITH decided AS (SELECT *, (score > 0.5)::INT AS said, unnest([0, 1]) AS c FROM {sql.JUDGED_SCORES}),
+WITH decided AS (
+    SELECT *, (score > 0.5)::INT AS said, unnest([0, 1]) AS c FROM {sql.JUDGED_SCORES}),
 classes AS (
     SELECT model_name, c::VARCHAR AS class_label,
            coalesce(mean((isfraud = c)::INT) FILTER (said = c), 0) AS p,
@@ -125,6 +128,20 @@ WHERE frauds > 0 AND 100 * tp >= target_pct * frauds
 QUALIFY score = max(score) OVER (PARTITION BY model_name, target_pct)"""
 
 
+def cheapest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut-off that saves the most money if a false alarm costs 100, 1,000 or 10,000."""
+    return curves.cheapest_cutoffs(_scores(spark, data_dir))
+
+
+CHEAPEST_THRESHOLD_SQL = f"""
+SELECT model_name, alarm_cost, score AS cutoff, tp, fp,
+       (caught - alarm_cost * fp)::DECIMAL(28, 2) AS net_saving
+FROM (SELECT *, unnest([100, 1000, 10000]) AS alarm_cost FROM {_POINTS})
+WHERE net_saving > 0
+QUALIFY rank() OVER (PARTITION BY model_name, alarm_cost ORDER BY net_saving DESC, score DESC) = 1
+"""
+
+
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's full precision-recall and ROC curves, with its average precision."""
     return curves.precision_recall_curve(_scores(spark, data_dir))
@@ -152,7 +169,7 @@ WITH ranked AS (
                // count(*) OVER (PARTITION BY model_name) + 1)::INT AS decile
     FROM {sql.JUDGED_SCORES})
 SELECT *, {sql.share("sum(fraud_rows) OVER down", "sum(fraud_rows) OVER model")} AS captured_share,
-       {sql.share("fraud_rows / total_rows", "sum(fraud_rows) OVER model / sum(total_rows) OVER model")}
+       fraud_rows / total_rows / nullif(sum(fraud_rows) OVER model / sum(total_rows) OVER model, 0)
            AS lift
 FROM (SELECT model_name, decile, count(*) AS total_rows, {sql.FRAUDS} AS fraud_rows,
              mean(score) AS mean_score
@@ -204,7 +221,8 @@ SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS shared_txn,
        count(*) FILTER (a.flags > b.flags) AS only_a, count(*) FILTER (b.flags > a.flags) AS only_b,
        count(*) FILTER (a.fraud AND a.flags > b.flags) AS fraud_only_a,
        count(*) FILTER (a.fraud AND b.flags > a.flags) AS fraud_only_b
-FROM verdicts a JOIN verdicts b ON a.txn_id = b.txn_id AND a.model_name < b.model_name GROUP BY ALL"""
+FROM verdicts a JOIN verdicts b ON a.txn_id = b.txn_id AND a.model_name < b.model_name
+GROUP BY ALL"""
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

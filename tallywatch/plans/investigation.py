@@ -60,6 +60,22 @@ JOIN raw_transactions t
 GROUP BY row_no, 1, 2, 3, 4, 5"""
 
 
+def new_payee_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much riskier a sender's first payment to a receiver is than later ones, by type."""
+    return accounts.new_payee_risk(read_history(spark, data_dir))
+
+
+NEW_PAYEE_RISK_SQL = f"""
+SELECT type,
+       NOT EXISTS (FROM raw_transactions e
+                   WHERE e.nameorig = t.nameorig AND e.namedest = t.namedest AND e.step < t.step)
+           AS new_payee,
+       count(isfraud) AS labelled_txn, {sql.FRAUDS} AS fraud_txn,
+       {sql.share("fraud_txn", "labelled_txn")} AS fraud_rate, {sql.LOSS} AS fraud_loss
+FROM raw_transactions t
+WHERE nameorig IS NOT NULL AND namedest IS NOT NULL AND step IS NOT NULL GROUP BY 1, 2"""
+
+
 def account_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per account over both roles, to find those that pass fraudulent money on."""
     return accounts.flows(read_history(spark, data_dir))
@@ -84,8 +100,9 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FRAUD_RINGS_SQL = f"""
 WITH RECURSIVE
-frauds AS (FROM raw_transactions WHERE isfraud = 1 AND nameorig IS NOT NULL AND namedest IS NOT NULL),
-links AS (SELECT nameorig AS a, namedest AS b FROM frauds UNION SELECT namedest, nameorig FROM frauds),
+frauds AS (
+    FROM raw_transactions WHERE isfraud = 1 AND nameorig IS NOT NULL AND namedest IS NOT NULL),
+links(a, b) AS (SELECT nameorig, namedest FROM frauds UNION SELECT namedest, nameorig FROM frauds),
 reach(account, origin) AS (
     SELECT a, a FROM links
     UNION SELECT b, origin FROM reach JOIN links ON a = account AND origin < b),
@@ -107,7 +124,8 @@ WITH RECURSIVE
 transfers AS (FROM {_TRANSFERS} WHERE step IS NOT NULL),
 arrivals(account, since) AS (
     SELECT namedest, step FROM transfers WHERE isfraud = 1
-    UNION SELECT namedest, step FROM arrivals JOIN transfers ON nameorig = account AND step >= since)
+    UNION
+    SELECT namedest, step FROM arrivals JOIN transfers ON nameorig = account AND step >= since)
 SELECT namedest AS account, min(step) AS first_step, count(*) AS tainted_txn,
        {sql.FRAUDS} > 0 AS direct
 FROM transfers

@@ -5,7 +5,7 @@ Called again with the same ``output_dir``, a job takes up the files that have ar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.models.classifiers import BoostedTrees
+from tallywatch.models.classifiers import SCREENING_MODEL, BoostedTrees
 from tallywatch.models.registry import ModelRegistry
 from tallywatch.plans import loading, upkeep
 from tallywatch.plans import sql_terms as sql
@@ -23,7 +23,9 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Load transaction files as they arrive, and return what became of each."""
     loader = ingest.FileLoader(spark, output_folder(spark, output_dir))
-    return loader.from_lines(stream_table(spark, data_dir, "transaction_lines")).catch_up()
+    # A limit on the batch size could cut through the lines of one file.
+    lines = stream_table(spark, data_dir, "transaction_lines", batch_bytes=None)
+    return loader.from_lines(lines).catch_up()
 
 
 STREAM_FILE_INGEST_SQL = f"""
@@ -50,7 +52,7 @@ def stream_scoring(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    classifier: BoostedTrees = BoostedTrees(trees=20, max_depth=5),
+    classifier: BoostedTrees = SCREENING_MODEL,
 ) -> DataFrame:
     """Score live transactions with a saved boosted model and raise alerts.
 
@@ -158,4 +160,5 @@ SELECT model_name, {sql.DAY_NO} AS day_no, count(alert) AS scored, count(*) - sc
        count(*) FILTER (alert) AS alerts, count(*) FILTER (alert AND isfraud = 1) AS tp,
        count(*) FILTER (alert AND isfraud = 0) AS fp,
        count(*) FILTER (NOT alert AND isfraud = 1) AS fn, {sql.PRECISION_AND_RECALL}
-FROM (SELECT *, if(score BETWEEN 0 AND 1, score > 0.5, NULL) AS alert FROM score_log) GROUP BY 1, 2"""
+FROM (SELECT *, if(score BETWEEN 0 AND 1, score > 0.5, NULL) AS alert FROM score_log)
+GROUP BY 1, 2"""

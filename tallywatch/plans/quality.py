@@ -1,11 +1,11 @@
-"""Checks on the raw table."""
+"""Checks on the raw table and on the live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.operators import quality
 from tallywatch.plans import sql_terms as sql
 from tallywatch.schema import RAW_COLUMNS, TEXT_LIMITS
-from tallywatch.sources.tables import read_history
+from tallywatch.sources.tables import read_history, read_table
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,18 @@ SELECT type, isfraud, count(*) AS total_txn,
        count(*) - count(*) FILTER (oldbalanceorg >= 0 AND newbalanceorig >= 0
                                    AND oldbalancedest >= 0 AND newbalancedest >= 0) AS repaired
 FROM raw_transactions GROUP BY type, isfraud"""
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliable the live feed was each day: redeliveries, delays and missing values."""
+    return quality.feed_health(read_table(spark, data_dir, "transaction_feed"))
+
+
+FEED_HEALTH_SQL = """
+SELECT sent_at::DATE AS sent_on, count(DISTINCT txn_id) AS total_txn,
+       count(*) - total_txn AS redeliveries,
+       count(DISTINCT txn_id) FILTER (sent_at > occurred_at + INTERVAL 1 HOUR) AS late_txn,
+       count(DISTINCT txn_id) FILTER (sent_at < occurred_at) AS early_txn,
+       count(DISTINCT txn_id) FILTER (occurred_at IS NULL) AS untimed_txn,
+       count(DISTINCT txn_id) FILTER (isfraud IS NULL) AS unlabelled_txn
+FROM transaction_feed GROUP BY 1"""

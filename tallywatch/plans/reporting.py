@@ -11,7 +11,8 @@ from tallywatch.sources.source_table import scan_table
 from tallywatch.sources.tables import read_feed, read_history
 from tallywatch.sources.warehouse import CLEAN_TABLE, DEFAULT_NAMESPACE, Warehouse
 
-_VIEW_COUNTS = "count(*) AS total_txn, sum(isfraud)::BIGINT AS fraud_txn, mean(isfraud) AS fraud_rate"
+_VIEW_COUNTS = """count(*) AS total_txn, sum(isfraud)::BIGINT AS fraud_txn,
+    mean(isfraud) AS fraud_rate"""
 _VIEW_LOSS = "sum(if(isfraud = 1, amount, 0))::DECIMAL(28, 2) AS fraud_loss"
 
 

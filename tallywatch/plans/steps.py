@@ -62,7 +62,8 @@ CSV_EXPORT_LABELED_SQL = """
 SELECT 'Actual_' || class AS actual,
        count(isfraud) FILTER (isflaggedfraud IS DISTINCT FROM 1) AS pred_0,
        count(isfraud) FILTER (isflaggedfraud = 1) AS pred_1
-FROM (VALUES (0), (1)) classes(class) LEFT JOIN raw_transactions ON isfraud = class GROUP BY class"""
+FROM (VALUES (0), (1)) classes(class) LEFT JOIN raw_transactions ON isfraud = class
+GROUP BY class"""
 
 
 def clamp_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +160,8 @@ POSITIVE_WEIGHTS_SQL = f"SELECT * EXCLUDE (balanced_weight) FROM ({training.CLAS
 
 def predict_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful scorings of the score log with the class that each predicts."""
-    return read_table(spark, data_dir, "score_log").where(is_probability()).select("*", prediction())
+    scores = read_table(spark, data_dir, "score_log")
+    return scores.where(is_probability()).select("*", prediction())
 
 
 PREDICT_LABEL_SQL = """

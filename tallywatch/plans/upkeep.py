@@ -10,7 +10,7 @@ from tallywatch.operators.merges import LabelLedger, SenderSummary
 from tallywatch.plans import reporting
 from tallywatch.plans import sql_terms as sql
 from tallywatch.sources.folders import materialize, output_folder, release
-from tallywatch.sources.tables import read_feed, read_history, read_table
+from tallywatch.sources.tables import read_history, read_table
 
 
 def user_summary_upsert(
@@ -23,9 +23,12 @@ def user_summary_upsert(
     """
     summary = SenderSummary(spark, output_folder(spark, output_dir))
     summary.merge("history", read_history(spark, data_dir))
-    feed = read_feed(spark, data_dir, ["sent_at", "nameorig", "amount", "isfraud"])
-    for day, _, transactions in _dated_batches(feed, F.col("sent_at").cast("date")):
-        summary.merge(str(day), transactions)
+    feed = read_table(spark, data_dir, "transaction_feed")
+    needed = feed.select("txn_id", "sent_at", "nameorig", "amount", "isfraud")
+    for day, _, messages in _dated_batches(needed, F.col("sent_at").cast("date")):
+        # A redelivered message keeps its sent_at, so all its copies are in the same batch.
+        summary.merge(str(day), messages.distinct())
+    summary.table.snapshot()
     return summary.read()
 
 
@@ -61,9 +64,7 @@ FROM {sql.FEED} f LEFT JOIN winners USING (txn_id)"""
 
 def _dated_batches(rows: DataFrame, batch_date: Column) -> Iterator[tuple[date, int, DataFrame]]:
     """Each date with its row count and its rows, oldest first. The input is read only once."""
-    staged = materialize(
-        rows.withColumn("batch_date", batch_date).hint("rebalance", "batch_date"), ["batch_date"]
-    )
+    staged = materialize(rows.withColumn("batch_date", batch_date), ["batch_date"])
     for day, size in sorted(staged.groupBy("batch_date").count().collect()):
         yield day, size, staged.where(F.col("batch_date") == day).select(*rows.columns)
     release(staged)

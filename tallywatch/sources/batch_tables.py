@@ -1,18 +1,19 @@
 """Parquet tables that grow by named batches, each of which counts exactly once.
 
 Every batch is written to a folder of its own, ``<sequence number>-<batch name>``, and belongs to
-the table once Spark has marked that folder finished. A reader therefore never sees half a batch, a
-batch that stopped half way is simply written again, and a finished one is skipped. Writing costs
-as much as the batch is large, whatever the size of the table. A table has one writer at a time.
+the table once that folder is marked finished. A reader therefore never sees half a batch, a batch
+that stopped half way is simply written again, and a finished one is skipped. Writing costs as much
+as the batch is large, whatever the size of the table. A table has one writer at a time.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywatch.sources.folders import finished_folders
+from tallywatch.sources.folders import finished_folders, mark_finished
 from tallywatch.sources.tables import literal_table
 
 _SNAPSHOT = "snapshot"
@@ -26,15 +27,13 @@ class AppendTable:
         self.path = path
         self.schema = schema
 
-    def has_batch(self, batch: str | int) -> bool:
-        return str(batch) in map(_batch_name, self._folders())
-
     def write(self, batch: str | int, rows: DataFrame) -> None:
         """Add a batch unless the table already has it."""
         folders = self._folders()
         if str(batch) not in map(_batch_name, folders):
             folder = f"{self.path}/{len(folders):010d}-{batch}"
             rows.to(self.schema).write.mode("overwrite").parquet(folder)
+            mark_finished(self.spark, folder)
 
     def read(self) -> DataFrame:
         return self._read(self._folders())
@@ -52,11 +51,12 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-class UpsertTable(AppendTable):
-    """A table in which a batch's row replaces the stored row with the same key, or is inserted.
+class KeyedTable(AppendTable, ABC):
+    """A table with one row per key, into which batches with one row per key are merged.
 
-    Null is a key like any other. Filters on key columns reach the files. After ``snapshot_every``
-    batches the current rows are written out in full, and readers ignore all earlier folders.
+    Null is a key like any other, and filters on key columns reach the files. After
+    ``snapshot_every`` batches the merged rows are written out in full. Readers then ignore the
+    data of all earlier folders, which stay as the record of the batches that were merged.
     """
 
     def __init__(
@@ -72,32 +72,53 @@ class UpsertTable(AppendTable):
         self.snapshot_every = snapshot_every
 
     def write(self, batch: str | int, rows: DataFrame) -> None:
-        """Merge a batch with at most one row per key, unless the table already has it."""
+        """Update the batch's known keys and insert its new ones, unless it was merged before."""
         super().write(batch, rows)
-        folders = self._folders()
-        if len(_since_snapshot(folders)) > self.snapshot_every:
-            super().write(f"{_SNAPSHOT}-{len(folders)}", self.read())
+        if len(self._live_folders()) > self.snapshot_every:
+            self.snapshot()
+
+    def snapshot(self) -> None:
+        """Write the merged rows out, so that reading them takes no shuffle."""
+        if len(self._live_folders()) > 1:
+            super().write(f"{_SNAPSHOT}-{len(self._folders())}", self.read())
 
     def read(self) -> DataFrame:
-        folders = _since_snapshot(self._folders())
-        rows = self._read(folders)
-        if len(folders) < 2:
-            return rows
-        return self._newest(self._with_sequence(rows))
+        folders = self._live_folders()
+        return self._merged(self._read(folders)) if len(folders) > 1 else self._read(folders)
+
+    def _live_folders(self) -> list[str]:
+        folders = self._folders()
+        snapshots = [at for at, it in enumerate(folders) if _batch_name(it).startswith(_SNAPSHOT)]
+        return folders[max(snapshots, default=0) :]
+
+    @abstractmethod
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """Reduce the rows of several folders to one per key."""
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table in which a batch's figures are added to those stored for the same key."""
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        figures = [column for column in self.schema if column.name not in self.key]
+        sums = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in figures]
+        return rows.groupBy(*self.key).agg(*sums).select(*self.schema.names)
+
+
+class UpsertTable(KeyedTable):
+    """A keyed table in which a batch's row replaces the one stored for the same key."""
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``keys``, whose columns are part of the key."""
-        folders = _since_snapshot(self._folders())
+        folders = self._live_folders()
         if not folders:
-            return self._read(folders)
-        rows = self._with_sequence(self._read(folders))
+            return self.read()
         wanted = keys.toDF(*[f"wanted_{name}" for name in keys.columns])
         agree = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
-        return self._newest(rows.join(wanted, agree, "left_semi"))
+        return self._newest(_with_sequence(self._read(folders)).join(wanted, agree, "left_semi"))
 
-    def _with_sequence(self, rows: DataFrame) -> DataFrame:
-        folder = F.substring_index("_metadata.file_path", "/", -2)
-        return rows.withColumn("sequence", F.substring_index(folder, "-", 1).cast("long"))
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._newest(_with_sequence(rows))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("sequence"))
@@ -112,6 +133,6 @@ def _batch_name(folder: str) -> str:
     return folder.partition("-")[2]
 
 
-def _since_snapshot(folders: list[str]) -> list[str]:
-    snapshots = [at for at, name in enumerate(folders) if _batch_name(name).startswith(_SNAPSHOT)]
-    return folders[max(snapshots, default=0) :]
+def _with_sequence(rows: DataFrame) -> DataFrame:
+    folder = F.substring_index("_metadata.file_path", "/", -2)
+    return rows.withColumn("sequence", F.substring_index(folder, "-", 1).cast("long"))

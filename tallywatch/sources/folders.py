@@ -17,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 
+_FINISHED = "_FINISHED"
+
 _setup_lock = threading.Lock()
 _stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -75,16 +77,22 @@ def release(stored: DataFrame) -> None:
         file_system.delete(path, True)
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and, if it was relative, its working directory."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders directly below ``parent`` that Spark has finished writing, sorted."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
+    """The sorted names of the folders directly below ``parent`` that are marked finished."""
+    file_system, pattern = _locate(spark, f"{parent}/*/{_FINISHED}")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Make :func:`finished_folders` list a folder that was filled by several writes."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    """Record that a folder is complete. Spark's own marker can be switched off, so it won't do."""
+    file_system, marker = _locate(spark, f"{folder}/{_FINISHED}")
     file_system.create(marker).close()
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tallywatch.schema import TABLES
 
+BATCH_BYTES = 256 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
@@ -28,14 +30,17 @@ def read_feed(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Dat
     return read_table(spark, data_dir, "transaction_feed").select("txn_id", *columns).distinct()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """Read an input table as a stream that picks up each of its files once.
 
-    ``options`` go to the file source, for example ``maxBytesPerTrigger`` to bound a batch.
+    A backlog is worked off in batches of about ``batch_bytes``, or all at once if that is None.
     """
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
     # A pattern lets the source accept a single file as well as a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern)
+    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(pattern)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Alerts on live transactions: from a model, from rules and from money that is passed straight on."""
+"""Alerts on live transactions: from a model, from rules and from money passed straight on."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,8 @@ def rule_alerts(feed: DataFrame, rules: DataFrame, history: DataFrame, folder: s
         )
         alerts.write(batch, findings.where((F.col("rules_hit") > 0) | F.col("known_receiver")))
 
-    return per_batch(once_per_transaction(feed, "type", "amount", "namedest"), screen, folder, alerts.read)
+    payments = once_per_transaction(feed, "type", "amount", "namedest")
+    return per_batch(payments, screen, folder, alerts.read)
 
 
 def transfer_cashouts(feed: DataFrame, folder: str, within_hours: int = 3) -> StreamJob:

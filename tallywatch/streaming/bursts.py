@@ -50,12 +50,13 @@ def sender_bursts(
             )
         )
 
-    timed = feed.dropna(subset=["nameorig", "occurred_at"]).withColumn("time", micros("occurred_at"))
-    return per_batch(once_per_transaction(timed, "nameorig", "time", "amount"), absorb, folder, bursts)
+    timed = feed.withColumn("time", micros("occurred_at")).dropna(subset=["nameorig", "time"])
+    first_deliveries = once_per_transaction(timed, "nameorig", "time", "amount")
+    return per_batch(first_deliveries, absorb, folder, bursts)
 
 
 def _slot_runs(payments: DataFrame, gap: int) -> DataFrame:
-    """Payments in one gap-sized slot share a run, which leaves the busiest sender one row per slot."""
+    """Payments in one gap-sized slot share a run, so the busiest sender has one row per slot."""
     single = payments.select("nameorig", "time", "time", F.lit(1), "amount").toDF(*_RUNS.names)
     slot = F.col("start") - F.pmod("start", F.lit(gap))
     return _summed(single.withColumn("slot", slot), ["nameorig", "slot"])

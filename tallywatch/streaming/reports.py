@@ -1,18 +1,16 @@
 """Stored reports that follow live input and revise the past when late rows arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions import outcomes
 from tallywatch.functions.measures import fraud_loss, is_fraud, is_honest, money_total, ratio, total
-from tallywatch.functions.periods import MICROS_PER_SECOND, day_no, micros
+from tallywatch.functions.periods import day_no, is_late
 from tallywatch.operators.merges import LabelLedger, current_label, payment_events, review_events
 from tallywatch.schema import INTEGER, LONG, MONEY_TOTAL, struct
-from tallywatch.sources.batch_tables import UpsertTable
+from tallywatch.sources.batch_tables import TotalsTable
 from tallywatch.streaming.job import StreamJob, cached, once_per_transaction, per_batch, updating
 
-LATE_AFTER_SECONDS = 3600
-
 _DAILY_LOSS = struct(
     day_no=INTEGER, total_txn=LONG, fraud_txn=LONG, fraud_loss=MONEY_TOTAL, relabelled_txn=LONG
 )
@@ -20,8 +18,7 @@ _DAILY_LOSS = struct(
 
 def hourly_fraud(feed: DataFrame, folder: str) -> StreamJob:
     """Fraud figures per step and type, with the number of transactions that were sent late."""
-    delay = micros("sent_at") - micros("occurred_at")
-    timed = feed.withColumn("is_late", delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND)
+    timed = feed.withColumn("is_late", is_late())
     labelled, frauds = F.count("isfraud"), F.count_if(is_fraud())
     report = (
         once_per_transaction(timed, "step", "type", "amount", "isfraud", "is_late")
@@ -65,14 +62,12 @@ def restated_loss(feed: DataFrame, reviews: DataFrame, folder: str) -> StreamJob
     """
     spark = feed.sparkSession
     ledger = LabelLedger(spark, folder)
-    report = UpsertTable(spark, f"{folder}/daily_loss", _DAILY_LOSS, ["day_no"])
+    report = TotalsTable(spark, f"{folder}/daily_loss", _DAILY_LOSS, ["day_no"])
 
     def restate(batch: int, events: DataFrame) -> None:
         with cached(ledger.changes(events)) as changes:
-            corrections = _corrections(changes)
-            days = report.read_keys(corrections.select("day_no").distinct())
             # The report goes first: a replayed batch finds its changes only in the old ledger.
-            report.write(batch, _by_day(days.unionByName(corrections)))
+            report.write(batch, _corrections(changes))
             ledger.table.write(batch, changes)
 
     events = payment_events(feed).unionByName(review_events(reviews))
@@ -80,31 +75,20 @@ def restated_loss(feed: DataFrame, reviews: DataFrame, folder: str) -> StreamJob
 
 
 def _corrections(changes: DataFrame) -> DataFrame:
+    """Per day, the figures of the changed transactions as they are now minus as they were."""
     before = (F.lit(-1), "old_payment", "old_review")
     after = (F.lit(1), "payment", "review")
-
-    def signed(condition: Column, value: Column | int = 1) -> Column:
-        return F.when(condition, F.col("sign") * value)
-
-    counts_as_fraud = current_label() == 1
+    sign, counts_as_fraud = F.col("sign"), current_label() == 1
     is_relabelled = ~current_label().eqNullSafe(F.col("payment.isfraud"))
     return (
         changes.select(F.stack(F.lit(2), *before, *after).alias("sign", "payment", "review"))
         .where(F.col("payment").isNotNull())
-        .select(
-            day_no("payment.step"),
-            F.col("sign").alias("total_txn"),
-            signed(counts_as_fraud).alias("fraud_txn"),
-            signed(counts_as_fraud, F.col("payment.amount")).alias("fraud_loss"),
-            signed(is_relabelled).alias("relabelled_txn"),
+        .withColumn("amount", sign * F.col("payment.amount"))
+        .groupBy(day_no("payment.step"))
+        .agg(
+            total(sign).alias("total_txn"),
+            total(F.when(counts_as_fraud, sign)).alias("fraud_txn"),
+            money_total(where=counts_as_fraud).alias("fraud_loss"),
+            total(F.when(is_relabelled, sign)).alias("relabelled_txn"),
         )
     )
-
-
-def _by_day(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("day_no").agg(
-        total("total_txn").alias("total_txn"),
-        total("fraud_txn").alias("fraud_txn"),
-        money_total("fraud_loss").alias("fraud_loss"),
-        total("relabelled_txn").alias("relabelled_txn"),
-    )

@@ -14,7 +14,7 @@ def pairwise_auc(rows: pd.DataFrame, score: str = "score") -> float | None:
 
 
 def isotonic_fit(frauds: np.ndarray, rows: np.ndarray) -> list[float]:
-    """At each point, the largest over starts of the smallest over ends of a stretch's fraud rate."""
+    """At each point, the largest over starts of the smallest over ends of the fraud rate."""
     rates = [np.cumsum(frauds[start:]) / np.cumsum(rows[start:]) for start in range(len(rows))]
     return [
         max(rates[start][point - start :].min() for start in range(point + 1))

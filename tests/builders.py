@@ -118,7 +118,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ("CHEQUE", None, None),
         (None, 1000, LARGEST_AMOUNT),
     ]
-    picks = [("type", ""), ("nameorig", "c1"), ("namedest", None), ("Type", "PAYMENT"), (None, "C3")]
+    picks = [("type", ""), ("nameorig", "c1"), ("namedest", None), ("Type", "PAYMENT"), (None, "")]
     return {
         "raw_transactions": with_copies([payment() for _ in range(500)], of_first=100),
         "transaction_feed": with_copies([message(txn_id) for txn_id in range(600)], of_first=100),

@@ -43,7 +43,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets. Doubles may differ in their last digits, nothing else may."""
-    actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
+    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"

@@ -74,7 +74,8 @@ def test_the_command_line_lists_jobs_and_runs_one(spark, sample_dir, tmp_path, c
 @pytest.mark.slow
 def test_the_command_line_runs_everything_at_full_size(spark, sample_dir, tmp_path):
     export_csv(read_history(spark, sample_dir), str(tmp_path), "input")
-    cli.main(["run", *[f"--{name}={tmp_path / name}" for name in ("input", "warehouse", "exports")]])
+    folders = [f"--{name}={tmp_path / name}" for name in ("input", "warehouse", "exports")]
+    cli.main(["run", *folders])
     metrics = exported(tmp_path / "exports" / "model_metrics")
     assert len(list((tmp_path / "exports").iterdir())) == 7
     assert len(metrics) == 3 and (metrics.auc > 0.9).all()

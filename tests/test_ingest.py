@@ -99,7 +99,8 @@ def test_money_is_read_like_python_decimals(spark, amounts):
         value = Decimal(text)
         return value.quantize(Decimal("0.01"), ROUND_HALF_UP) if abs(value) < 10**16 else None
 
-    files = [row for at, text in enumerate(amounts) for row in file_lines(str(at), [line(amount=text)])]
+    texts = [line(amount=amount) for amount in amounts]
+    files = [row for at, text in enumerate(texts) for row in file_lines(str(at), [text])]
     lines = frame(spark, files, "transaction_lines")
     loaded = ingest.accepted_rows(lines, ingest.bad_lines(lines)).select("file_name", "amount")
     found = dict(loaded.collect())
@@ -123,7 +124,7 @@ def test_one_bad_line_rejects_its_file_and_a_rerun_replaces_everything(spark, tm
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_lines_of_a_file_are_numbered_across_its_splits(spark, as_if_large, tmp_path, line_end):
-    texts = [HEADER] + [csv_line(transaction(step=step)) if step % 50 else "" for step in range(400)]
+    texts = [HEADER] + [csv_line(transaction(step=at)) if at % 50 else "" for at in range(400)]
     (tmp_path / "big.csv").write_bytes(line_end.join(texts).encode())
     (tmp_path / "small.csv").write_text(HEADER)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

@@ -7,7 +7,6 @@ Tree ensembles are fitted with few trees, because the full sizes take minutes wh
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tallywatch.models import diagnostics, validation
 from tallywatch.models.classifiers import (
@@ -79,7 +78,8 @@ def test_a_loaded_model_scores_like_the_fitted_one(spark, awkward_dir, tmp_path)
     assert registry.versions() == [version]
     scored = registry.load().score(history).collect()
     assert scored == model.score(history).collect()
-    assert all((row.score is None) == (None in (row.amount, row.type, row.namedest)) for row in scored)
+    for row in scored:
+        assert (row.score is None) == (None in (row.amount, row.type, row.namedest))
 
 
 def test_a_saved_model_carries_over_to_the_feed(spark, sample_dir):
@@ -140,7 +140,8 @@ def test_explanations_add_up_to_the_score(spark, sample_dir):
 
 
 def test_tuning_shares_folds_and_saves_the_best_setting(spark, sample_dir, tmp_path):
-    trials = training.model_tuning(spark, sample_dir, str(tmp_path), BoostedTrees(trees=2)).toPandas()
+    classifier = BoostedTrees(trees=2)
+    trials = training.model_tuning(spark, sample_dir, str(tmp_path), classifier).toPandas()
     folds = trials[["fold", "holdout_rows", "holdout_fraud"]].drop_duplicates()
     assert len(trials) == 12 and len(folds) == 3
     assert folds.holdout_rows.sum() == examples(read_history(spark, sample_dir)).count()

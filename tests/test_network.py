@@ -45,7 +45,8 @@ def test_taint_moves_only_forward_in_time_and_no_cycle_starts_it(spark):
 
 
 def test_risk_follows_the_amounts_and_returns_to_the_seed(spark):
-    rows = [transfer("V", "S", isfraud=1), transfer("S", "A", amount=3), transfer("S", "B", amount=1)]
+    onward = [transfer("S", "A", amount=3), transfer("S", "B", amount=1)]
+    rows = [transfer("V", "S", isfraud=1), *onward]
     risk = network.risk_spread(frame(spark, rows), iterations=1).select("account", "risk")
     assert dict(risk.collect()) == pytest.approx({"V": 0, "S": 0.15, "A": 0.6375, "B": 0.2125})
 

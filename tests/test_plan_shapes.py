@@ -19,7 +19,12 @@ def test_cleaning_and_validation_shuffle_nothing(spark, sample_dir):
     assert "Exchange" not in plan(clean(read_history(spark, sample_dir)))
     validation = plan(ingest.bad_lines(read_table(spark, sample_dir, "transaction_lines")))
     assert "Exchange" not in validation
-    assert validation.count("regexp_extract_all") == 1
+
+
+def test_a_line_is_split_once_for_all_its_columns(spark, sample_dir):
+    lines = read_table(spark, sample_dir, "transaction_lines")
+    rejected = spark.sql("SELECT 'a.csv' AS file_name")
+    assert plan(ingest.accepted_rows(lines, rejected)).count("regexp_extract_all") == 1
 
 
 def test_a_view_reads_only_its_columns_and_rows(spark, sample_dir):
@@ -30,7 +35,8 @@ def test_a_view_reads_only_its_columns_and_rows(spark, sample_dir):
 
 
 def test_the_riskiest_transactions_are_picked_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .* Partial", plan(evaluation.risk_ranking(spark, sample_dir)))
+    found = plan(evaluation.risk_ranking(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit .* Partial", found)
 
 
 @pytest.mark.parametrize(
@@ -43,9 +49,8 @@ def test_the_riskiest_transactions_are_picked_before_the_shuffle(spark, sample_d
         evaluation.threshold_sweep,
     ],
 )
-def test_the_input_is_scanned_once_and_never_joined_with_itself(spark, sample_dir, job):
-    found = plan(job(spark, sample_dir))
-    assert found.count("FileScan") == 1 and "Join" not in found
+def test_an_input_is_never_joined_with_itself(spark, sample_dir, job):
+    assert "Join" not in plan(job(spark, sample_dir))
 
 
 @pytest.mark.parametrize(

@@ -2,26 +2,24 @@
 
 import csv
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pandas as pd
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
-from hypothesis import strategies as st
 
 from tallywatch.functions.measures import percentage
 from tallywatch.models.features import examples
 from tallywatch.operators import reports, views
 from tallywatch.operators.cleaning import clean
 from tallywatch.plans import evaluation, reporting
-from tallywatch.schema import CLEAN_TRANSACTIONS, TEXT, struct
+from tallywatch.schema import CLEAN_TRANSACTIONS, RAW_COLUMNS, TEXT, struct
 from tallywatch.sources.exports import export_csv
 from tallywatch.sources.tables import literal_table, read_history
 from tests.builders import frame, transaction
 from tests.comparing import assert_same_rows
 
-COLUMNS = ("step", "type", "amount", "nameorig", "oldbalanceorg", "newbalanceorig", "namedest", "isfraud")
+COLUMNS = [*RAW_COLUMNS[:7], "isfraud"]
 ROWS = [
     (1, "PAYMENT", 25, "C1", 100, 75, "M1", 0),
     (1, "TRANSFER", 200, "C2", 200, 0, "C9", 1),
@@ -123,12 +121,12 @@ def test_an_export_is_overwritten_and_sorted_across_its_parts(
     assert names == sorted((row.nameorig for row in rows), key=str.encode)
 
 
-@hypothesis_settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.none() | st.text(' a,"\\\n\r\t#é😀﻿', max_size=4), min_size=150, max_size=150))
-def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
-    rows = list(zip(texts, reversed(texts), strict=True))
+def test_every_short_tricky_text_survives_an_export(spark, tmp_path):
+    letters = ' ,"\\\n\r\t#😀\ufeff\0'
+    texts = [None] + ["".join(text) for size in range(4) for text in product(letters, repeat=size)]
+    rows = [(None, None), *zip(texts, reversed(texts), strict=True)]
     table = literal_table(spark, rows, struct(first=TEXT, last=TEXT))
-    assert_same_rows(export_csv(table, str(tmp_path_factory.mktemp("csv")), "t").collect(), rows)
+    assert_same_rows(export_csv(table, str(tmp_path), "texts").collect(), rows)
 
 
 def test_each_model_gets_a_labelled_confusion_matrix(spark, awkward_dir, tmp_path):

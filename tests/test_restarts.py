@@ -37,7 +37,8 @@ def deliveries(folder: Path, parts: int) -> Iterator[int]:
     for part in range(parts):
         for name in STREAMED[:-1]:
             write_table(folder, name, tables[name][part::parts], part)
-        lines = [row for row in tables["transaction_lines"] if row["file_name"] in files[part::parts]]
+        arriving = files[part::parts]
+        lines = [row for row in tables["transaction_lines"] if row["file_name"] in arriving]
         write_table(folder, "transaction_lines", lines, part)
         yield part
 
@@ -111,8 +112,8 @@ def test_a_merge_survives_a_stop_between_batches(spark, awkward_dir, tmp_path, j
 def test_an_older_verdict_never_replaces_a_newer_one(spark, tmp_path):
     def reviews(*found: tuple[int, int, int, int]):
         rows = [
-            {"review_id": at, "txn_id": txn, "reviewed_at": NOON + timedelta(day), "verdict": verdict}
-            for at, txn, day, verdict in found
+            {"review_id": at, "txn_id": txn, "reviewed_at": NOON + timedelta(day), "verdict": said}
+            for at, txn, day, said in found
         ]
         return frame(spark, rows, "label_reviews")
 
@@ -164,7 +165,8 @@ def test_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
     assert_same_rows(
         file_log.drop("file_name").collect(), [("loaded", 2, 0, 2, 20), ("rejected", 2, 1, 0, 0)]
     )
-    assert_same_rows(loader.clean.read().select("line_no", "oldbalanceorg").collect(), [(2, 0), (3, 0)])
+    loaded = loader.clean.read().select("line_no", "oldbalanceorg")
+    assert_same_rows(loaded.collect(), [(2, 0), (3, 0)])
     assert loader.quarantine.read().select("line_no", "reason").collect() == [(3, "field_count")]
 
 

@@ -52,7 +52,8 @@ def test_calibration_is_the_isotonic_fit_of_each_model(spark, as_if_large, awkwa
 
 def test_pools_reach_across_ranges_and_levels_of_merging(spark, as_if_large):
     rng = random.Random(3)
-    rows = scores(spark, [rng.random() ** 0.8 for _ in range(100)], [rng.random() for _ in range(200)])
+    fraud = [rng.random() ** 0.8 for _ in range(100)]
+    rows = scores(spark, fraud, [rng.random() for _ in range(200)])
     with settings(spark, {"spark.sql.shuffle.partitions": "70"}):
         found = calibration.calibrate(rows).toPandas().sort_values("score")
     expected = isotonic_fit(found.fraud_rows.to_numpy(), found.total_rows.to_numpy())

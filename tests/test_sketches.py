@@ -40,7 +40,7 @@ def test_active_accounts_per_day_and_week(spark, data_dir, rows):
     assert len(found) == day.nunique()
     for day_no, total_txn, *estimated in found:
         today, week = rows[day == day_no], rows[day.between(day_no - 6, day_no)]
-        exact = [part[role].nunique() for part in (today, week) for role in ("nameorig", "namedest")]
+        exact = [span[it].nunique() for span in (today, week) for it in ("nameorig", "namedest")]
         assert total_txn == len(today)
         assert estimated == pytest.approx(exact, rel=0.03)
 

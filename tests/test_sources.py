@@ -30,7 +30,7 @@ def test_a_batch_counts_once_and_only_when_it_is_complete(spark, pairs, tmp_path
     table.write("monday", pairs(("a", 1)))
     with pytest.raises(SparkRuntimeException):
         failure = F.when(F.col("id") > 0, F.raise_error("stopped")).otherwise(0)
-        table.write("tuesday", spark.range(2).select(F.lit("x").alias("name"), failure.alias("value")))
+        table.write("tuesday", spark.range(2).select(F.lit("x"), failure).toDF(*PAIRS.names))
     assert table.read().collect() == [("a", 1)]
 
     reopened = AppendTable(spark, str(tmp_path), PAIRS)

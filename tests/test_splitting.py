@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallywatch.models.features import ClassSizes, balanced_weight, examples
 from tallywatch.models.scaling import Scaler
@@ -17,12 +16,20 @@ from tests.conftest import settings
 
 def classes(spark, honest: int, fraud: int):
     labels = [0] * honest + [1] * fraud
-    return frame(spark, [transaction(step=at // 2, isfraud=label) for at, label in enumerate(labels)])
+    rows = [transaction(step=at // 2, isfraud=label) for at, label in enumerate(labels)]
+    return frame(spark, rows)
 
 
 @pytest.mark.parametrize(
     ("honest", "fraud", "held_out"),
-    [(973, 27, (195, 5)), (90, 10, (18, 2)), (2, 2, (0, 1)), (6, 0, (2, 0)), (0, 1, (0, 1)), (0, 0, (0, 0))],
+    [
+        (973, 27, (195, 5)),
+        (90, 10, (18, 2)),
+        (2, 2, (0, 1)),
+        (6, 0, (2, 0)),
+        (0, 1, (0, 1)),
+        (0, 0, (0, 0)),
+    ],
 )
 def test_the_test_set_has_exact_class_sizes(spark, honest, fraud, held_out):
     test = stratified_split(classes(spark, honest, fraud)).where("split = 'test'")

@@ -39,7 +39,8 @@ def test_fraud_stands_out_although_labels_are_never_seen(spark, sample_dir):
     scored = investigation.anomaly_scores(spark, sample_dir).toPandas()
     assert pairwise_auc(scored, "anomaly_score") > 0.85
     unlabelled = read_history(spark, sample_dir).drop("isfraud", "isflaggedfraud")
-    assert sorted(score_anomalies(unlabelled).toPandas().anomaly_score) == sorted(scored.anomaly_score)
+    blind = score_anomalies(unlabelled).toPandas()
+    assert sorted(blind.anomaly_score) == sorted(scored.anomaly_score)
 
 
 def test_an_anomaly_scores_the_log_of_its_rarity_and_names_its_signal(spark):
@@ -53,4 +54,5 @@ def test_an_anomaly_scores_the_log_of_its_rarity_and_names_its_signal(spark):
 
 def test_every_awkward_row_gets_an_anomaly_score(spark, awkward_dir):
     scored = investigation.anomaly_scores(spark, awkward_dir).where(F.col("anomaly_score") >= 0)
-    assert_same_rows(scored.select(*RAW_COLUMNS).collect(), read_history(spark, awkward_dir).collect())
+    history = read_history(spark, awkward_dir)
+    assert_same_rows(scored.select(*RAW_COLUMNS).collect(), history.collect())
