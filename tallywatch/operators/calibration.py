@@ -8,12 +8,12 @@ n^(2/3) and usually make n^(1/3).
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import is_fraud, ratio
 from tallywatch.operators.evaluation import judged
-from tallywatch.operators.running import in_ranges
+from tallywatch.operators.running import in_ranges, one_range_per_task
 from tallywatch.session import portable, shuffle_partitions
 
 _RANGES_PER_MERGE = 64
@@ -29,11 +29,12 @@ def calibrate(scores: DataFrame) -> DataFrame:
     points = in_ranges(counts, ["model_name", "score"])
 
     # A pool is described by its lowest score and by the first and last range that it covers.
-    pools = _pool_ranges(points.withColumn("last_range_no", F.col("range_no")), 1)
+    pools = one_range_per_task(points).withColumn("last_range_no", F.col("range_no"))
+    pools = _pool_within(pools, F.col("range_no"))
     ranges = 1
     while ranges < shuffle_partitions(scores.sparkSession):
         ranges *= _RANGES_PER_MERGE
-        pools = _pool_ranges(pools, ranges)
+        pools = _pool_within(pools, F.floor(F.col("range_no") / ranges))
 
     levels = pools.select(
         "model_name",
@@ -49,9 +50,7 @@ def calibrate(scores: DataFrame) -> DataFrame:
     )
 
 
-def _pool_ranges(pools: DataFrame, ranges: int) -> DataFrame:
-    """Pool within each run of ``ranges`` consecutive ranges."""
-    stretch = F.floor(F.col("range_no") / ranges)
+def _pool_within(pools: DataFrame, stretch: Column) -> DataFrame:
     return pools.groupBy("model_name", stretch).applyInPandas(portable(_pool), pools.schema)
 
 

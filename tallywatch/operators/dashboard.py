@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import (
@@ -173,11 +173,16 @@ def _first_appearances(dated: DataFrame) -> DataFrame:
     An account's window has one row per day and type, however many transactions it makes.
     """
     account = Window.partitionBy("role", "account")
-    by_day, by_type = account.orderBy("day_no"), account.orderBy("type")
+    by_day, by_type = account.orderBy("day_no", "type"), account.orderBy("type", "day_no")
+
+    def opens(column: str, cells: WindowSpec) -> Column:
+        is_new_value = ~F.col(column).eqNullSafe(F.lag(column).over(cells))
+        return (F.row_number().over(cells) == 1) | is_new_value
+
     is_first = {
         "day_type": F.lit(True),
-        "day": F.row_number().over(by_day) == F.rank().over(by_day),
-        "type": F.row_number().over(by_type) == F.rank().over(by_type),
+        "day": opens("day_no", by_day),
+        "type": opens("type", by_type),
         "all": F.row_number().over(by_day) == 1,
     }
     counts = [part for grain in GRAINS for part in (F.lit(grain), F.count_if(f"opens_{grain}"))]

@@ -22,9 +22,9 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ranged)
 
 
-def one_range_per_task(rows: DataFrame, ranged: DataFrame) -> DataFrame:
-    """Place ``rows`` by the ranges of ``ranged``. Hashing would give some tasks several of them."""
-    return rows.repartitionById(max(1, len(ranged.inputFiles())), "range_no")
+def one_range_per_task(ranged: DataFrame) -> DataFrame:
+    """Give each stored range a task of its own. Hashing would give some tasks several of them."""
+    return ranged.repartitionById(max(1, len(ranged.inputFiles())), "range_no")
 
 
 def with_running_totals(
@@ -39,7 +39,7 @@ def with_running_totals(
     ranged = in_ranges(rows, [*group, *order])
     piece = [*group, "range_no"]
     carried = _carried_totals(ranged, group, columns)
-    joined = one_range_per_task(ranged, ranged).join(
+    joined = one_range_per_task(ranged).join(
         F.broadcast(carried),
         [F.col(name).eqNullSafe(F.col(f"carried_{name}")) for name in piece],
         "left",

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallywatch.session import portable
+from tallywatch.session import cached, portable
 from tallywatch.sources.batch_tables import UpsertTable
 
 # State that is never evicted belongs on disk, and only its changes should be uploaded.
@@ -89,15 +89,6 @@ def once_per_transaction(feed: DataFrame, *columns: str) -> DataFrame:
     return messages.mapInArrow(portable(_thin_out), messages.schema).dropDuplicates(["txn_id"])
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def _thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
         _, first_deliveries = np.unique(chunk["txn_id"].to_numpy(), return_index=True)

@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 from tallywatch.functions import outcomes
 from tallywatch.functions.measures import fraud_loss, is_fraud, is_honest, money_total, ratio, total
 from tallywatch.functions.periods import day_no, is_late
-from tallywatch.operators.merges import LabelLedger, current_label, payment_events, review_events
+from tallywatch.operators.merges import (
+    LabelLedger,
+    changed_rows,
+    current_label,
+    payment_events,
+    review_events,
+)
 from tallywatch.schema import INTEGER, LONG, MONEY_TOTAL, struct
+from tallywatch.session import cached
 from tallywatch.sources.batch_tables import TotalsTable
-from tallywatch.streaming.job import StreamJob, cached, once_per_transaction, per_batch, updating
+from tallywatch.streaming.job import StreamJob, once_per_transaction, per_batch, updating
 
 _DAILY_LOSS = struct(
     day_no=INTEGER, total_txn=LONG, fraud_txn=LONG, fraud_loss=MONEY_TOTAL, relabelled_txn=LONG
@@ -65,7 +72,7 @@ def restated_loss(feed: DataFrame, reviews: DataFrame, folder: str) -> StreamJob
     report = TotalsTable(spark, f"{folder}/daily_loss", _DAILY_LOSS, ["day_no"])
 
     def restate(batch: int, events: DataFrame) -> None:
-        with cached(ledger.changes(events)) as changes:
+        with cached(changed_rows(ledger.rows_for(events), events)) as changes:
             # The report goes first: a replayed batch finds its changes only in the old ledger.
             report.write(batch, _corrections(changes))
             ledger.table.write(batch, changes)

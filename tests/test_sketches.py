@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.operators import sketches
 from tallywatch.plans import estimates
 from tallywatch.schema import RAW_TRANSACTIONS
 from tallywatch.sources.tables import read_history
@@ -24,6 +25,11 @@ def many_accounts_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def several_merge_groups(monkeypatch):
+    monkeypatch.setattr(sketches, "_PARTITIONS_PER_MERGE", 2)
+
+
 @pytest.fixture(params=["many_accounts_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
