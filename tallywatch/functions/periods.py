@@ -1,10 +1,10 @@
-"""Time: periods derived from ``step``, a transaction's hour number, and timestamps as numbers."""
+"""Time: periods derived from ``step``, a transaction's hour number, and from timestamps."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
-MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_HOUR = 3600
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -29,17 +29,18 @@ def step_day(step: str = "step", buckets: int = 7) -> Column:
     return F.pmod(F.col(step), buckets).cast("int").alias("step_day")
 
 
-def micros(timestamp: str) -> Column:
-    """A timestamp without a zone as microseconds since 1970, whatever the session's time zone."""
-    # timestampdiff would read it in that zone and shift the hour that summer time skips.
-    seconds = (F.col(timestamp) - F.expr(_EPOCH)).cast("decimal(19,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+def seconds_between(earlier: Column | str, later: str) -> Column:
+    """The exact time between two timestamps without a zone, whatever the session's time zone."""
+    # timestampdiff would read them in that zone and shift the hour that summer time skips.
+    start = F.col(earlier) if isinstance(earlier, str) else earlier
+    return (F.col(later) - start).cast("decimal(18,6)")
 
 
-def is_late() -> Column:
-    """Whether a message was sent more than an hour after its payment occurred."""
-    return F.col("sent_at") - F.col("occurred_at") > F.expr("INTERVAL 1 HOUR")
+def time_slot(timestamp: str, seconds: int) -> Column:
+    """The number of the slot that holds a timestamp, if time is cut into slots of that length."""
+    return F.floor(seconds_between(F.expr(_EPOCH), timestamp) / seconds).cast("long")
 
 
-def from_micros(number: str) -> Column:
-    return F.expr(_EPOCH) + F.col(number) * F.expr("INTERVAL 1 MICROSECOND")
+def is_late() -> Column:
+    """Whether a message was sent more than an hour after its payment occurred."""
+    return seconds_between("occurred_at", "sent_at") > SECONDS_PER_HOUR

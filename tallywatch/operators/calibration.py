@@ -44,7 +44,7 @@ def calibrate(scores: DataFrame) -> DataFrame:
     )
     up_to_score = Window.partitionBy("model_name", "range_no").orderBy("score")
     return (
-        points.unionByName(levels, allowMissingColumns=True)
+        one_range_per_task(points.unionByName(levels, allowMissingColumns=True))
         .select(*counts.columns, F.max("level").over(up_to_score).alias("calibrated"))
         .where(F.col("total_rows").isNotNull())
     )

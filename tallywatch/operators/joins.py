@@ -66,7 +66,7 @@ class SkewedRows:
     def _dealt(self) -> DataFrame:
         # Unlike a random number this is the same when a lost task is run again. The partition id
         # is there to separate identical rows.
-        draw = F.xxhash64(F.spark_partition_id(), *self.rows.columns)
+        draw = F.hash(*self.rows.columns).cast("long") + F.spark_partition_id()
         return self._with_pieces(self.rows).select(
             *self.rows.columns, F.pmod(draw, F.col("_pieces")).cast("int").alias("_piece")
         )

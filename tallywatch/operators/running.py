@@ -23,7 +23,10 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def one_range_per_task(ranged: DataFrame) -> DataFrame:
-    """Give each stored range a task of its own. Hashing would give some tasks several of them."""
+    """Give each stored range a task of its own. Hashing would give some tasks several of them.
+
+    ``ranged`` is a result of :func:`in_ranges`, which has one file per range, or derives from one.
+    """
     return ranged.repartitionById(max(1, len(ranged.inputFiles())), "range_no")
 
 

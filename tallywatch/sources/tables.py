@@ -38,9 +38,11 @@ def stream_table(
     A backlog is worked off in batches of about ``batch_bytes``, or all at once if that is None.
     """
     limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
-    # A pattern lets the source accept a single file as well as a folder.
+    # A pattern lets the source accept a single file as well as a folder. It would also let a
+    # missing table pass as an empty one, which reading it as a batch does not.
+    schema = read_table(spark, data_dir, name).schema
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(pattern)
+    return spark.readStream.schema(schema).options(**limit).parquet(pattern)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

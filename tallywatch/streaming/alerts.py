@@ -1,10 +1,10 @@
 """Alerts on live transactions: from a model, from rules and from money passed straight on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.outcomes import is_alert
-from tallywatch.functions.periods import MICROS_PER_SECOND, micros
+from tallywatch.functions.periods import SECONDS_PER_HOUR, seconds_between, time_slot
 from tallywatch.models.classifiers import FraudModel
 from tallywatch.models.features import SOURCE_COLUMNS, is_complete
 from tallywatch.operators.controls import RuleBook, fraud_receivers
@@ -59,41 +59,29 @@ def rule_alerts(feed: DataFrame, rules: DataFrame, history: DataFrame, folder: s
 def transfer_cashouts(feed: DataFrame, folder: str, within_hours: int = 3) -> StreamJob:
     """Alert on each transfer whose receiver cashes out the same amount within some hours.
 
-    Both sides wait in state, so either may come first. They meet on account, amount and a block
-    of time, which spreads a busy account over all tasks and keeps its past out of each probe.
+    Both sides wait in state, so either may come first. They meet on account, amount and a slot of
+    time, which spreads a busy account over all tasks and keeps its past out of each probe.
     """
-    span = within_hours * 3600 * MICROS_PER_SECOND
+    span = within_hours * SECONDS_PER_HOUR
 
     def side(kind: str, account: str, name: str) -> DataFrame:
-        return (
-            once_per_transaction(
-                feed.where((F.col("type") == kind) & (F.col("amount") > 0)).dropna(
-                    subset=[account, "occurred_at"]
-                ),
-                account,
-                "amount",
-                "occurred_at",
-            )
-            .select("txn_id", account, "amount", micros("occurred_at"))
-            .toDF(f"{name}_id", "account", "amount", f"{name}_time")
+        columns = [account, "amount", "occurred_at"]
+        payments = feed.where((F.col("type") == kind) & (F.col("amount") > 0))
+        return once_per_transaction(payments.dropna(subset=columns), *columns).toDF(
+            f"{name}_id", "account", "amount", f"{name}_time"
         )
 
-    def block(time: str) -> Column:
-        return F.col(time) - F.pmod(time, F.lit(span))
-
-    reach = F.array(block("transfer_time"), block("transfer_time") + span)
-    transfers = side("TRANSFER", "namedest", "transfer").withColumn("block", F.explode(reach))
-    cashouts = side("CASH_OUT", "nameorig", "cashout").withColumn("block", block("cashout_time"))
-    gap = F.col("cashout_time") - F.col("transfer_time")
+    # A transfer's cash-outs fall into its own slot or the next one.
+    reach = F.array(time_slot("transfer_time", span), time_slot("transfer_time", span) + 1)
+    transfers = side("TRANSFER", "namedest", "transfer").withColumn("slot", F.explode(reach))
+    cashouts = side("CASH_OUT", "nameorig", "cashout").withColumn(
+        "slot", time_slot("cashout_time", span)
+    )
+    gap = seconds_between("transfer_time", "cashout_time")
     pairs = (
-        transfers.join(cashouts, ["account", "amount", "block"])
+        transfers.join(cashouts, ["account", "amount", "slot"])
         .where(gap.between(0, span))
-        .select(
-            "transfer_id",
-            "cashout_id",
-            "account",
-            "amount",
-            F.floor(gap / MICROS_PER_SECOND).alias("gap_seconds"),
-        )
+        .withColumn("gap_seconds", gap.cast("long"))
+        .select("transfer_id", "cashout_id", "account", "amount", "gap_seconds")
     )
     return appending(pairs, folder, "alerts")

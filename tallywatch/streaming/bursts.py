@@ -1,83 +1,85 @@
 """Senders who fire many transactions in quick succession.
 
 Spark's session windows either drop late rows at a watermark or emit all sessions again in every
-batch. Here each batch is merged with just the stored runs that it could touch.
+batch. Here each batch is merged with just the stored runs that it could touch. Those runs are taken
+back by booking their totals with a minus, and the merged runs are booked in their place.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import money_total, total
-from tallywatch.functions.periods import MICROS_PER_SECOND, from_micros, micros
-from tallywatch.schema import LONG, MONEY_TOTAL, TEXT, struct
-from tallywatch.sources.batch_tables import UpsertTable
+from tallywatch.functions.periods import seconds_between, time_slot
+from tallywatch.schema import LONG, MONEY_TOTAL, TEXT, TIMESTAMP, struct
+from tallywatch.session import cached
+from tallywatch.sources.batch_tables import TotalsTable
 from tallywatch.streaming.job import StreamJob, once_per_transaction, per_batch
 
-# A run that was merged into a longer one stays behind with no transactions.
-_RUNS = struct(nameorig=TEXT, start=LONG, end=LONG, total_txn=LONG, total_amount=MONEY_TOTAL)
-_RUN_KEY = ["nameorig", "start", "end"]
+_RUN_KEY = struct(nameorig=TEXT, burst_start=TIMESTAMP, burst_end=TIMESTAMP)
+_RUNS = struct(_RUN_KEY, total_txn=LONG, total_amount=MONEY_TOTAL)
 
 
 def sender_bursts(
-    feed: DataFrame, folder: str, gap_minutes: int = 10, min_txn: int = 5
+    feed: DataFrame, folder: str, gap_seconds: int = 600, min_txn: int = 5
 ) -> StreamJob:
-    """Keep the runs of at least ``min_txn`` payments that are at most ``gap_minutes`` apart.
+    """Keep table ``bursts``: runs of at least ``min_txn`` payments at most ``gap_seconds`` apart.
 
-    A late payment can extend a run or join two, and a run is reported while it is still open.
+    A late payment can extend a run or join two, so table ``runs`` keeps the shorter ones as well.
+    A burst is reported while it is still open.
     """
-    gap = gap_minutes * 60 * MICROS_PER_SECOND
-    runs = UpsertTable(feed.sparkSession, f"{folder}/runs", _RUNS, _RUN_KEY)
+    runs = TotalsTable(feed.sparkSession, f"{folder}/runs", _RUNS, _RUN_KEY.names)
+    bursts = TotalsTable(feed.sparkSession, f"{folder}/bursts", _RUNS, _RUN_KEY.names)
+    still_stands = F.col("total_txn") > 0
 
     def absorb(batch: int, payments: DataFrame) -> None:
-        first, last = payments.agg(F.min("time"), F.max("time")).first()
-        in_reach = (F.col("end") >= first - gap) & (F.col("start") <= last + gap)
-        stored = runs.read_keys(payments.select("nameorig").distinct())
-        touched = stored.where(in_reach & (F.col("total_txn") > 0))
-        merged = _join_runs(_slot_runs(payments, gap).unionByName(touched), gap)
-        changes = merged.unionByName(touched.select(*_RUN_KEY), allowMissingColumns=True)
-        runs.write(batch, _summed(changes, _RUN_KEY))
-
-    def bursts() -> DataFrame:
-        return (
-            runs.read()
-            .where(F.col("total_txn") >= min_txn)
-            .select(
-                "nameorig",
-                from_micros("start").alias("burst_start"),
-                from_micros("end").alias("burst_end"),
-                "total_txn",
-                "total_amount",
-            )
-        )
-
-    timed = feed.withColumn("time", micros("occurred_at")).dropna(subset=["nameorig", "time"])
-    first_deliveries = once_per_transaction(timed, "nameorig", "time", "amount")
-    return per_batch(first_deliveries, absorb, folder, bursts)
-
-
-def _slot_runs(payments: DataFrame, gap: int) -> DataFrame:
+        touched = _within_reach(runs.read(), payments, gap_seconds).where(still_stands)
+        merged = _join_runs(_slot_runs(payments, gap_seconds).unionByName(touched), gap_seconds)
+        taken_back = touched.withColumns({it: -F.col(it) for it in ("total_txn", "total_amount")})
+        with cached(merged.unionByName(taken_back)) as bookings:
+            # The runs go last: a replayed batch must find them as they were before it.
+            bursts.write(batch, _net(bookings.where(F.abs("total_txn") >= min_txn)))
+            runs.write(batch, _net(bookings))
+
+    timed = feed.dropna(subset=["nameorig", "occurred_at"])
+    first_deliveries = once_per_transaction(timed, "nameorig", "occurred_at", "amount")
+    return per_batch(first_deliveries, absorb, folder, lambda: bursts.read().where(still_stands))
+
+
+def _within_reach(runs: DataFrame, payments: DataFrame, gap_seconds: int) -> DataFrame:
+    """The runs of the payments' senders, but for those that ended too early to be extended."""
+    earliest = F.min("occurred_at") - F.make_dt_interval(secs=F.lit(gap_seconds))
+    horizon = F.lit(payments.agg(earliest.cast(TEXT)).first()[0]).cast(TIMESTAMP)
+    senders = payments.select("nameorig").distinct()
+    return runs.where(F.col("burst_end") >= horizon).join(senders, "nameorig", "left_semi")
+
+
+def _slot_runs(payments: DataFrame, gap_seconds: int) -> DataFrame:
     """Payments in one gap-sized slot share a run, so the busiest sender has one row per slot."""
-    single = payments.select("nameorig", "time", "time", F.lit(1), "amount").toDF(*_RUNS.names)
-    slot = F.col("start") - F.pmod("start", F.lit(gap))
-    return _summed(single.withColumn("slot", slot), ["nameorig", "slot"])
+    single = payments.select("nameorig", "occurred_at", "occurred_at", F.lit(1), "amount")
+    return _one_run_per(single.toDF(*_RUNS.names), time_slot("burst_start", gap_seconds))
 
 
-def _join_runs(runs: DataFrame, gap: int) -> DataFrame:
-    in_time = Window.partitionBy("nameorig").orderBy("start", "end")
-    latest_end = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = runs.withColumn("opens", F.col("start") - latest_end > gap).withColumn(
-        "run_no", F.count_if("opens").over(in_time)
+def _join_runs(runs: DataFrame, gap_seconds: int) -> DataFrame:
+    in_time = Window.partitionBy("nameorig").orderBy("burst_start", "burst_end")
+    latest_end = F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens_run = seconds_between("latest_end", "burst_start") > gap_seconds
+    numbered = runs.withColumn("latest_end", latest_end).withColumn(
+        "run_no", F.count_if(opens_run).over(in_time)
     )
-    return _summed(numbered, ["nameorig", "run_no"])
-
-
-def _summed(runs: DataFrame, group: list[str]) -> DataFrame:
-    """One run for each group of runs."""
-    parts = {
-        "start": F.min("start"),
-        "end": F.max("end"),
-        "total_txn": total("total_txn"),
-        "total_amount": money_total("total_amount"),
-    }
-    aggregates = [value.alias(name) for name, value in parts.items() if name not in group]
-    return runs.groupBy(*group).agg(*aggregates).select(*_RUNS.names)
+    return _one_run_per(numbered, F.col("run_no"))
+
+
+def _one_run_per(runs: DataFrame, part: Column) -> DataFrame:
+    span = [F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end")]
+    return runs.groupBy("nameorig", part).agg(*span, *_totals()).select(*_RUNS.names)
+
+
+def _net(bookings: DataFrame) -> DataFrame:
+    return bookings.groupBy(*_RUN_KEY.names).agg(*_totals()).where(F.col("total_txn") != 0)
+
+
+def _totals() -> list[Column]:
+    return [
+        total("total_txn").alias("total_txn"),
+        money_total("total_amount").alias("total_amount"),
+    ]

@@ -79,21 +79,24 @@ def test_an_appending_stream_resumes_with_its_state(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "writes"),
     [
-        live.stream_file_ingest,
-        live.stream_fraud_by_step,
-        live.stream_rule_alerts,
-        live.stream_sender_bursts,
-        live.stream_restated_loss,
-        live.stream_model_monitor,
+        (live.stream_file_ingest, 2),
+        (live.stream_file_ingest, 3),
+        (live.stream_fraud_by_step, 1),
+        (live.stream_rule_alerts, 1),
+        (live.stream_sender_bursts, 1),
+        (live.stream_sender_bursts, 2),
+        (live.stream_restated_loss, 1),
+        (live.stream_restated_loss, 2),
+        (live.stream_model_monitor, 1),
     ],
 )
-def test_a_stream_survives_a_stop_in_the_middle_of_a_batch(spark, tmp_path, job):
+def test_a_stream_survives_a_stop_in_the_middle_of_a_batch(spark, tmp_path, job, writes):
     run = runner(spark, job, tmp_path)
     for part in deliveries(tmp_path, 3):
         if part == 1:
-            with stop_after_writes(1):
+            with stop_after_writes(writes):
                 run()
         else:
             run()

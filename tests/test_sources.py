@@ -5,14 +5,14 @@ from unittest.mock import MagicMock
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallywatch.schema import INTEGER, TEXT, struct
 from tallywatch.sources import folders
-from tallywatch.sources.batch_tables import AppendTable, UpsertTable
+from tallywatch.sources.batch_tables import AppendTable, TotalsTable, UpsertTable
 from tallywatch.sources.source_table import Connection, lowercase_columns, scan_table
-from tallywatch.sources.tables import literal_table
+from tallywatch.sources.tables import literal_table, stream_table
 from tallywatch.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 
@@ -52,6 +52,20 @@ def test_the_newest_row_of_a_key_wins_also_across_snapshots(spark, pairs, tmp_pa
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_totals_add_up_once_per_batch_and_a_snapshot_changes_nothing(spark, pairs, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), PAIRS, ["name"])
+    table.write("monday", pairs(("a", 1), (None, 2), ("b", None)))
+    for _ in range(2):
+        table.write("tuesday", pairs(("a", -5), (None, None), ("b", None), ("c", 7)))
+        assert_same_rows(table.read().collect(), [("a", -4), (None, 2), ("b", None), ("c", 7)])
+        table.snapshot()
+
+
+def test_a_stream_over_a_missing_table_is_refused(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "transaction_feed")
+
+
 def test_intermediate_tables_live_in_the_shared_folder_until_released(spark, pairs, tmp_path):
     stored = folders.materialize(pairs(("a", 1)))
     file = Path(urlparse(stored.inputFiles()[0]).path)
