@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import ratio, total
+from tallywatch.models.binning import narrow_bin
 from tallywatch.models.features import features, is_complete
 from tallywatch.operators.joins import lookup_join
 from tallywatch.operators.running import with_running_totals
@@ -42,12 +43,11 @@ def feature_drift(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _values(transactions: DataFrame, side: str) -> DataFrame:
-    """One row per transaction and feature. Bins rise with the value and are 0.4% wide."""
-    value = F.col("value")
+    """One row per transaction and feature."""
     return (
         features(transactions.where(is_complete()))
         .select(F.posexplode(F.array(*FEATURES)).alias("position", "value"))
-        .withColumn("bin", F.floor(256 * F.signum(value) * F.log1p(1000 * F.abs(value))))
+        .withColumn("bin", narrow_bin("value"))
         .withColumns({name: F.lit(int(name == side)) for name in _SIDES})
     )
 

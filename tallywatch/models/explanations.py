@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.outcomes import is_alert
 from tallywatch.models.classifiers import FraudModel
-from tallywatch.models.features import features
 from tallywatch.schema import FEATURES
 from tallywatch.session import portable
 from tallywatch.sources.folders import scratch_folder
@@ -53,7 +52,7 @@ def explain_alerts(model: FraudModel, transactions: DataFrame, reasons: int = 3)
     ]
     others = sum((ranked[at]["effect"] for at in range(reasons, len(FEATURES))), F.lit(0.0))
     return (
-        features(alerts, "alert")
+        model.inputs(alerts, "alert")
         .select("alert", effect.alias("effect"))
         .withColumn("ranked", F.sort_array(named, asc=False))
         .select(

@@ -27,7 +27,7 @@ class ModelRegistry:
         return finished_folders(self.spark, self.folder)
 
     def save(self, model: FraudModel) -> str:
-        """Save the model with its scaling and feature order, and return the new version."""
+        """Save the model with its scaling or bins and its feature order; return the version."""
         version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
         path = f"{self.folder}/{version}"
         model.pipeline.save(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import money_total
-from tallywatch.models.classifiers import for_many_passes
+from tallywatch.models.layout import for_many_passes
 from tallywatch.models.scaling import Scaler
 from tallywatch.models.splitting import SEED
 from tallywatch.sources.folders import materialize

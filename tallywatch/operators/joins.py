@@ -23,7 +23,11 @@ _PIECE_SIZE = 0.25
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's planned size is within the session's broadcast limit."""
+    """Whether the frame's planned size is within the session's broadcast limit.
+
+    The planned size starts from the bytes of the files read and gives no credit for filters or
+    grouping, so a frame that may grow with a large table never passes.
+    """
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
     return size <= settings.autoBroadcastJoinThreshold()

@@ -94,11 +94,5 @@ TYPE_FLAGS = {
 }
 
 # The twelve model inputs, in the order in which every model takes them.
-FEATURES = (
-    "amount",
-    *BALANCES,
-    "balance_delta",
-    "balance_change_ratio",
-    *TYPE_FLAGS,
-    "is_merchant",
-)
+NUMERIC_FEATURES = ("amount", *BALANCES, "balance_delta", "balance_change_ratio")
+FEATURES = (*NUMERIC_FEATURES, *TYPE_FLAGS, "is_merchant")

@@ -7,10 +7,13 @@ Tree ensembles are fitted with few trees, because the full sizes take minutes wh
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from tallywatch.models import diagnostics, validation
+from tallywatch.models.binning import quantile_bins
 from tallywatch.models.classifiers import (
     BoostedTrees,
+    Classifier,
     LogisticRegression,
     MissingClassError,
     RandomForest,
@@ -56,6 +59,26 @@ def test_held_out_rows_have_no_influence_on_the_model(spark, awkward_dir):
     assert_same_rows(model.score(holdout.test).collect(), alone.score(holdout.test).collect())
 
 
+def test_merging_rows_that_share_their_bins_leaves_the_boosted_trees_unchanged(spark, sample_dir):
+    class Unmerged(BoostedTrees):
+        _training_rows = Classifier._training_rows
+
+    history = read_history(spark, sample_dir)
+    merged, unmerged = (
+        kind(trees=3, max_depth=2, bins=8).fit(history).score(history).toPandas().score
+        for kind in (BoostedTrees, Unmerged)
+    )
+    assert merged.nunique() > 3
+    assert np.allclose(merged, unmerged, rtol=1e-9, equal_nan=True)
+
+
+def test_bins_are_evenly_filled_and_never_cut_through_a_value(spark):
+    rows = spark.range(1000).selectExpr("double(id) AS even", "double(greatest(id, 599)) AS tied")
+    binned = PipelineModel(quantile_bins(rows, rows.columns, 5)).transform(rows).toPandas()
+    assert binned.groupby("even").size().tolist() == pytest.approx([200] * 5, abs=4)
+    assert binned.groupby("tied").size().tolist() == pytest.approx([600, 200, 200], abs=4)
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1, None, 2]])
 def test_training_needs_both_classes(spark, labels):
     rows = frame(spark, [transaction(isfraud=label) for label in labels])

@@ -96,6 +96,12 @@ def test_a_scan_lowers_names_and_reports_the_shape(spark, pairs, tmp_path, caplo
     assert "2 rows, 2 columns" in caplog.text
 
 
+def test_a_table_replaces_files_that_its_catalog_does_not_know(spark, pairs, tmp_path):
+    Warehouse(spark, str(tmp_path), "earlier_session").replace_table("totals", pairs(("a", 1)))
+    warehouse = Warehouse(spark, str(tmp_path), "later_session")
+    assert warehouse.replace_table("totals", pairs(("b", 2))).collect() == [("b", 2)]
+
+
 def test_ambiguous_names_are_refused(spark, pairs, tmp_path):
     with pytest.raises(ValueError, match="only in case"):
         lowercase_columns(pairs().toDF("step", "Step"))
