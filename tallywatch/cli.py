@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch import plans
+from tallywatch.models.classifiers import BoostedTrees, Classifier, LogisticRegression, RandomForest
 from tallywatch.plans import end_to_end
 from tallywatch.session import build_session
 from tallywatch.sources.source_table import Connection, scan_table
@@ -46,12 +47,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse, options.namespace)
-    return end_to_end.run_all(read_lines(spark, options.input), warehouse, options.exports)
+    lines = read_lines(spark, options.input)
+    return end_to_end.run_all(lines, warehouse, options.exports, _classifiers(options))
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     transactions = scan_table(spark, options.table, Connection.from_environment())
-    return end_to_end.manifest(export=end_to_end.export_dashboard(transactions, options.exports))
+    exports = end_to_end.export_dashboard(transactions, options.exports, _classifiers(options))
+    return end_to_end.manifest(export=exports)
+
+
+def _classifiers(options: argparse.Namespace) -> list[Classifier]:
+    return [
+        LogisticRegression(),
+        RandomForest(trees=options.forest_trees),
+        BoostedTrees(trees=options.boosted_trees),
+    ]
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -70,7 +81,6 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="go from CSV files to tables, views and exports")
     run.add_argument("--input", required=True, help="a CSV file, a folder of them or a pattern")
     run.add_argument("--warehouse", required=True, help="folder for the tables")
-    run.add_argument("--exports", required=True, help="folder for the dashboard's exports")
     run.add_argument("--namespace", default=DEFAULT_NAMESPACE)
     run.set_defaults(action=_run)
 
@@ -78,9 +88,13 @@ def _parser() -> argparse.ArgumentParser:
         "export", help="write the exports from a catalog table, or from PostgreSQL if PG_DB is set"
     )
     export.add_argument("--table", default=f"{DEFAULT_NAMESPACE}.{CLEAN_TABLE}")
-    export.add_argument("--exports", required=True, help="folder for the dashboard's exports")
     export.set_defaults(action=_export)
 
+    for command in (run, export):
+        command.add_argument("--exports", required=True, help="folder for the dashboard's exports")
+        command.add_argument("--forest-trees", type=int, default=RandomForest.trees)
+        command.add_argument("--boosted-trees", type=int, default=BoostedTrees.trees)
+
     job = commands.add_parser("job", help="run one job on a folder of Parquet tables")
     job.add_argument("name", choices=sorted(find_jobs()), metavar="name")
     job.add_argument("--data", required=True, help="folder with the input tables")

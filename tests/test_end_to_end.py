@@ -16,6 +16,7 @@ from tallywatch.models.splitting import held_out_sizes
 from tallywatch.plans import end_to_end, reporting, training
 from tallywatch.sources.exports import export_csv
 from tallywatch.sources.tables import read_history
+from tests.builders import HEADER, csv_line, transaction
 from tests.comparing import assert_matches_sql
 
 # Few trees, because the full sizes take minutes whatever the input. The last test runs those.
@@ -30,6 +31,10 @@ def exported(folder, **options) -> pd.DataFrame:
     return pd.concat(pd.read_csv(part, **options) for part in sorted(folder.glob("part-*")))
 
 
+def folder_options(parent) -> list[str]:
+    return [f"--{name}={parent / name}" for name in ("input", "warehouse", "exports")]
+
+
 def test_a_failed_run_is_completed_by_the_next_one(spark, empty_dir, sample_dir, tmp_path):
     def run(data_dir: str):
         return end_to_end.full_run(spark, data_dir, str(tmp_path), "whole_run", SMALL_MODELS)
@@ -71,11 +76,24 @@ def test_the_command_line_lists_jobs_and_runs_one(spark, sample_dir, tmp_path, c
     assert len(exported(tmp_path / "report_by_type" / "fraud_by_type")) == result.count()
 
 
+def test_the_command_line_loads_files_and_exports_again_from_their_table(spark, tmp_path):
+    rows = [transaction(amount=amount, isfraud=int(amount > 15)) for amount in range(20)]
+    (tmp_path / "input").write_text("\n".join([HEADER, *map(csv_line, rows)]))
+    small = ["--forest-trees=2", "--boosted-trees=1"]
+    cli.main(["run", *folder_options(tmp_path), "--namespace=from_files", *small])
+    again = tmp_path / "again"
+    cli.main(["export", "--table=from_files.transactions_clean", f"--exports={again}", *small])
+
+    assert len(list(again.iterdir())) == 7
+    assert len(exported(again / "transactions_scored")) == 20
+    for export in again.iterdir():
+        assert exported(export).equals(exported(tmp_path / "exports" / export.name))
+
+
 @pytest.mark.slow
 def test_the_command_line_runs_everything_at_full_size(spark, sample_dir, tmp_path):
     export_csv(read_history(spark, sample_dir), str(tmp_path), "input")
-    folders = [f"--{name}={tmp_path / name}" for name in ("input", "warehouse", "exports")]
-    cli.main(["run", *folders])
+    cli.main(["run", *folder_options(tmp_path)])
     metrics = exported(tmp_path / "exports" / "model_metrics")
     assert len(list((tmp_path / "exports").iterdir())) == 7
     assert len(metrics) == 3 and (metrics.auc > 0.9).all()
