@@ -6,8 +6,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.measures import is_fraud, total
+from tallywatch.functions.measures import is_fraud, ratio, total
 from tallywatch.functions.periods import is_late
+from tallywatch.operators.merges import review_events
+from tallywatch.operators.running import with_running_totals
 from tallywatch.schema import (
     BALANCES,
     INTEGER,
@@ -115,3 +117,26 @@ def feed_health(feed: DataFrame) -> DataFrame:
             *[F.count_if(name).alias(name) for name in faults],
         )
     )
+
+
+def label_maturity(feed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Deciding verdicts by the calendar days since their payment, and how many changed its label.
+
+    ``relabelled_share`` is the part of all changes that is known after that many days. ``feed``
+    has one row per transaction.
+    """
+    deciding = review_events(reviews).groupBy("txn_id").agg(F.max("review").alias("review"))
+    days = F.datediff(F.col("review.reviewed_at").cast("date"), F.col("occurred_at").cast("date"))
+    by_age = (
+        feed.where(F.col("occurred_at").isNotNull())
+        .join(deciding, "txn_id")
+        .groupBy(days.alias("days"))
+        .agg(
+            F.count("*").alias("decided_txn"),
+            F.count_if(~F.equal_null("review.verdict", "isfraud")).alias("relabelled_txn"),
+        )
+    )
+    known_share = ratio("running_relabelled_txn", "all_relabelled_txn")
+    return with_running_totals(by_age, [], ["days"], ["relabelled_txn"]).select(
+        *by_age.columns, known_share.alias("relabelled_share")
+    )

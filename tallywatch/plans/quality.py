@@ -1,11 +1,11 @@
-"""Checks on the raw table and on the live feed."""
+"""Checks on the raw table, the live feed and its labels."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.operators import quality
 from tallywatch.plans import sql_terms as sql
 from tallywatch.schema import RAW_COLUMNS, TEXT_LIMITS
-from tallywatch.sources.tables import read_history, read_table
+from tallywatch.sources.tables import read_feed, read_history, read_table
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +69,18 @@ SELECT sent_at::DATE AS sent_on, count(DISTINCT txn_id) AS total_txn,
        count(DISTINCT txn_id) FILTER (occurred_at IS NULL) AS untimed_txn,
        count(DISTINCT txn_id) FILTER (isfraud IS NULL) AS unlabelled_txn
 FROM transaction_feed GROUP BY 1"""
+
+
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a payment its label stops changing, to decide when to train on it."""
+    feed = read_feed(spark, data_dir, ["occurred_at", "isfraud"])
+    return quality.label_maturity(feed, read_table(spark, data_dir, "label_reviews"))
+
+
+LABEL_MATURITY_SQL = f"""
+SELECT *, {sql.share("sum(relabelled_txn) OVER (ORDER BY days)", "sum(relabelled_txn) OVER ()")}
+              AS relabelled_share
+FROM (SELECT (reviewed_at::DATE - occurred_at::DATE)::INT AS days, count(*) AS decided_txn,
+             count(*) FILTER (verdict IS DISTINCT FROM isfraud) AS relabelled_txn
+      FROM {sql.FEED} JOIN {sql.DECIDING_REVIEWS} USING (txn_id)
+      WHERE occurred_at IS NOT NULL GROUP BY 1)"""

@@ -15,6 +15,10 @@ FEED = "(SELECT DISTINCT * FROM transaction_feed)"
 HISTORY_AND_FEED = f"(FROM raw_transactions UNION ALL SELECT {RAW_COLUMNS} FROM {FEED})"
 EXAMPLES = f"(FROM raw_transactions WHERE {IS_COMPLETE} AND isfraud IN (0, 1))"
 JUDGED_SCORES = "(FROM score_log WHERE isfraud IN (0, 1) AND score BETWEEN 0 AND 1)"
+DECIDING_REVIEWS = """(
+    FROM label_reviews WHERE verdict IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY reviewed_at DESC, review_id DESC) = 1
+)"""
 
 
 def money(amount: str = "amount", where: str = "true") -> str:

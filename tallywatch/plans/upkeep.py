@@ -54,12 +54,9 @@ def label_merge(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 LABEL_MERGE_SQL = f"""
-WITH winners AS (
-    FROM label_reviews WHERE verdict IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY reviewed_at DESC, review_id DESC) = 1)
 SELECT txn_id, step, type, amount, f.isfraud AS first_label,
        coalesce(verdict, f.isfraud) AS isfraud, review_id
-FROM {sql.FEED} f LEFT JOIN winners USING (txn_id)"""
+FROM {sql.FEED} f LEFT JOIN {sql.DECIDING_REVIEWS} USING (txn_id)"""
 
 
 def _dated_batches(rows: DataFrame, batch_date: Column) -> Iterator[tuple[date, int, DataFrame]]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tallywatch.operators import ingest
 from tallywatch.operators.cleaning import clean
 from tallywatch.plans import controls, dashboard, evaluation, investigation, quality, reporting
+from tallywatch.sources.batch_tables import TotalsTable, UpsertTable
 from tallywatch.sources.tables import read_history, read_table
 
 
@@ -34,6 +35,15 @@ def test_a_view_reads_only_its_columns_and_rows(spark, sample_dir):
     assert "TakeOrderedAndProject" in found
 
 
+@pytest.mark.parametrize("kind", [UpsertTable, TotalsTable])
+def test_a_filter_on_the_key_of_a_merged_table_reaches_its_files(spark, tmp_path, kind):
+    rows = spark.range(5).selectExpr("id", "id AS value")
+    table = kind(spark, str(tmp_path), rows.schema, ["id"])
+    for batch in range(2):
+        table.write(batch, rows)
+    assert "GreaterThan(id,3)" in plan(table.read().where("id > 3"))
+
+
 def test_the_riskiest_transactions_are_picked_before_the_shuffle(spark, sample_dir):
     found = plan(evaluation.risk_ranking(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", found)
