@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -22,10 +23,10 @@ SESSION_DEFAULTS = {
 
 
 def build_session(
-    name: str = "tallywatch", settings: Mapping[str, str] | None = None
+    name: str = "tallywatch", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Cluster sizing is left to ``spark-submit``."""
-    options = {**SESSION_DEFAULTS, **(settings or {})}
+    options = {**SESSION_DEFAULTS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
@@ -35,6 +36,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of the block."""
@@ -54,10 +71,14 @@ def map_concurrently(
     """Apply a Spark action to each item from its own thread; results keep the items' order.
 
     Model fits and small exports are chains of short stages that leave executors idle in between,
-    so several of them share a cluster well. The caller's job group and tags are inherited.
+    so several of them share a cluster well. The caller's job group and tags are inherited, and it
+    owns the scratch folders that the actions make.
     """
     with ThreadPoolExecutor(workers) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in pending]
 
 

@@ -1,14 +1,18 @@
 """Folders that every executor can reach, and intermediate tables stored in them.
 
 Intermediate results are written as Parquet below ``spark.checkpoint.dir``. Unlike cached blocks
-they outlive any executor, and Spark knows their real size when it plans the next step.
+they outlive any executor, and Spark knows their real size when it plans the next step. A function
+marked with :func:`frees_scratch` owns the ones it stores and removes them when it returns.
 """
 
+import functools
 import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from typing import TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +25,9 @@ _FINISHED = "_FINISHED"
 
 _setup_lock = threading.Lock()
 _stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_owned: ContextVar[dict[str, SparkSession]] = ContextVar("scratch folders of the running step")
+
+Step = TypeVar("Step", bound=Callable)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,19 +54,51 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder in the shared folder, which is removed when the application ends."""
-    folder = _new_folder(spark, "scratch")
+    folder = _new_folder(spark, purpose)
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new empty folder that belongs to the running :func:`frees_scratch` step, if any."""
+    folder = application_folder(spark, "scratch")
+    _owned.get({})[folder] = spark
+    return folder
+
+
+def frees_scratch(step: Step) -> Step:
+    """Have a function remove the scratch folders it made, whether it returns or fails.
+
+    If it returns a DataFrame, the folders which that frame reads pass to the calling step.
+    """
+
+    @functools.wraps(step)
+    def run(*arguments, **options):
+        made: dict[str, SparkSession] = {}
+        outer, result = _owned.set(made), None
+        try:
+            result = step(*arguments, **options)
+            return result
+        finally:
+            _owned.reset(outer)
+            needed = _names_read_by(result) if made and isinstance(result, DataFrame) else set()
+            for folder, spark in made.items():
+                if folder.rpartition("/")[2] in needed:
+                    _owned.get({})[folder] = spark
+                else:
+                    _remove_scratch(spark, folder)
+
+    return run
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once and return it with its lineage cut.
 
-    The files last until :func:`release` is called or the application ends.
+    The files last until their step ends, :func:`release` is called or the application ends.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark)
@@ -73,8 +112,7 @@ def release(stored: DataFrame) -> None:
     """Free the files of a frame that :func:`materialize` returned. Other frames are left alone."""
     folder = _stored_in.pop(stored, None)
     if folder is not None:
-        file_system, path = _locate(stored.sparkSession, folder)
-        file_system.delete(path, True)
+        _remove_scratch(stored.sparkSession, folder)
 
 
 def full_path(spark: SparkSession, location: str) -> str:
@@ -92,8 +130,35 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that a folder is complete. Spark's own marker can be switched off, so it won't do."""
-    file_system, marker = _locate(spark, f"{folder}/{_FINISHED}")
-    file_system.create(marker).close()
+    write_file(spark, f"{folder}/{_FINISHED}", b"")
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file, replacing one of the same name."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def _names_read_by(frame: DataFrame) -> set[str]:
+    """The names of all folders on the paths that a frame scans."""
+    names: set[str] = set()
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation":
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                names.update(relation.location().rootPaths().mkString("/").split("/"))
+    return names
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> str:

@@ -2,13 +2,12 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallywatch.schema import TABLES
-from tallywatch.session import build_session
+from tallywatch.session import build_session, settings
 from tests.builders import awkward_tables, write_table
 
 # With these settings small inputs take the paths of large ones: no broadcast, many partitions.
@@ -18,16 +17,10 @@ LARGE_INPUT_SETTINGS = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def pytest_collection_finish(session: pytest.Session) -> None:
+    needs_samples = any("sample_dir" in item.fixturenames for item in session.items)
+    if needs_samples and not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01.", 4)
 
 
 @pytest.fixture(scope="session")

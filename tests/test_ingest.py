@@ -10,13 +10,13 @@ from hypothesis import strategies as st
 
 from tallywatch.operators import ingest
 from tallywatch.plans import loading
+from tallywatch.session import settings
 from tallywatch.sources.exports import export_csv
 from tallywatch.sources.tables import read_history
 from tallywatch.sources.text_files import read_lines
 from tallywatch.sources.warehouse import Warehouse
 from tests.builders import HEADER, csv_line, file_lines, frame, transaction
 from tests.comparing import assert_same_rows
-from tests.conftest import settings
 
 
 def line(step="1", kind="PAYMENT", amount="1.00", sender="C1", flag="0") -> str:

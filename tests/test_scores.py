@@ -8,10 +8,10 @@ import pytest
 from tallywatch.operators import calibration, curves, evaluation
 from tallywatch.plans import estimates
 from tallywatch.plans import evaluation as jobs
+from tallywatch.session import settings
 from tallywatch.sources.tables import read_table
 from tests.brute_force import isotonic_fit, pairwise_auc
 from tests.builders import frame
-from tests.conftest import settings
 
 
 def scores(spark, fraud: list[float], honest: list[float]):

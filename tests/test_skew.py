@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators.joins import PinnedRows, fits_broadcast, lookup_join, measured
 from tallywatch.operators.running import in_ranges, with_running_totals
+from tallywatch.session import settings
 from tests.comparing import assert_same_rows
-from tests.conftest import settings
 
 ROWS = 6000
 

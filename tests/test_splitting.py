@@ -8,10 +8,10 @@ from tallywatch.models.features import ClassSizes, balanced_weight, examples
 from tallywatch.models.scaling import Scaler
 from tallywatch.models.splitting import held_out_sizes, stratified_folds, stratified_split
 from tallywatch.plans import training
+from tallywatch.session import settings
 from tallywatch.sources.tables import read_history
 from tests.builders import frame, transaction
 from tests.comparing import assert_same_rows
-from tests.conftest import settings
 
 
 def classes(spark, honest: int, fraud: int):
