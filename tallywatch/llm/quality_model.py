@@ -24,6 +24,9 @@ from tallywatch.sources.folders import frees_scratch
 
 ACCEPTED_SCORE = 0.7
 
+# A feature counts only beyond this distance from its centre, which is about 3.6 spreads.
+_USUAL_RANGE = 2.0
+_PENALTY = 0.3
 _STEPS = 400
 _LEARNING_RATE = 0.05
 _SCORE_BINS = 1000
@@ -58,7 +61,7 @@ class QualityModel:
     def inputs(self, features: np.ndarray) -> np.ndarray:
         """A constant, and each feature's excess over and shortfall from its usual range."""
         deviations = np.arcsinh((features - self.centre) / self.spread)
-        outside = np.maximum(np.hstack([deviations, -deviations]) - 1, 0)
+        outside = np.maximum(np.hstack([deviations, -deviations]) - _USUAL_RANGE, 0)
         return np.hstack([np.ones((len(features), 1)), outside])
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -178,7 +181,7 @@ def _minimise(
     """Full-batch Adam, with an L2 penalty that fades as trusted rows get more."""
     good, any_text = (blank.inputs(_matrix(rows["features"])) for rows in (positives, unlabelled))
     weights, momentum, scale = np.zeros((3, good.shape[1]))
-    penalty = np.append(0, np.full(len(weights) - 1, 0.1 / (len(good) + 1)))
+    penalty = np.append(0, np.full(len(weights) - 1, _PENALTY / (len(good) + 1)))
     for step in range(1, _STEPS + 1):
         good_slope, any_slope = slopes(good @ weights, any_text @ weights)
         gradient = good_slope @ good + any_slope @ any_text + penalty * weights
