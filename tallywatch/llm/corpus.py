@@ -25,7 +25,12 @@ def whole_text() -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between blanks."""
-    return F.array_remove(F.split(text, f"[{BLANKS}]+"), "")
+    return split_at_spaces(F.regexp_replace(text, r"[\x09-\x0D]", " "))
+
+
+def split_at_spaces(text: Column) -> Column:
+    """The runs between spaces. Splitting at one plain character avoids the regex engine."""
+    return F.array_remove(F.split(text, " "), "")
 
 
 def document_key() -> Column:

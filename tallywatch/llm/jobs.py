@@ -212,21 +212,17 @@ def token_output(
 
 @frees_scratch
 def bpe_round_trip(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, waves: int = 4
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, waves: int = 2
 ) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     documents = _documents(spark, data_dir)
     tokenizer_file = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     words = word_bpe.WordTable.of(documents, tokenizer_file)
+    return in_waves(documents, lambda share: digests(words.encode(share), tokenizer_file), waves)
 
-    def digests(share: DataFrame) -> DataFrame:
-        return with_digests(words.encode(share), tokenizer_file).drop("ids")
 
-    return in_waves(documents, digests, waves)
-
-
-def with_digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Decode a result of ``word_bpe.encode``, and keep its ids and the SHA-256 of both forms."""
+def digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Decode a result of ``word_bpe.encode``, and replace both forms by their SHA-256."""
     hashed = encoded.withColumn("ids_sha256", F.sha2("id_bytes", 256)).drop("id_bytes")
     decoded = word_bpe.decode(hashed, tokenizer_file)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

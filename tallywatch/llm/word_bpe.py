@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from tallywatch.llm.batches import (
     Batches,
@@ -21,7 +22,7 @@ from tallywatch.llm.batches import (
     map_batches,
     whole_groups,
 )
-from tallywatch.llm.corpus import document_key, whole_text, with_findings, words_of
+from tallywatch.llm.corpus import document_key, split_at_spaces, whole_text, with_findings
 from tallywatch.llm.shuffles import store
 from tallywatch.llm.vocabularies import ID_COLUMNS, Vocabulary, concatenated, id_columns
 from tallywatch.schema import INTEGER, TEXT, struct
@@ -49,7 +50,7 @@ class WordTable:
         probe = vocabulary.encoder().encode([b" one  two,\tthree\n", b"one", b"two,", b"three"])
         if probe[0].tolist() != probe.values[probe.bounds[1] :].tolist():
             raise ValueError("this needs a tokenizer that encodes words apart from white space")
-        words = documents.select(F.explode(words_of(whole_text())).alias("word"))
+        words = documents.select(F.explode(_words()).alias("word"))
         counts = words.groupBy("word").count().withColumn("word", F.col("word").cast("binary"))
         table = store(
             map_batches(
@@ -67,9 +68,12 @@ class WordTable:
         by_position = F.sort_array(F.collect_set(F.struct("position", "packed")))
         rare_words = (
             documents.select(document_key().alias("document"), "text")
-            .select("document", F.posexplode(words_of(whole_text())).alias("position", "word"))
+            .select("document", F.posexplode(_words()).alias("position", "word"))
             .join(F.broadcast(self.common.select("word")), "word", "left_anti")
             .join(self.rare, "word")
+            .select("document", "position", "packed")
+            # The join scatters a document's words, so there is nothing to combine map-side.
+            .repartition("document")
             .groupBy("document")
             .agg(by_position["packed"].alias("rare"))
         )
@@ -78,8 +82,8 @@ class WordTable:
             store(rare_words),
             lambda found: {"rare": found["rare"]},
         )
-        head = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "rare")
-        words = _join_elements(texts, words_of(whole_text()), head, self.common)
+        split = texts.select(F.col("doc_id").cast("long"), "rare", _words().alias("words"))
+        words = _join_elements(split, "words", self.common)
         return map_batches(words, _assemble_ids, f"doc_id long, {ID_COLUMNS}")
 
 
@@ -101,7 +105,7 @@ def encode(
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``decoded``: the pieces of ``ids``, special ones included, with spaces between them.
+    """Replace ``ids`` by ``decoded``: their pieces, special ones too, with spaces between them.
 
     That is how ``tokenizers`` decodes with a file that names no decoder. Null and unknown ids are
     skipped, and a null or empty list gives the empty text. Nothing is shuffled. Other columns pass
@@ -113,9 +117,14 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         raise ValueError("this needs a tokenizer whose pieces are decoded as they are")
     rows = [(number, piece) for piece, number in tokenizer.get_vocab().items()]
     pieces = literal_table(spark, rows, struct(id=INTEGER, piece=TEXT))
-    carried = encoded.drop("decoded")
-    joined = _join_elements(carried, F.col("ids"), F.struct("*"), pieces)
-    return map_batches(joined, _assemble_texts, struct(carried.schema.toNullable(), decoded=TEXT))
+    joined = _join_elements(encoded.drop("decoded"), "ids", pieces)
+    schema = struct(encoded.drop("decoded", "ids").schema.toNullable(), decoded=TEXT)
+    return map_batches(joined, partial(_assemble_texts, schema.names), schema)
+
+
+def _words() -> Column:
+    """The text between spaces and line ends. The tokenizer drops any other white space itself."""
+    return split_at_spaces(F.replace(whole_text(), F.lit("\n"), F.lit(" ")))
 
 
 def _rare_count(table: DataFrame, most: int) -> int:
@@ -129,21 +138,36 @@ def _rare_count(table: DataFrame, most: int) -> int:
     return 0
 
 
-def _join_elements(rows: DataFrame, elements: Column, head: Column, lookup: DataFrame) -> DataFrame:
-    """Join each element of an array to a bounded two-column ``lookup`` of keys and values.
+def _join_elements(rows: DataFrame, array: str, lookup: DataFrame) -> DataFrame:
+    """Join each element of column ``array`` to a bounded ``lookup`` of keys and their values.
 
-    A broadcast join keeps the elements of an array together and in order, so they are put together
-    again without a shuffle. The first one carries ``head``, and an empty array has a null element.
+    A broadcast join keeps the elements of a row together and in order, so they are put together
+    again without a shuffle. The result has each element's ``position`` and ``value``, then the
+    other columns, which are filled at position 0 only. An empty array has one null element.
     """
+    others = rows.drop(array).schema
+    names = [f"carried_{number}" for number in range(len(others))]
+    renamed = dict(zip(others.names, names, strict=True)) | {array: "keys"}
+
+    def at_first_element(name: str, kind: DataType) -> Column:
+        # Spark takes quadratic time to write a run of null arrays to Arrow.
+        blank = F.array() if isinstance(kind, ArrayType) else None
+        return F.when(F.col("position") == 0, F.col(name)).otherwise(blank).alias(name)
+
     return (
-        rows.select(head.alias("head"), elements.alias("keys"))
-        .select("head", F.posexplode_outer("keys").alias("position", "key"))
+        rows.toDF(*map(renamed.get, rows.columns))
+        .select(*names, F.posexplode_outer("keys").alias("position", "key"))
         .join(F.broadcast(lookup.toDF("key", "value")), "key", "left")
         .fillna({"position": 0})
-        .select("position", F.when(F.col("position") == 0, F.col("head")).alias("head"), "value")
+        .select("position", "value", *map(at_first_element, names, [it.dataType for it in others]))
     )
 
 
+def _carried(batch: pa.RecordBatch, bounds: np.ndarray) -> list[pa.Array]:
+    """The other columns of the rows that :func:`_join_elements` took apart."""
+    return [column.take(bounds[:-1]) for column in batch.columns[2:]]
+
+
 def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
     for batch in batches:
         packed = binary_of(vocabulary.encoder().encode(batch["word"].to_pylist()))
@@ -152,8 +176,7 @@ def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
 
 def _assemble_ids(batches: Batches) -> Batches:
     for batch, bounds in whole_groups(batches):
-        heads, packed = batch["head"].take(bounds[:-1]), batch["value"].cast(pa.binary())
-        rare = heads.field("rare")
+        (doc_ids, rare), packed = _carried(batch, bounds), batch["value"].cast(pa.binary())
         # A gap in a document without rare words is the null element of an empty text.
         has_rare = np.repeat(rare.is_valid().to_numpy(zero_copy_only=False), np.diff(bounds))
         gaps = pc.and_(packed.is_null(), has_rare)
@@ -161,13 +184,12 @@ def _assemble_ids(batches: Batches) -> Batches:
             raise ValueError("the word table was made from other documents")
         filled = pc.replace_with_mask(packed, gaps, rare.flatten().cast(pa.binary()))
         ids = concatenated(filled.fill_null(b""), bounds)
-        yield pa.record_batch({"doc_id": heads.field("doc_id"), **id_columns(ids)})
+        yield pa.record_batch({"doc_id": doc_ids, **id_columns(ids)})
 
 
-def _assemble_texts(batches: Batches) -> Batches:
+def _assemble_texts(names: list[str], batches: Batches) -> Batches:
     for batch, bounds in whole_groups(batches):
         pieces = batch["value"].cast(pa.string())
         known_before = bounds_of(pieces.is_valid().to_numpy(zero_copy_only=False))
         texts = pc.binary_join(lists_of(pieces.drop_null(), known_before[bounds]), " ")
-        heads = pa.RecordBatch.from_struct_array(batch["head"].take(bounds[:-1]))
-        yield heads.append_column("decoded", texts)
+        yield pa.record_batch([*_carried(batch, bounds), texts], names)
