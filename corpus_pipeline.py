@@ -54,9 +54,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of their decoding. A null text has no ids."""
+    """Each row's ``token_ids``, with digests of them and their decoding. A null text has none."""
     tokenizer_file = tokenizer_path(jobs.WORD_TOKENIZER)
-    return jobs.with_digests(word_bpe.encode(docs, tokenizer_file), tokenizer_file)
+    encoded = word_bpe.encode(docs, tokenizer_file)
+    return jobs.digests(encoded.withColumn("token_ids", F.col("ids")), tokenizer_file)
 
 
 STAGES = [
