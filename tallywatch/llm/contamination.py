@@ -11,10 +11,20 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.corpus import document_key, indexes, whole_text, with_findings, without
+from tallywatch.llm.corpus import (
+    document_key,
+    indexes,
+    split_at_spaces,
+    whole_text,
+    with_findings,
+    without,
+)
 from tallywatch.llm.shuffles import narrowed, store
 from tallywatch.sources.folders import frees_scratch
 
+# The space and a-z come first because they settle most characters without a Unicode lookup.
+_NOT_IN_WORDS = r"[^ a-z\p{L}\p{N}\p{M}]"
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -150,7 +160,7 @@ def _benchmark_index(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
 
 def _padded_words(rule: OverlapRule, filler: int) -> Column:
     """The word hashes between fillers, which differ between corpus and benchmark."""
-    words = F.array_remove(F.split(F.lower(whole_text()), r"[^\p{L}\p{N}\p{M}]+"), "")
+    words = split_at_spaces(F.regexp_replace(F.lower(whole_text()), _NOT_IN_WORDS, " "))
     padding = F.lit(filler).cast("long")
     return F.concat(
         F.array_repeat(padding, rule.lead),
