@@ -21,6 +21,9 @@ from tallywatch.sources.tables import literal_table
 # A hot key is cut into pieces of this fraction of an average shuffle partition.
 _PIECE_SIZE = 0.25
 
+# Rows of one key and one side that a task of a many-to-many join takes at a time.
+PAIR_BLOCK_ROWS = 2_000
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's planned size is within the session's broadcast limit.
@@ -51,6 +54,32 @@ def lookup_join(
     return SkewedRows(rows, on).join(lookup, how)
 
 
+def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which one key may have very many rows on either side, or on both.
+
+    Each side of a key is cut into blocks, and every two blocks meet under a key of their own.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = [rows.select(*on, F.lit(side).alias("_side")) for side, rows in sides.items()]
+    blocks = [
+        F.ceil(F.count_if(F.col("_side") == side) / PAIR_BLOCK_ROWS).alias(side) for side in sides
+    ]
+    grids = materialize(
+        marked[0].unionByName(marked[1]).groupBy(*on).agg(*blocks).where(F.least(*sides) > 0)
+    )
+
+    def in_cells(own: str, other: str) -> DataFrame:
+        return (
+            lookup_join(sides[own], grids, on)
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_partitions(left.sparkSession), *on, *sides)
+        )
+
+    cells = in_cells("_left", "_right").hint("merge")
+    return cells.join(in_cells("_right", "_left"), [*on, *sides]).drop(*sides)
+
+
 class SkewedRows:
     """The large side of one or more lookup joins. Its hot keys are looked for at most once."""
 

@@ -1,7 +1,8 @@
 """Jobs that run on a folder of input tables: ``job(spark, data_dir) -> DataFrame``.
 
 A job that stores something takes ``output_dir``. Running it again with the same folder replaces or
-resumes what is there; without one it uses a new folder below ``spark.checkpoint.dir``.
+resumes what is there. Without one the run is a trial: it starts afresh in a new folder below
+``spark.checkpoint.dir``, which is removed when the application ends.
 
 Where plain SQL can state a job's result, a ``*_SQL`` constant beside the job does so in the most
 direct way, for DuckDB and with no regard for scale. The tests hold each job to its statement.

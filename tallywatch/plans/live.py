@@ -23,7 +23,7 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Load transaction files as they arrive, and return what became of each."""
     loader = ingest.FileLoader(spark, output_folder(spark, output_dir))
-    # A limit on the batch size could cut through the lines of one file.
+    # The source's own limit could cut through the lines of a file, so the loader makes the parts.
     lines = stream_table(spark, data_dir, "transaction_lines", batch_bytes=None)
     return loader.from_lines(lines).catch_up()
 

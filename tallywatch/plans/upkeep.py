@@ -1,7 +1,6 @@
 """Keeping stored tables current with batches of new transactions and of late verdicts."""
 
 from collections.abc import Iterator
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +8,24 @@ from pyspark.sql import functions as F
 from tallywatch.operators.merges import LabelLedger, SenderSummary
 from tallywatch.plans import reporting
 from tallywatch.plans import sql_terms as sql
-from tallywatch.sources.folders import materialize, output_folder, release
+from tallywatch.sources.folders import frees_scratch, materialize, output_folder
 from tallywatch.sources.tables import read_history, read_table
 
 
+@frees_scratch
 def user_summary_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the history's sender summary, then merge the feed into it one day at a time.
 
-    The history and each day are merged once per ``output_dir``, so a later run takes up only the
-    days that are new. The feed should therefore end with a complete day.
+    A later run into the same ``output_dir`` adds every message that it has not seen, whatever its
+    day, and keeps those merged before.
     """
-    summary = SenderSummary(spark, output_folder(spark, output_dir))
-    summary.merge("history", read_history(spark, data_dir))
+    summary = SenderSummary(read_history(spark, data_dir), output_folder(spark, output_dir))
     feed = read_table(spark, data_dir, "transaction_feed")
     needed = feed.select("txn_id", "sent_at", "nameorig", "amount", "isfraud")
-    for day, _, messages in _dated_batches(needed, F.col("sent_at").cast("date")):
-        # A redelivered message keeps its sent_at, so all its copies are in the same batch.
-        summary.merge(str(day), messages.distinct())
-    summary.table.snapshot()
+    for messages in _dated_batches(needed, F.col("sent_at").cast("date")):
+        summary.merge(messages)
     return summary.read()
 
 
@@ -37,19 +34,20 @@ WITH merged AS {sql.HISTORY_AND_FEED}, raw_transactions AS (FROM merged)
 {reporting.USER_SUMMARY_SQL}"""
 
 
+@frees_scratch
 def label_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the feed's transactions, then merge investigators' verdicts one week at a time.
 
-    Merging a row twice does no harm. A batch is therefore named after its size as well, and one
-    that has grown since the last run is merged again.
+    Every batch is held against the stored rows and only what it changes is written, so a later run
+    into the same ``output_dir`` may repeat, extend or replace the input.
     """
     ledger = LabelLedger(spark, output_folder(spark, output_dir))
     feed = read_table(spark, data_dir, "transaction_feed")
-    ledger.merge_transactions(f"feed-{feed.count()}", feed)
+    ledger.merge_transactions(feed)
     reviews = read_table(spark, data_dir, "label_reviews")
     monday = F.trunc(F.col("reviewed_at").cast("date"), "week")
-    for week, size, verdicts in _dated_batches(reviews, monday):
-        ledger.merge_reviews(f"{week}-{size}", verdicts)
+    for verdicts in _dated_batches(reviews, monday):
+        ledger.merge_reviews(verdicts)
     return ledger.read()
 
 
@@ -59,9 +57,8 @@ SELECT txn_id, step, type, amount, f.isfraud AS first_label,
 FROM {sql.FEED} f LEFT JOIN {sql.DECIDING_REVIEWS} USING (txn_id)"""
 
 
-def _dated_batches(rows: DataFrame, batch_date: Column) -> Iterator[tuple[date, int, DataFrame]]:
-    """Each date with its row count and its rows, oldest first. The input is read only once."""
+def _dated_batches(rows: DataFrame, batch_date: Column) -> Iterator[DataFrame]:
+    """The rows of each date, oldest first. The input is read only once."""
     staged = materialize(rows.withColumn("batch_date", batch_date), ["batch_date"])
-    for day, size in sorted(staged.groupBy("batch_date").count().collect()):
-        yield day, size, staged.where(F.col("batch_date") == day).select(*rows.columns)
-    release(staged)
+    for (day,) in sorted(staged.select("batch_date").distinct().collect()):
+        yield staged.where(F.col("batch_date") == day).select(*rows.columns)

@@ -1,22 +1,40 @@
-"""Parquet tables that grow by named batches, each of which counts exactly once.
+"""Parquet tables that grow by batches, each of which counts exactly once.
 
-Every batch is written to a folder of its own, ``<sequence number>-<batch name>``, and belongs to
-the table once that folder is marked finished. A reader therefore never sees half a batch, a batch
-that stopped half way is simply written again, and a finished one is skipped. Writing costs as much
-as the batch is large, whatever the size of the table. A table has one writer at a time.
+Every write goes to a numbered folder of its own and belongs to the table once the commit file of
+that number exists. A reader therefore never sees half a batch, and one that stopped half way is
+simply written again. The latest commit describes the whole table, so the table's folder is never
+listed. A table has one writer at a time.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+import json
+import math
+from bisect import bisect_left
+from collections import deque
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywatch.sources.folders import finished_folders, mark_finished
+from tallywatch.sources import folders
 from tallywatch.sources.tables import literal_table
 
-_SNAPSHOT = "snapshot"
+BUCKET_BYTES = 128 * 2**20
+PARTS_PER_BUCKET = 12
+
+# Batch numbers must rise from write to write. A tuple numbers the steps within a batch.
+Batch = int | tuple[int, ...]
+
+
+@dataclass
+class _Commit:
+    """A table's state. A bucket lists its parts, oldest first, as folder number and bytes."""
+
+    number: int = 0
+    batch: list[int] = field(default_factory=list)
+    latest_paths: list[str] = field(default_factory=list)
+    buckets: list[list[list[int]]] = field(default_factory=lambda: [[]])
 
 
 class AppendTable:
@@ -26,37 +44,74 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._known_commits = 0
 
-    def write(self, batch: str | int, rows: DataFrame) -> None:
-        """Add a batch unless the table already has it."""
-        folders = self._folders()
-        if str(batch) not in map(_batch_name, folders):
-            folder = f"{self.path}/{len(folders):010d}-{batch}"
-            rows.to(self.schema).write.mode("overwrite").parquet(folder)
-            mark_finished(self.spark, folder)
+    def write(self, batch: Batch | None, rows: DataFrame) -> None:
+        """Add a batch unless the table has it or a later one. An unnumbered one is always added."""
+        state = self._latest()
+        if batch is not None:
+            numbers = [batch] if isinstance(batch, int) else list(batch)
+            if numbers <= state.batch:
+                return
+            state.batch = numbers
+        self._add(state, rows.to(self.schema))
 
-    def read(self) -> DataFrame:
-        return self._read(self._folders())
+    def last_batch(self) -> int | None:
+        return next(iter(self._latest().batch), None)
 
-    def read_batch(self, batch: str | int) -> DataFrame:
-        return self._read([name for name in self._folders() if _batch_name(name) == str(batch)])
-
-    def _folders(self) -> list[str]:
-        return finished_folders(self.spark, self.path)
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def read(self) -> DataFrame:
+        return self._read(map(_folder_name, range(1, self._latest().number + 1)))
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the last write."""
+        return self._read(self._latest().latest_paths)
+
+    def _add(self, state: _Commit, rows: DataFrame) -> None:
+        folder = _folder_name(state.number + 1)
+        rows.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        state.latest_paths = [folder]
+        self._commit(state)
+
+    def _commit(self, state: _Commit) -> None:
+        state.number += 1
+        content = json.dumps(asdict(state)).encode()
+        folders.write_file(self.spark, self._commit_file(state.number), content)
+
+    def _latest(self) -> _Commit:
+        """Commits are numbered without gaps, so doubling and halving a step finds the last."""
+
+        def is_missing(number: int) -> bool:
+            return not folders.exists(self.spark, self._commit_file(number))
+
+        known, step = self._known_commits, 1
+        while not is_missing(known + step):
+            known, step = known + step, 2 * step
+        known += bisect_left(range(known + 1, known + step), True, key=is_missing)
+        self._known_commits = known
+        if not known:
+            return _Commit()
+        return _Commit(**json.loads(folders.read_file(self.spark, self._commit_file(known))))
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/commits/{_folder_name(number)}.json"
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        locations = [f"{self.path}/{path}" for path in paths]
+        if not locations:
             return literal_table(self.spark, [], self.schema)
-        paths = [f"{self.path}/{name}" for name in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*locations)
+
 
+class KeyedTable(AppendTable):
+    """A table that is filed in buckets by a hash of ``key``, or of its part ``bucket_by``.
 
-class KeyedTable(AppendTable, ABC):
-    """A table with one row per key, into which batches with one row per key are merged.
+    A batch reads, writes and compacts only the buckets of its keys. A bucket with more than
+    ``parts_per_bucket`` parts has its newer, smaller ones merged. Like any hash table, this one is
+    filed anew in more buckets once they average over ``bucket_bytes``, which takes a doubling of
+    its size. Null is a key like any other. This class keeps all rows; its subclasses merge by key.
 
-    Null is a key like any other, and filters on key columns reach the files. After
-    ``snapshot_every`` batches the merged rows are written out in full. Readers then ignore the
-    data of all earlier folders, which stay as the record of the batches that were merged.
+    Parts that this object wrote and later merged away are removed some commits after, when no
+    reader should need them. Those of earlier runs are left to the folder's retention policy.
     """
 
     def __init__(
@@ -65,74 +120,131 @@ class KeyedTable(AppendTable, ABC):
         path: str,
         schema: StructType,
         key: Sequence[str],
-        snapshot_every: int = 24,
+        bucket_by: Sequence[str] | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
+        parts_per_bucket: int = PARTS_PER_BUCKET,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.snapshot_every = snapshot_every
-
-    def write(self, batch: str | int, rows: DataFrame) -> None:
-        """Update the batch's known keys and insert its new ones, unless it was merged before."""
-        super().write(batch, rows)
-        if len(self._live_folders()) > self.snapshot_every:
-            self.snapshot()
-
-    def snapshot(self) -> None:
-        """Write the merged rows out, so that reading them takes no shuffle."""
-        if len(self._live_folders()) > 1:
-            super().write(f"{_SNAPSHOT}-{len(self._folders())}", self.read())
+        self.bucket_by = list(bucket_by or key)
+        self.bucket_bytes = bucket_bytes
+        self.parts_per_bucket = parts_per_bucket
+        self._own_paths: set[str] = set()
+        self._superseded: deque[tuple[int, str]] = deque()
 
     def read(self) -> DataFrame:
-        folders = self._live_folders()
-        return self._merged(self._read(folders)) if len(folders) > 1 else self._read(folders)
+        return self._current(dict(enumerate(self._latest().buckets)))
 
-    def _live_folders(self) -> list[str]:
-        folders = self._folders()
-        snapshots = [at for at, it in enumerate(folders) if _batch_name(it).startswith(_SNAPSHOT)]
-        return folders[max(snapshots, default=0) :]
+    def read_buckets(self, keys: DataFrame) -> DataFrame:
+        """The rows in the buckets of ``keys``, which has the ``bucket_by`` columns."""
+        return self._current(self._buckets_of(keys))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Only the rows that agree with a row of ``keys``. None of them may have very many."""
+        return self._current(self._buckets_of(keys), keys)
 
-    @abstractmethod
     def _merged(self, rows: DataFrame) -> DataFrame:
-        """Reduce the rows of several folders to one per key."""
+        """What the rows of several parts amount to. A newer part has a higher ``sequence``."""
+        return rows
+
+    def _current(self, buckets: dict[int, list], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._read(_part_paths(buckets))
+        is_layered = any(len(parts) > 1 for parts in buckets.values())
+        if is_layered:
+            folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+            rows = rows.withColumn("sequence", folder.cast("long"))
+        if keys is not None:
+            wanted = keys.toDF(*[f"wanted_{name}" for name in keys.columns])
+            agree = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
+            rows = rows.join(wanted, agree, "left_semi")
+        return (self._merged(rows) if is_layered else rows).select(*self.schema.names)
+
+    def _buckets_of(self, keys: DataFrame) -> dict[int, list]:
+        buckets = self._latest().buckets
+        numbers = keys.select(self._bucket(len(buckets))).distinct()
+        touched = [row[0] for row in numbers.collect()] if len(buckets) > 1 else [0]
+        return {number: buckets[number] for number in touched}
+
+    def _bucket(self, count: int) -> Column:
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*typed), F.lit(count))
+
+    def _add(self, state: _Commit, rows: DataFrame) -> None:
+        state.latest_paths = self._file(state, rows)
+        self._commit(state)
+
+        size = sum(size for parts in state.buckets for _, size in parts)
+        if size > self.bucket_bytes * len(state.buckets):
+            replaced = dict(enumerate(state.buckets))
+            state.buckets = [[] for _ in range(math.ceil(2 * size / self.bucket_bytes))]
+        else:
+            replaced = {
+                number: _pop_newest(parts)
+                for number, parts in enumerate(state.buckets)
+                if len(parts) > self.parts_per_bucket
+            }
+        if replaced:
+            self._file(state, self._current(replaced))
+            self._commit(state)
+            self._retire(state.number, _part_paths(replaced))
+
+    def _file(self, state: _Commit, rows: DataFrame) -> list[str]:
+        """Write the rows as the newest part of each of their buckets, and return those paths."""
+        number, count = state.number + 1, len(state.buckets)
+        folder = f"{self.path}/{_folder_name(number)}"
+        filed = rows.withColumn("bucket", self._bucket(count))
+        gathered = filed.hint("rebalance", "bucket") if count > 1 else filed
+        gathered.write.partitionBy("bucket").parquet(folder, mode="overwrite")
+        sizes = folders.sizes_in(self.spark, folder, "bucket=")
+        for name, size in sizes.items():
+            state.buckets[int(name.partition("=")[2])].append([number, size])
+        paths = [f"{_folder_name(number)}/{name}" for name in sizes]
+        self._own_paths.update(paths)
+        return paths
+
+    def _retire(self, commit: int, paths: list[str]) -> None:
+        self._superseded.extend((commit, path) for path in paths if path in self._own_paths)
+        self._own_paths.difference_update(paths)
+        while self._superseded and self._superseded[0][0] + self.parts_per_bucket < commit:
+            folders.remove_own(self.spark, f"{self.path}/{self._superseded.popleft()[1]}")
 
 
 class TotalsTable(KeyedTable):
-    """A keyed table in which a batch's figures are added to those stored for the same key."""
+    """A keyed table in which a batch's figures are added to those stored for the same key.
+
+    A key whose figures all cancel out disappears.
+    """
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         figures = [column for column in self.schema if column.name not in self.key]
         sums = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in figures]
-        return rows.groupBy(*self.key).agg(*sums).select(*self.schema.names)
+        is_zero = F.array(*[F.col(column.name).eqNullSafe(0) for column in figures])
+        return rows.groupBy(*self.key).agg(*sums).where(F.array_contains(is_zero, False))
 
 
 class UpsertTable(KeyedTable):
     """A keyed table in which a batch's row replaces the one stored for the same key."""
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys``, whose columns are part of the key."""
-        folders = self._live_folders()
-        if not folders:
-            return self.read()
-        wanted = keys.toDF(*[f"wanted_{name}" for name in keys.columns])
-        agree = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
-        return self._newest(_with_sequence(self._read(folders)).join(wanted, agree, "left_semi"))
-
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._newest(_with_sequence(rows))
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("sequence")))
+        return rows.withColumn("age", age).where(F.col("age") == 1)
+
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("sequence"))
-        return (
-            rows.withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") == 1)
-            .select(*self.schema.names)
-        )
+def _folder_name(number: int) -> str:
+    return f"{number:010d}"
 
 
-def _batch_name(folder: str) -> str:
-    return folder.partition("-")[2]
+def _part_paths(buckets: dict[int, list]) -> list[str]:
+    return [
+        f"{_folder_name(number)}/bucket={bucket}"
+        for bucket, parts in buckets.items()
+        for number, _ in parts
+    ]
 
 
-def _with_sequence(rows: DataFrame) -> DataFrame:
-    folder = F.substring_index("_metadata.file_path", "/", -2)
-    return rows.withColumn("sequence", F.substring_index(folder, "-", 1).cast("long"))
+def _pop_newest(parts: list) -> list:
+    """Take off two parts, and older ones up to one that is over twice the size of those taken."""
+    taken = [parts.pop(), parts.pop()]
+    while parts and parts[-1][1] <= 2 * sum(size for _, size in taken):
+        taken.append(parts.pop())
+    return taken

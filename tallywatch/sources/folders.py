@@ -11,6 +11,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from contextvars import ContextVar
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -42,15 +43,17 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="tallywatch-")
+            file_system, path = _locate(spark, folder)
+            file_system.deleteOnExit(path)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Where a job keeps what it stores: the chosen folder, or a new one in the shared folder."""
-    folder = chosen or _new_folder(spark, "output")
-    log.info("Storing output in %s", folder)
+    """Where a job keeps what it stores. Without a chosen folder, the run is a trial."""
+    folder = chosen or application_folder(spark, "output")
+    log.info("Storing output in %s%s", folder, "" if chosen else " until the application ends")
     return folder
 
 
@@ -90,7 +93,7 @@ def frees_scratch(step: Step) -> Step:
                 if folder.rpartition("/")[2] in needed:
                     _owned.get({})[folder] = spark
                 else:
-                    _remove_scratch(spark, folder)
+                    remove_own(spark, folder)
 
     return run
 
@@ -112,7 +115,23 @@ def release(stored: DataFrame) -> None:
     """Free the files of a frame that :func:`materialize` returned. Other frames are left alone."""
     folder = _stored_in.pop(stored, None)
     if folder is not None:
-        _remove_scratch(stored.sparkSession, folder)
+        remove_own(stored.sparkSession, folder)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but keeping partitions and order. It ends with the running step."""
+    shared_folder(frame.sparkSession)
+    stored = frame.checkpoint()
+    folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    _owned.get({})[folder] = frame.sparkSession
+    return stored
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 def full_path(spark: SparkSession, location: str) -> str:
@@ -133,14 +152,42 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     write_file(spark, f"{folder}/{_FINISHED}", b"")
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def sizes_in(spark: SparkSession, folder: str, prefix: str) -> dict[str, int]:
+    """The bytes of each file or folder directly in ``folder`` whose name starts with ``prefix``."""
+    file_system, parent = _locate(spark, folder)
+    paths = [status.getPath() for status in file_system.listStatus(parent)]
+    return {
+        path.getName(): file_system.getContentSummary(path).getLength()
+        for path in paths
+        if path.getName().startswith(prefix)
+    }
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
-    """Write a small file, replacing one of the same name."""
+    """Write a small file. It gets its name, and replaces a file of that name, only when whole."""
     file_system, path = _locate(spark, location)
-    stream = file_system.create(path)
-    try:
+    _, draft = _locate(spark, f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+    if not file_system.rename(draft, path):
+        # HDFS renames onto an existing file only through this second interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, path, options)
 
 
 def _names_read_by(frame: DataFrame) -> set[str]:
@@ -155,12 +202,6 @@ def _names_read_by(frame: DataFrame) -> set[str]:
     return names
 
 
-def _remove_scratch(spark: SparkSession, folder: str) -> None:
-    file_system, path = _locate(spark, folder)
-    file_system.delete(path, True)
-    file_system.cancelDeleteOnExit(path)
-
-
 def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallywatch-{purpose}-{uuid.uuid4().hex}"
 

@@ -8,9 +8,9 @@ from tallywatch.functions.periods import SECONDS_PER_HOUR, seconds_between, time
 from tallywatch.models.classifiers import FraudModel
 from tallywatch.models.features import SOURCE_COLUMNS, is_complete
 from tallywatch.operators.controls import RuleBook, fraud_receivers
-from tallywatch.operators.joins import lookup_join
-from tallywatch.schema import BOOLEAN, LONG, MONEY, TEXT, struct
-from tallywatch.sources.batch_tables import AppendTable
+from tallywatch.operators.joins import lookup_join, pair_join
+from tallywatch.schema import BOOLEAN, LONG, MONEY, TEXT, TIMESTAMP, struct
+from tallywatch.sources.batch_tables import AppendTable, KeyedTable
 from tallywatch.streaming.job import StreamJob, appending, once_per_transaction, per_batch
 
 _RULE_ALERTS = struct(
@@ -21,6 +21,13 @@ _RULE_ALERTS = struct(
     first_rule_id=LONG,
     known_receiver=BOOLEAN,
 )
+_MEETING = ["account", "amount", "slot"]
+_MOVEMENTS = struct(
+    txn_id=LONG, type=TEXT, occurred_at=TIMESTAMP, account=TEXT, amount=MONEY, slot=LONG
+)
+_CASHOUT_ALERTS = struct(
+    transfer_id=LONG, cashout_id=LONG, account=TEXT, amount=MONEY, gap_seconds=LONG
+)
 
 
 def model_alerts(feed: DataFrame, model: FraudModel, folder: str) -> StreamJob:
@@ -59,29 +66,50 @@ def rule_alerts(feed: DataFrame, rules: DataFrame, history: DataFrame, folder: s
 def transfer_cashouts(feed: DataFrame, folder: str, within_hours: int = 3) -> StreamJob:
     """Alert on each transfer whose receiver cashes out the same amount within some hours.
 
-    Both sides wait in state, so either may come first. They meet on account, amount and a slot of
-    time, which spreads a busy account over all tasks and keeps its past out of each probe.
+    Both kinds wait in table ``movements``, so either may come first. They are filed, and meet, by
+    account, amount and a slot of time, so a batch reads only the buckets in which it could find a
+    partner. The pairs of one crowded slot are formed by many tasks.
     """
-    span = within_hours * SECONDS_PER_HOUR
+    spark, span = feed.sparkSession, within_hours * SECONDS_PER_HOUR
+    movements = KeyedTable(spark, f"{folder}/movements", _MOVEMENTS, _MEETING)
+    alerts = AppendTable(spark, f"{folder}/alerts", _CASHOUT_ALERTS)
 
-    def side(kind: str, account: str, name: str) -> DataFrame:
-        columns = [account, "amount", "occurred_at"]
-        payments = feed.where((F.col("type") == kind) & (F.col("amount") > 0))
-        return once_per_transaction(payments.dropna(subset=columns), *columns).toDF(
-            f"{name}_id", "account", "amount", f"{name}_time"
-        )
+    def pair(batch: int, arrived: DataFrame) -> None:
+        waiting = movements.read_buckets(_in_slots(arrived, -1, 0, 1))
+        later_cashouts = _cashout_pairs(waiting, arrived, span)
+        others = _cashout_pairs(arrived, waiting.unionByName(arrived), span)
+        # The movements go last: a replayed batch must not find itself among those that wait.
+        alerts.write(batch, later_cashouts.unionByName(others))
+        movements.write(batch, arrived)
 
-    # A transfer's cash-outs fall into its own slot or the next one.
-    reach = F.array(time_slot("transfer_time", span), time_slot("transfer_time", span) + 1)
-    transfers = side("TRANSFER", "namedest", "transfer").withColumn("slot", F.explode(reach))
-    cashouts = side("CASH_OUT", "nameorig", "cashout").withColumn(
-        "slot", time_slot("cashout_time", span)
+    account = F.when(F.col("type") == "TRANSFER", F.col("namedest")).when(
+        F.col("type") == "CASH_OUT", F.col("nameorig")
+    )
+    payments = (
+        feed.withColumns({"account": account, "slot": time_slot("occurred_at", span)})
+        .dropna(subset=_MEETING)
+        .where(F.col("amount") > 0)
     )
+    first_deliveries = once_per_transaction(payments, "type", "occurred_at", *_MEETING)
+    return per_batch(first_deliveries, pair, folder, alerts.read)
+
+
+def _cashout_pairs(transfers: DataFrame, cashouts: DataFrame, span: int) -> DataFrame:
+    def side(movements: DataFrame, kind: str, name: str) -> DataFrame:
+        chosen = movements.where(F.col("type") == kind).select("txn_id", "occurred_at", *_MEETING)
+        return chosen.toDF(f"{name}_id", f"{name}_time", *_MEETING)
+
+    # A transfer's cash-outs fall into its own slot or the next one.
+    reaching = _in_slots(side(transfers, "TRANSFER", "transfer"), 0, 1)
     gap = seconds_between("transfer_time", "cashout_time")
-    pairs = (
-        transfers.join(cashouts, ["account", "amount", "slot"])
+    return (
+        pair_join(reaching, side(cashouts, "CASH_OUT", "cashout"), _MEETING)
         .where(gap.between(0, span))
         .withColumn("gap_seconds", gap.cast("long"))
-        .select("transfer_id", "cashout_id", "account", "amount", "gap_seconds")
+        .select(*_CASHOUT_ALERTS.names)
     )
-    return appending(pairs, folder, "alerts")
+
+
+def _in_slots(movements: DataFrame, *shifts: int) -> DataFrame:
+    slots = F.array(*[F.col("slot") + shift for shift in shifts])
+    return movements.withColumn("slot", F.explode(slots))

@@ -27,12 +27,12 @@ def sender_bursts(
     A late payment can extend a run or join two, so table ``runs`` keeps the shorter ones as well.
     A burst is reported while it is still open.
     """
-    runs = TotalsTable(feed.sparkSession, f"{folder}/runs", _RUNS, _RUN_KEY.names)
+    runs = TotalsTable(feed.sparkSession, f"{folder}/runs", _RUNS, _RUN_KEY.names, ["nameorig"])
     bursts = TotalsTable(feed.sparkSession, f"{folder}/bursts", _RUNS, _RUN_KEY.names)
     still_stands = F.col("total_txn") > 0
 
     def absorb(batch: int, payments: DataFrame) -> None:
-        touched = _within_reach(runs.read(), payments, gap_seconds).where(still_stands)
+        touched = _within_reach(runs, payments, gap_seconds).where(still_stands)
         merged = _join_runs(_slot_runs(payments, gap_seconds).unionByName(touched), gap_seconds)
         taken_back = touched.withColumns({it: -F.col(it) for it in ("total_txn", "total_amount")})
         with cached(merged.unionByName(taken_back)) as bookings:
@@ -45,12 +45,19 @@ def sender_bursts(
     return per_batch(first_deliveries, absorb, folder, lambda: bursts.read().where(still_stands))
 
 
-def _within_reach(runs: DataFrame, payments: DataFrame, gap_seconds: int) -> DataFrame:
-    """The runs of the payments' senders, but for those that ended too early to be extended."""
-    earliest = F.min("occurred_at") - F.make_dt_interval(secs=F.lit(gap_seconds))
-    horizon = F.lit(payments.agg(earliest.cast(TEXT)).first()[0]).cast(TIMESTAMP)
-    senders = payments.select("nameorig").distinct()
-    return runs.where(F.col("burst_end") >= horizon).join(senders, "nameorig", "left_semi")
+def _within_reach(runs: TotalsTable, payments: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each sender's stored runs that lie within a gap of the time which its payments span."""
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    spans = payments.groupBy("nameorig").agg(
+        (F.min("occurred_at") - gap).alias("earliest"), (F.max("occurred_at") + gap).alias("latest")
+    )
+    return (
+        runs.read_keys(spans.select("nameorig"))
+        .join(spans, "nameorig")
+        .where(F.col("burst_end") >= F.col("earliest"))
+        .where(F.col("burst_start") <= F.col("latest"))
+        .select(*_RUNS.names)
+    )
 
 
 def _slot_runs(payments: DataFrame, gap_seconds: int) -> DataFrame:

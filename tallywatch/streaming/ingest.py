@@ -1,11 +1,12 @@
 """Bringing live transactions into a clean table, from messages or from files."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.functions.measures import fraud_loss
+from tallywatch.functions.measures import fraud_loss, total
 from tallywatch.operators import ingest
 from tallywatch.operators.cleaning import clean
 from tallywatch.operators.joins import lookup_join
@@ -18,7 +19,9 @@ from tallywatch.schema import (
     TEXT,
     struct,
 )
-from tallywatch.sources.batch_tables import AppendTable
+from tallywatch.sources.batch_tables import AppendTable, Batch, KeyedTable
+from tallywatch.sources.folders import frees_scratch, materialize
+from tallywatch.sources.tables import BATCH_BYTES
 from tallywatch.sources.text_files import number_lines, stream_text
 from tallywatch.streaming.job import StreamJob, appending, once_per_transaction, per_batch
 
@@ -43,16 +46,20 @@ class FileLoader:
 
     Accepted rows go to ``clean``, the bad lines of rejected files to ``quarantine``, and one row
     per file to ``file_log``. A file name that is in the log is not loaded again.
+
+    A backlog is worked off in parts of whole files and about ``part_bytes``, each committed on its
+    own, and is never cached. A load that stopped must be resumed with the same ``part_bytes``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, part_bytes: int = BATCH_BYTES):
         self.spark = spark
         self.folder = folder
+        self.part_bytes = part_bytes
         self.clean = AppendTable(
             spark, f"{folder}/transactions_clean", struct(LINE_ADDRESS, CLEAN_TRANSACTIONS)
         )
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", ingest.BAD_LINES)
-        self.file_log = AppendTable(spark, f"{folder}/file_log", _FILE_LOG)
+        self.file_log = KeyedTable(spark, f"{folder}/file_log", _FILE_LOG, ["file_name"])
 
     def from_lines(self, lines: DataFrame) -> StreamJob:
         """Load from a stream of numbered lines in which each file arrives within one batch."""
@@ -60,20 +67,30 @@ class FileLoader:
 
     def from_folder(self, landing: str, **options: str) -> StreamJob:
         """Load the CSV files that are moved into ``landing``."""
-        text = stream_text(self.spark, landing, **options)
-        return self._job(text, lambda batch, rows: self._load(batch, number_lines(rows)))
+        limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": self.part_bytes}
+        text = stream_text(self.spark, landing, **{**limit, **options})
+        return self._job(text, lambda batch, rows: self._load_part(batch, number_lines(rows)))
 
     def _job(self, stream: DataFrame, load: Callable[[int, DataFrame], None]) -> StreamJob:
-        return per_batch(stream, load, self.folder, self.file_log.read)
+        return per_batch(stream, load, self.folder, self.file_log.read, cache=False)
 
     def _load(self, batch: int, lines: DataFrame) -> None:
-        # The log is written last, so a batch that stopped half way still finds its files new.
-        seen = self.file_log.read().select("file_name")
+        size = lines.agg(total(F.octet_length("line_text") + 1)).first()[0]
+        parts = math.ceil(size / self.part_bytes)
+        dealt = lines.withColumn("part", F.pmod(F.xxhash64("file_name"), F.lit(parts)))
+        staged = materialize(dealt, ["part"]) if parts > 1 else dealt
+        for part in range(parts):
+            self._load_part((batch, part), staged.where(F.col("part") == part).drop("part"))
+
+    @frees_scratch
+    def _load_part(self, batch: Batch, lines: DataFrame) -> None:
+        # The log is written last, so a part that stopped half way still finds its files new.
+        seen = self.file_log.read_buckets(lines).select("file_name")
         lines = lookup_join(lines, seen, ["file_name"], "left_anti")
         self.quarantine.write(batch, ingest.bad_lines(lines))
-        bad = self.quarantine.read_batch(batch)
+        bad = self.quarantine.read_latest()
         self.clean.write(batch, clean(ingest.accepted_rows(lines, ingest.rejected_files(bad))))
-        self.file_log.write(batch, _file_outcomes(lines, bad, self.clean.read_batch(batch)))
+        self.file_log.write(batch, _file_outcomes(lines, bad, self.clean.read_latest()))
 
 
 def _file_outcomes(lines: DataFrame, bad: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the streaming jobs share: starting, exactly-once sinks and dropping redeliveries."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.session import cached, portable
 from tallywatch.sources.batch_tables import UpsertTable
+from tallywatch.sources.folders import frees_scratch
 
 # State that is never evicted belongs on disk, and only its changes should be uploaded.
 _STATE_DEFAULTS = {
@@ -63,16 +64,19 @@ def per_batch(
     handle: Callable[[int, DataFrame], None],
     folder: str,
     result: Callable[[], DataFrame],
+    cache: bool = True,
 ) -> StreamJob:
-    """Give each non-empty batch to ``handle``, which must cope with getting a batch again.
+    """Give each batch to ``handle``, which must cope with getting a batch again.
 
-    The batch is cached and read to its end first. Stateful operators then commit their state even
-    if ``handle`` skips a replayed batch, and joins are planned with the batch's true size.
+    With ``cache`` the batch is cached and read to its end first, and skipped if it is empty.
+    Stateful operators then commit their state even if ``handle`` skips a replayed batch, and joins
+    are planned with the batch's true size. Only a source that bounds its batches may ask for it.
     """
 
+    @frees_scratch
     def run(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            if rows.count() > 0:
+        with cached(rows) if cache else nullcontext():
+            if not cache or rows.count() > 0:
                 handle(batch, rows)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run)

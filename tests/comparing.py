@@ -9,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tallywatch.schema import TABLES
+from tallywatch.sources import folders
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -18,6 +19,16 @@ def sql_of(job: Callable) -> str | None:
     return getattr(sys.modules[job.__module__], f"{job.__name__.upper()}_SQL", None)
 
 
+@folders.frees_scratch
+def run_tidily(job: Callable[..., DataFrame], *arguments, **options) -> DataFrame:
+    """Run a job and see that it keeps no scratch data beyond what its result reads."""
+    result = job(*arguments, **options)
+    made = folders._owned.get().items()
+    kept = {Path(folder).name for folder, spark in made if folders.exists(spark, folder)}
+    assert kept <= folders._names_read_by(result), f"{job.__name__} left scratch data behind"
+    return result
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()

@@ -7,10 +7,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallywatch.models.classifiers import BoostedTrees
 from tallywatch.models.features import SOURCE_COLUMNS
 from tallywatch.models.registry import ModelRegistry
+from tallywatch.operators import joins
 from tallywatch.operators.merges import LabelLedger
 from tallywatch.plans import live, upkeep
 from tallywatch.sources.batch_tables import AppendTable
@@ -69,8 +71,8 @@ def runner(spark, job: Callable, folder: Path, *options) -> Callable:
     return lambda: job(spark, str(folder), str(folder / "output"), *options)
 
 
-@pytest.mark.parametrize("job", [live.stream_clean_ingest, live.stream_transfer_cashout])
-def test_an_appending_stream_resumes_with_its_state(spark, tmp_path, job):
+def test_an_appending_stream_resumes_with_its_state(spark, tmp_path):
+    job = live.stream_clean_ingest
     run = runner(spark, job, tmp_path)
     for _ in deliveries(tmp_path, 3):
         result = run()
@@ -87,6 +89,8 @@ def test_an_appending_stream_resumes_with_its_state(spark, tmp_path, job):
         (live.stream_rule_alerts, 1),
         (live.stream_sender_bursts, 1),
         (live.stream_sender_bursts, 2),
+        (live.stream_transfer_cashout, 1),
+        (live.stream_transfer_cashout, 2),
         (live.stream_restated_loss, 1),
         (live.stream_restated_loss, 2),
         (live.stream_model_monitor, 1),
@@ -106,10 +110,59 @@ def test_a_stream_survives_a_stop_in_the_middle_of_a_batch(spark, tmp_path, job,
 
 
 @pytest.mark.parametrize("job", [upkeep.user_summary_upsert, upkeep.label_merge])
-def test_a_merge_survives_a_stop_between_batches(spark, awkward_dir, tmp_path, job):
-    with stop_after_writes(2):
-        job(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql_of(job), awkward_dir)
+def test_a_merge_takes_up_new_rows_of_known_days_and_survives_a_stop(spark, tmp_path, job):
+    run = runner(spark, job, tmp_path)
+    for part in deliveries(tmp_path, 3):
+        if part == 1:
+            # Either job stops between the two writes of one batch. Its input then grows again.
+            with stop_after_writes(3 if job is upkeep.user_summary_upsert else 2):
+                run()
+        else:
+            assert_matches_sql(run(), sql_of(job), str(tmp_path))
+    assert_matches_sql(run(), sql_of(job), str(tmp_path))
+
+
+def test_other_input_of_the_same_size_is_merged(spark, tmp_path):
+    def run(name: str, sender: str, txn_id: int, verdict: int) -> list[list]:
+        folder, review_time = tmp_path / name, NOON + timedelta(hours=txn_id)
+        review = {"review_id": txn_id, "txn_id": 1, "reviewed_at": review_time, "verdict": verdict}
+        write_table(folder, "raw_transactions", [transaction(nameorig=sender)])
+        write_table(folder, "transaction_feed", [message(txn_id, amount=500, isfraud=verdict)])
+        write_table(folder, "label_reviews", [review])
+        summary = upkeep.user_summary_upsert(spark, str(folder), str(tmp_path / "output"))
+        labels = upkeep.label_merge(spark, str(folder), str(tmp_path / "output"))
+        return [
+            sorted(summary.select("nameorig", "total_txn", "fraud_loss").collect()),
+            sorted(labels.select("txn_id", "isfraud", "review_id").collect()),
+        ]
+
+    assert run("first", "A", 1, 0) == [[("A", 1, 0), ("C1", 1, 0)], [(1, 0, 1)]]
+    assert run("other", "B", 2, 1) == [[("B", 1, 0), ("C1", 2, 500)], [(1, 1, 2), (2, 1, None)]]
+    assert run("first", "A", 1, 0) == [[("A", 1, 0), ("C1", 2, 500)], [(1, 1, 2), (2, 1, None)]]
+
+
+def test_a_backlog_is_loaded_in_parts_of_whole_files(spark, awkward_dir, tmp_path):
+    loader = ingest.FileLoader(spark, str(tmp_path), part_bytes=6000)
+    lines = stream_table(spark, awkward_dir, "transaction_lines", batch_bytes=None)
+    with stop_after_writes(5):
+        loader.from_lines(lines).catch_up()
+    file_log = loader.from_lines(lines).catch_up()
+    assert_matches_sql(file_log, live.STREAM_FILE_INGEST_SQL, awkward_dir)
+    part = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    placed = loader.clean.read().select("file_name", part).distinct().collect()
+    assert sorted(name for name, _ in placed) == ["large.csv", "small.csv"]
+    assert len({Path(file).parents[1] for file in file_log.inputFiles()}) > 1
+
+
+def test_the_pairs_of_one_account_and_amount_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "PAIR_BLOCK_ROWS", 10)
+    transfers = [message(number, type="TRANSFER", namedest="mule") for number in range(100)]
+    cashouts = [message(number, 1, type="CASH_OUT", nameorig="mule") for number in range(100, 200)]
+    write_table(tmp_path, "transaction_feed", transfers + cashouts)
+    alerts = runner(spark, live.stream_transfer_cashout, tmp_path)()
+    assert alerts.count() == alerts.distinct().count() == 100 * 100
+    per_task = alerts.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+    assert per_task < 4000
 
 
 def test_an_older_verdict_never_replaces_a_newer_one(spark, tmp_path):
@@ -121,9 +174,9 @@ def test_an_older_verdict_never_replaces_a_newer_one(spark, tmp_path):
         return frame(spark, rows, "label_reviews")
 
     ledger = LabelLedger(spark, str(tmp_path))
-    ledger.merge_transactions("feed", frame(spark, [message(1)], "transaction_feed"))
-    ledger.merge_reviews("first", reviews((10, 1, 5, 1), (11, 404, 5, None)))
-    ledger.merge_reviews("second", reviews((12, 1, 2, 0), (11, 404, 5, None)))
+    ledger.merge_transactions(frame(spark, [message(1)], "transaction_feed"))
+    ledger.merge_reviews(reviews((10, 1, 5, 1), (11, 404, 5, None)))
+    ledger.merge_reviews(reviews((12, 1, 2, 0), (11, 404, 5, None)))
     assert ledger.read().select("first_label", "isfraud", "review_id").collect() == [(0, 1, 10)]
     assert [row.review_id for row in ledger.unmatched.read().collect()] == [11]
 
