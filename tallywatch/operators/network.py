@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from tallywatch.functions.measures import is_fraud, money_total, ratio, total
 from tallywatch.functions.roles import account_pair, both_roles, is_sender
 from tallywatch.operators.joins import PinnedRows, lookup_join, measured
-from tallywatch.sources.folders import materialize, release
+from tallywatch.schema import INTEGER, TEXT, struct
+from tallywatch.sources.batch_tables import BUCKET_BYTES, KeyedTable, UpsertTable
+from tallywatch.sources.folders import frees_scratch, materialize, release, scratch_folder
 
+# The step from which an account passes stolen money on, and what that was taken to be before.
+_REACHED = struct(nameorig=TEXT, since=INTEGER, known_since=INTEGER)
 
+
+@frees_scratch
 def fraud_rings(transactions: DataFrame) -> DataFrame:
     """Every account on a fraudulent transaction, with the ring that such transactions tie it into.
 
@@ -63,38 +69,41 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def money_trail(transactions: DataFrame) -> DataFrame:
+@frees_scratch
+def money_trail(transactions: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every account that stolen money could have reached through transfers, and how early.
 
     A transfer is tainted if it is a fraud, or if its sender had received a tainted transfer by
-    then. Each iteration follows only the accounts that were just reached, or reached earlier than
-    known, and the search ends when there are none.
+    then. Each hop follows only the accounts that were just reached, or reached earlier than known,
+    and the search ends when there are none. Transfers and reached accounts are filed by account,
+    so a hop reads the buckets of its frontier and writes nothing but the next frontier.
     """
-    transfers = materialize(
+    spark, account = transactions.sparkSession, ["nameorig"]
+    rows = (
         _transfers(transactions)
         .where(F.col("step").isNotNull())
         .select("nameorig", "namedest", "step", F.col("isfraud").eqNullSafe(1).alias("direct"))
     )
-    reached = materialize(
-        transfers.where("direct")
-        .groupBy(F.col("namedest").alias("nameorig"))
-        .agg(F.min("step").alias("since"), F.lit(True).alias("is_news"))
-    )
+    transfers = KeyedTable(spark, scratch_folder(spark), rows.schema, account, None, bucket_bytes)
+    reached = UpsertTable(spark, scratch_folder(spark), _REACHED, account, None, bucket_bytes)
+    transfers.write(None, rows)
+
     passes_it_on = F.col("step") >= F.col("since")
-    with PinnedRows(transfers.where(~F.col("direct")), ["nameorig"]) as onward:
-        while not (news := reached.where("is_news")).isEmpty():
-            arrivals = onward.join(news).where(passes_it_on).select("namedest", "step")
-            extended = materialize(
-                reached.unionByName(arrivals.toDF("nameorig", "arrival"), allowMissingColumns=True)
-                .groupBy("nameorig")
-                .agg(F.min("since").alias("known"), F.min("arrival").alias("arrival"))
-                .withColumn("since", F.least("known", "arrival"))
-                .select("nameorig", "since", (~F.equal_null("since", "known")).alias("is_news"))
-            )
-            release(reached)
-            reached = extended
+    is_news = F.coalesce(F.col("step") < F.col("known_since"), F.lit(True))
+    tainted = transfers.read().where("direct")
+    while True:
+        receivers = tainted.groupBy(F.col("namedest").alias("nameorig"))
+        arrivals = receivers.agg(F.min("step").alias("step"))
+        known = reached.read_keys(arrivals.select(*account)).select(*account, "since")
+        compared = arrivals.join(known.toDF(*account, "known_since"), account, "left")
+        reached.write(None, compared.where(is_news).withColumnRenamed("step", "since"))
+        frontier = reached.read_latest()
+        if not frontier.inputFiles():
+            break
+        onward = lookup_join(transfers.read_buckets(frontier), frontier, account)
+        tainted = onward.where(~F.col("direct") & passes_it_on & is_news)
     return (
-        lookup_join(transfers, reached, ["nameorig"], "left")
+        lookup_join(transfers.read(), reached.read(), account, "left")
         .where(F.col("direct") | passes_it_on)
         .groupBy(F.col("namedest").alias("account"))
         .agg(
@@ -105,6 +114,7 @@ def money_trail(transactions: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def risk_spread(
     transactions: DataFrame, iterations: int = 20, passed_on: float = 0.85
 ) -> DataFrame:
