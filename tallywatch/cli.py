@@ -67,7 +67,7 @@ def _classifiers(options: argparse.Namespace) -> list[Classifier]:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job, folder = find_jobs()[options.name], f"{options.output}/{options.name}"
-    offered = {"output_dir": folder, "namespace": options.namespace}
+    offered = {"output_dir": folder, "namespace": options.namespace, "table": options.table}
     accepted = inspect.signature(job).parameters
     result = job(spark, options.data, **{k: v for k, v in offered.items() if k in accepted})
     result.write.parquet(f"{folder}/result", mode="overwrite")
@@ -100,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", required=True, help="folder with the input tables")
     job.add_argument("--output", required=True, help="the job stores everything in <output>/<name>")
     job.add_argument("--namespace", default=DEFAULT_NAMESPACE)
+    job.add_argument("--table", help="for table_scan: a table in PG_DB, or else in the catalog")
     job.set_defaults(action=_job)
 
     commands.add_parser("list", help="list the jobs")

@@ -1,19 +1,25 @@
 """Batch tables, the shared folder, the catalog and database settings."""
 
+import json
+from functools import reduce
 from pathlib import Path
 from unittest.mock import MagicMock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
+from tallywatch.plans import loading
 from tallywatch.schema import INTEGER, TEXT, struct
 from tallywatch.sources import folders
 from tallywatch.sources.batch_tables import AppendTable, TotalsTable, UpsertTable
+from tallywatch.sources.exports import export_csv_file
 from tallywatch.sources.source_table import Connection, lowercase_columns, scan_table
 from tallywatch.sources.tables import literal_table, stream_table
 from tallywatch.sources.warehouse import Warehouse
+from tests.builders import frame, transaction
 from tests.comparing import assert_same_rows
 
 PAIRS = struct(name=TEXT, value=INTEGER)
@@ -26,20 +32,24 @@ def pairs(spark):
 
 def test_a_batch_counts_once_and_only_when_it_is_complete(spark, pairs, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
-    table.write("monday", pairs(("a", 1)))
-    table.write("monday", pairs(("a", 1)))
+    table.write(1, pairs(("a", 1)))
+    table.write(1, pairs(("a", 1)))
     with pytest.raises(SparkRuntimeException):
         failure = F.when(F.col("id") > 0, F.raise_error("stopped")).otherwise(0)
-        table.write("tuesday", spark.range(2).select(F.lit("x"), failure).toDF(*PAIRS.names))
+        table.write(2, spark.range(2).select(F.lit("x"), failure).toDF(*PAIRS.names))
     assert table.read().collect() == [("a", 1)]
 
     reopened = AppendTable(spark, str(tmp_path), PAIRS)
-    reopened.write("tuesday", pairs(("a", 2)))
+    reopened.write(2, pairs(("a", 2)))
     assert_same_rows(reopened.read().collect(), [("a", 1), ("a", 2)])
 
 
-def test_the_newest_row_of_a_key_wins_also_across_snapshots(spark, pairs, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), PAIRS, ["name"], snapshot_every=2)
+def folders_read(frame) -> set[Path]:
+    return {Path(urlparse(file).path).parent for file in frame.inputFiles()}
+
+
+def test_the_newest_row_of_a_key_wins_also_across_compactions(spark, pairs, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["name"], parts_per_bucket=2)
     expected = {}
     for batch, names in enumerate([["a", None], ["a", "b"], [None], ["c"], ["b"], [""]]):
         table.write(batch, pairs(*[(name, batch) for name in names]))
@@ -49,16 +59,46 @@ def test_the_newest_row_of_a_key_wins_also_across_snapshots(spark, pairs, tmp_pa
 
     wanted = pairs((None, 0), ("a", 0), ("unknown", 0)).select("name")
     assert_same_rows(table.read_keys(wanted).collect(), [(None, 2), ("a", 1)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len(folders_read(table.read())) == 2
 
 
-def test_totals_add_up_once_per_batch_and_a_snapshot_changes_nothing(spark, pairs, tmp_path):
-    table = TotalsTable(spark, str(tmp_path), PAIRS, ["name"])
-    table.write("monday", pairs(("a", 1), (None, 2), ("b", None)))
+def test_totals_add_up_once_per_batch_and_vanish_when_they_cancel(spark, pairs, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), PAIRS, ["name"], parts_per_bucket=1)
+    table.write(1, pairs(("a", 1), (None, 2), ("b", None), ("d", 3)))
     for _ in range(2):
-        table.write("tuesday", pairs(("a", -5), (None, None), ("b", None), ("c", 7)))
+        table.write(2, pairs(("a", -5), (None, None), ("b", None), ("c", 7), ("d", -3)))
         assert_same_rows(table.read().collect(), [("a", -4), (None, 2), ("b", None), ("c", 7)])
-        table.snapshot()
+
+
+def test_a_batch_of_one_key_reads_and_compacts_only_its_bucket(spark, pairs, tmp_path):
+    def opened() -> TotalsTable:
+        return TotalsTable(spark, str(tmp_path), PAIRS, ["name"], None, 8000, parts_per_bucket=2)
+
+    opened().write(0, spark.range(3000, numPartitions=1).selectExpr("string(id) name", "1 value"))
+    table, from_earlier_run = opened(), set(tmp_path.glob("*/bucket=*"))
+    (own_bucket,) = folders_read(table.read_keys(pairs(("7", 0)).select("name")))
+    other_buckets = folders_read(table.read()) - {own_bucket}
+    assert len(other_buckets) > 2
+
+    for batch in range(1, 11):
+        table.write(batch, pairs(("7", 1)))
+    assert table.read().where("value > 1").collect() == [("7", 11)]
+    assert table.read().count() == 3000
+    assert len(folders_read(table.read()) - other_buckets) <= 2
+    written = set(tmp_path.glob("*/bucket=*")) - from_earlier_run
+    assert {folder.name for folder in written} == {own_bucket.name} and len(written) <= 6
+    assert all(folder.exists() for folder in from_earlier_run)
+
+
+def test_the_last_of_many_commits_is_found_without_a_listing(spark, pairs, tmp_path, monkeypatch):
+    AppendTable(spark, str(tmp_path), PAIRS).write(1, pairs())
+    first = json.loads((tmp_path / "commits" / "0000000001.json").read_text())
+    for number in range(2, 1001):
+        commit = json.dumps({**first, "number": number, "batch": [number]})
+        (tmp_path / "commits" / f"{number:010d}.json").write_text(commit)
+    monkeypatch.setattr(folders, "exists", MagicMock(wraps=folders.exists))
+    assert AppendTable(spark, str(tmp_path), PAIRS).last_batch() == 1000
+    assert folders.exists.call_count <= 20
 
 
 def test_a_stream_over_a_missing_table_is_refused(spark, tmp_path):
@@ -79,6 +119,25 @@ def test_intermediate_tables_live_in_the_shared_folder_until_released(spark, pai
     assert theirs.count() == 1
 
 
+def test_a_step_keeps_only_the_scratch_data_that_its_result_reads(pairs):
+    made = []
+
+    @folders.frees_scratch
+    def step(fails: bool):
+        first = folders.materialize(pairs(("a", 1)))
+        second = folders.materialize(first.withColumn("value", F.lit(2)))
+        made[:] = [*folders_read(first), *folders_read(second)]
+        if fails:
+            raise RuntimeError("stopped")
+        return second.select("value")
+
+    assert step(fails=False).collect() == [(2,)]
+    assert [folder.exists() for folder in made] == [False, True]
+    with pytest.raises(RuntimeError):
+        step(fails=True)
+    assert [folder.exists() for folder in made] == [False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
@@ -120,10 +179,33 @@ def test_database_settings_have_no_default_credentials():
     assert "not-a-secret" not in repr(connection)
 
 
-@pytest.mark.parametrize(("span", "bounds"), [((-3, 744), (-3, 745)), ((None, None), (None, None))])
-def test_a_database_table_is_read_in_ranges_of_its_steps(span, bounds):
-    session = MagicMock()
-    session.read.jdbc.return_value.first.return_value = span
-    Connection("jdbc:postgresql://localhost/risk").read(session, "fraud.transactions_clean")
-    options = session.read.jdbc.call_args.kwargs
-    assert (options.get("lowerBound"), options.get("upperBound")) == bounds
+@pytest.mark.parametrize("steps", [[], [None, 5], [None, -(2**31), *range(80), 2**31 - 1]])
+def test_a_database_table_is_read_once_in_even_ranges(spark, monkeypatch, steps):
+    rows = frame(spark, [transaction(step=step) for step in steps])
+    rows.withColumnRenamed("nameorig", "nameOrig").createOrReplaceTempView("upstream_rows")
+    range_sizes = []
+
+    def answer(reader, url, table, predicates=("true",), properties=None):
+        """Stands in for the database by running its statements on a view."""
+        parts = [spark.sql(f"SELECT * FROM {table} WHERE {where}") for where in predicates]
+        range_sizes[:] = [part.count() for part in parts]
+        return reduce(DataFrame.union, parts)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    connection = Connection("jdbc:postgresql://localhost/risk", partitions=4)
+    found = loading.table_scan(spark, "unused", "upstream_rows", connection)
+    assert found.columns == rows.columns
+    assert_same_rows(found.collect(), rows.collect())
+    assert max(range_sizes) <= len(steps) // 4 + 2
+    (stored,) = folders_read(found)
+    assert stored.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_small_export_keeps_its_name_and_survives_a_failed_run(pairs, tmp_path):
+    export_csv_file(pairs(("old", 0)), str(tmp_path), "totals")
+    export_csv_file(pairs(("b", None), ("a", 1)), str(tmp_path), "totals")
+    with pytest.raises(SparkRuntimeException):
+        failing = pairs(("c", 1)).withColumn("value", F.raise_error("name").cast("int"))
+        export_csv_file(failing, str(tmp_path), "totals")
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["totals.csv"]
+    assert (tmp_path / "totals.csv").read_text() == "name,value\na,1\nb,\n"
