@@ -47,7 +47,11 @@ class ClassSizes:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "ClassSizes":
-        return cls(*rows.agg(F.count_if(is_honest()), F.count_if(is_fraud())).first())
+        return cls(*rows.agg(*cls.counts()).first())
+
+    @staticmethod
+    def counts() -> list[Column]:
+        return [F.count_if(is_honest()), F.count_if(is_fraud())]
 
     @property
     def total(self) -> int:
@@ -57,6 +61,11 @@ class ClassSizes:
     def has_both(self) -> bool:
         return self.honest > 0 and self.fraud > 0
 
+    def at_most(self, rows: int) -> "ClassSizes":
+        """Sizes that add up to no more than ``rows``. A class within half of that stays whole."""
+        fraud = min(self.fraud, max(rows // 2, rows - self.honest))
+        return ClassSizes(min(self.honest, rows - fraud), fraud)
+
     def own_class(self) -> Column:
         """The size of a row's own class."""
         return F.when(is_fraud(), self.fraud).otherwise(self.honest).cast("long")

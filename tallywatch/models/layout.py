@@ -5,25 +5,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallywatch.sources.folders import shared_folder
+from tallywatch.sources.folders import checkpointed
 
-_ROWS_PER_FILE_SPLIT = 2_000_000
+_MOST_ROWS_PER_TASK = 2_000_000
 
 
 def for_many_passes(
-    rows: DataFrame, count: int, rows_per_task: int, order: Sequence[str], kept: Sequence[str]
+    rows: DataFrame, count: int, one_task_rows: int, identity: Sequence[str], kept: Sequence[str]
 ) -> DataFrame:
     """The columns ``kept`` of ``count`` rows, laid out for the hundreds of passes that a fit makes.
 
-    A set that is large for the cluster already has a split for every core and stays where it is.
-    For a smaller one the cost of starting tasks matters: it is dealt evenly to as many tasks as it
-    can keep busy and checkpointed, so that they do not carry its query plan along in every pass.
-    Sorting by ``order`` puts rows together that take the same way down a tree.
+    MLlib seeds its draws by partition, so the layout depends on nothing but the rows: not on their
+    files, the session's settings or the number of cores. They are dealt by a hash of ``identity``,
+    columns that no two rows share, and sorted by it. The result is checkpointed, so that tasks do
+    not carry its query plan along in every pass.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    cores = spark.sparkContext.defaultParallelism
-    if count > cores * _ROWS_PER_FILE_SPLIT:
-        return rows.select(*kept)
-    tasks = min(cores, math.ceil(count / rows_per_task))
-    return rows.repartition(tasks).sortWithinPartitions(*order).select(*kept).checkpoint()
+    dealt = rows.repartition(task_count(count, one_task_rows), *identity)
+    return checkpointed(dealt.sortWithinPartitions(*identity).select(*kept))
+
+
+def task_count(rows: int, one_task_rows: int) -> int:
+    """A pass costs time for each task and for each row in a task, which a square root balances."""
+    return math.ceil(max(math.sqrt(rows / one_task_rows), rows / _MOST_ROWS_PER_TASK, 1))

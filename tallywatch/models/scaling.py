@@ -4,7 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,16 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler":
-        summaries = [f"array(avg({c}), stddev_pop({c}), min({c}), max({c}))" for c in columns]
-        found = zip(columns, rows.selectExpr(*summaries).first(), strict=True)
+        return cls.of(columns, rows.agg(*cls.summaries(columns)).first())
+
+    @staticmethod
+    def summaries(columns: Sequence[str]) -> list[Column]:
+        """The aggregates from whose values :meth:`of` makes a scaler."""
+        return [F.expr(f"array(avg({c}), stddev_pop({c}), min({c}), max({c}))") for c in columns]
+
+    @classmethod
+    def of(cls, columns: Sequence[str], summaries: Sequence[Sequence[float]]) -> "Scaler":
+        found = zip(columns, summaries, strict=True)
         # The computed deviation of a constant can be a hair above 0, so its range decides.
         return cls(
             {

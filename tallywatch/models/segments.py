@@ -9,14 +9,15 @@ from tallywatch.functions.measures import money_total
 from tallywatch.models.layout import for_many_passes
 from tallywatch.models.scaling import Scaler
 from tallywatch.models.splitting import SEED
-from tallywatch.sources.folders import materialize
+from tallywatch.sources.folders import frees_scratch, materialize
 
 RISKY_TYPES = ("TRANSFER", "CASH_OUT")
 
 _AXES = ("activity", "volume", "riskiness")
-_ROWS_PER_TASK = 20_000
+_ONE_TASK_ROWS = 10_000
 
 
+@frees_scratch
 def segment_senders(transactions: DataFrame, segments: int = 8, seed: int = SEED) -> DataFrame:
     """Cluster senders with k-means by how often, how much and how riskily they pay.
 
@@ -42,7 +43,7 @@ def segment_senders(transactions: DataFrame, segments: int = 8, seed: int = SEED
     assembler = VectorAssembler(inputCols=_AXES, outputCol="features")
     points = assembler.transform(scaler.transform(located))
     clustering = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(
-        for_many_passes(points, senders.count(), _ROWS_PER_TASK, order=_AXES, kept=["features"])
+        for_many_passes(points, senders.count(), _ONE_TASK_ROWS, ["nameorig"], kept=["features"])
     )
 
     assigned = clustering.transform(points)

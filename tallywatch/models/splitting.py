@@ -30,12 +30,16 @@ def stratified_split(
 ) -> DataFrame:
     """The examples with a column ``split`` that is ``train`` or ``test``."""
     dealt, sizes = _shuffled(examples(transactions), seed)
-    held_out = held_out_sizes(sizes, test_share).own_class()
-    # Exactly k of the positions 0 to n - 1, evenly spaced, satisfy position * k mod n < k.
-    is_test = F.col("position").cast("decimal(19,0)") * held_out % sizes.own_class() < held_out
+    is_test = _is_among(held_out_sizes(sizes, test_share), sizes)
     return dealt.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("position")
 
 
+def stratified_sample(transactions: DataFrame, wanted: ClassSizes, seed: int = SEED) -> DataFrame:
+    """Exactly the ``wanted`` number of each class's examples."""
+    dealt, sizes = _shuffled(examples(transactions), seed)
+    return dealt.where(_is_among(wanted, sizes)).drop("position")
+
+
 def stratified_folds(transactions: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """The examples with a column ``fold`` from 1 up. Lower folds take a class's extra rows."""
     dealt, _ = _shuffled(examples(transactions), seed)
@@ -49,6 +53,12 @@ def held_out_sizes(sizes: ClassSizes, test_share: Fraction = TEST_SHARE) -> Clas
     return ClassSizes(rows - frauds, frauds)
 
 
+def _is_among(wanted: ClassSizes, sizes: ClassSizes) -> Column:
+    """Exactly k of the positions 0 to n - 1, evenly spaced, satisfy position * k mod n < k."""
+    count = wanted.own_class()
+    return F.col("position").cast("decimal(19,0)") * count % sizes.own_class() < count
+
+
 def _shuffled(rows: DataFrame, seed: int) -> tuple[DataFrame, ClassSizes]:
     """Number each class's rows from 0, as ``position``, in the order of a hash of their values.
 

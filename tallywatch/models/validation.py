@@ -16,7 +16,7 @@ from tallywatch.models.splitting import stratified_folds
 from tallywatch.operators import curves
 from tallywatch.schema import BOOLEAN, DOUBLE, INTEGER, LONG, RAW_COLUMNS, struct
 from tallywatch.session import map_concurrently
-from tallywatch.sources.folders import materialize
+from tallywatch.sources.folders import frees_scratch, materialize
 from tallywatch.sources.tables import literal_table
 
 _TRIALS = struct(
@@ -39,6 +39,7 @@ _PERIOD = struct(
 _OUTCOME = struct(tp=LONG, fp=LONG, auc=DOUBLE)
 
 
+@frees_scratch
 def tune_boosting(
     transactions: DataFrame,
     base: BoostedTrees,
@@ -81,6 +82,7 @@ def tune_boosting(
     return settings[best], literal_table(spark, report, _TRIALS)
 
 
+@frees_scratch
 def walk_forward(transactions: DataFrame, classifier: Classifier, periods: int = 5) -> DataFrame:
     """Cut time into periods and test each one with a model fitted on all earlier ones.
 

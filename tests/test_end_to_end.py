@@ -17,7 +17,7 @@ from tallywatch.plans import end_to_end, reporting, training
 from tallywatch.sources.exports import export_csv
 from tallywatch.sources.tables import read_history
 from tests.builders import HEADER, csv_line, transaction
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_tidily
 
 # Few trees, because the full sizes take minutes whatever the input. The last test runs those.
 SMALL_MODELS = (
@@ -27,8 +27,9 @@ SMALL_MODELS = (
 )
 
 
-def exported(folder, **options) -> pd.DataFrame:
-    return pd.concat(pd.read_csv(part, **options) for part in sorted(folder.glob("part-*")))
+def exported(path, **options) -> pd.DataFrame:
+    parts = [path] if path.suffix == ".csv" else sorted(path.glob("part-*"))
+    return pd.concat(pd.read_csv(part, **options) for part in parts)
 
 
 def folder_options(parent) -> list[str]:
@@ -45,7 +46,7 @@ def test_a_failed_run_is_completed_by_the_next_one(spark, empty_dir, sample_dir,
 
 
 def test_the_whole_run_copes_with_awkward_files(spark, awkward_dir):
-    outputs = end_to_end.full_run(spark, awkward_dir, classifiers=SMALL_MODELS)
+    outputs = run_tidily(end_to_end.full_run, spark, awkward_dir, classifiers=SMALL_MODELS)
     assert_matches_sql(outputs, end_to_end.FULL_RUN_SQL, awkward_dir)
 
 
@@ -57,11 +58,11 @@ def test_models_are_compared_on_one_split_and_exported(spark, sample_dir, tmp_pa
     assert (rows.auc > 0.9).all() and (rows.recall_fraud > 0.7).all()
 
     pd.testing.assert_frame_equal(
-        exported(tmp_path / "model_metrics", index_col=0),
+        exported(tmp_path / "model_metrics.csv", index_col=0),
         rows[list(METRICS)].set_index("model_name").sort_index(),
     )
     boosted = rows.set_index("model_name").loc[BoostedTrees.name]
-    assert exported(tmp_path / "confusion_matrix", index_col=0).to_dict() == {
+    assert exported(tmp_path / "confusion_matrix.csv", index_col=0).to_dict() == {
         "Pred_0": {"Actual_0": boosted.tn, "Actual_1": boosted.fn},
         "Pred_1": {"Actual_0": boosted.fp, "Actual_1": boosted.tp},
     }
@@ -84,9 +85,10 @@ def test_the_command_line_loads_files_and_exports_again_from_their_table(spark,
     again = tmp_path / "again"
     cli.main(["export", "--table=from_files.transactions_clean", f"--exports={again}", *small])
 
-    assert len(list(again.iterdir())) == 7
+    assert len(list(again.glob("[!.]*"))) == 7
+    assert len(list(again.glob("*.csv"))) == 3 and (again / "fraud_by_day.csv").is_file()
     assert len(exported(again / "transactions_scored")) == 20
-    for export in again.iterdir():
+    for export in again.glob("[!.]*"):
         assert exported(export).equals(exported(tmp_path / "exports" / export.name))
 
 
@@ -94,6 +96,6 @@ def test_the_command_line_loads_files_and_exports_again_from_their_table(spark,
 def test_the_command_line_runs_everything_at_full_size(spark, sample_dir, tmp_path):
     export_csv(read_history(spark, sample_dir), str(tmp_path), "input")
     cli.main(["run", *folder_options(tmp_path)])
-    metrics = exported(tmp_path / "exports" / "model_metrics")
-    assert len(list((tmp_path / "exports").iterdir())) == 7
+    metrics = exported(tmp_path / "exports" / "model_metrics.csv")
+    assert len(list((tmp_path / "exports").glob("[!.]*"))) == 7
     assert len(metrics) == 3 and (metrics.auc > 0.9).all()

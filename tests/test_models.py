@@ -4,12 +4,15 @@ Tree ensembles are fitted with few trees, because the full sizes take minutes wh
 ``test_end_to_end`` has a run at full size behind the marker ``slow``.
 """
 
+from unittest.mock import MagicMock
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 
-from tallywatch.models import diagnostics, validation
+from tallywatch.models import classifiers, diagnostics, training_set, validation
 from tallywatch.models.binning import quantile_bins
 from tallywatch.models.classifiers import (
     BoostedTrees,
@@ -17,16 +20,19 @@ from tallywatch.models.classifiers import (
     LogisticRegression,
     MissingClassError,
     RandomForest,
+    TreeEnsemble,
 )
-from tallywatch.models.features import SOURCE_COLUMNS, examples
+from tallywatch.models.features import SOURCE_COLUMNS, ClassSizes, examples
 from tallywatch.models.holdout import Holdout
 from tallywatch.models.registry import ModelRegistry
+from tallywatch.models.segments import segment_senders
 from tallywatch.plans import insight, training
 from tallywatch.schema import CLEAN_COLUMNS, FEATURES, RAW_COLUMNS
+from tallywatch.session import settings
 from tallywatch.sources.tables import read_history
 from tests.brute_force import pairwise_auc
 from tests.builders import frame, transaction
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_tidily
 
 SMALL_FOREST = RandomForest(trees=10, max_depth=6)
 SMALL_BOOSTING = BoostedTrees(trees=5, max_depth=4)
@@ -41,7 +47,7 @@ SMALL_BOOSTING = BoostedTrees(trees=5, max_depth=4)
     ],
 )
 def test_a_classifier_ranks_held_out_fraud_first(spark, sample_dir, job, classifier):
-    result = job(spark, sample_dir, classifier)
+    result = run_tidily(job, spark, sample_dir, classifier)
     history = read_history(spark, sample_dir)
     assert_same_rows(result.select(*RAW_COLUMNS).collect(), examples(history).collect())
     rows = result.toPandas()
@@ -61,7 +67,7 @@ def test_held_out_rows_have_no_influence_on_the_model(spark, awkward_dir):
 
 def test_merging_rows_that_share_their_bins_leaves_the_boosted_trees_unchanged(spark, sample_dir):
     class Unmerged(BoostedTrees):
-        _training_rows = Classifier._training_rows
+        _training_rows = TreeEnsemble._training_rows
 
     history = read_history(spark, sample_dir)
     merged, unmerged = (
@@ -72,6 +78,67 @@ def test_merging_rows_that_share_their_bins_leaves_the_boosted_trees_unchanged(s
     assert np.allclose(merged, unmerged, rtol=1e-9, equal_nan=True)
 
 
+def test_the_default_models_have_their_stated_settings(spark):
+    def settings_of(classifier: Classifier, *names: str) -> list:
+        estimator = classifier.estimator(ClassSizes(honest=900, fraud=100))
+        return [estimator.getOrDefault(name) for name in names]
+
+    trees = ("maxDepth", "maxBins", "featureSubsetStrategy", "subsamplingRate", "seed")
+    forest = settings_of(RandomForest(), "numTrees", "impurity", "bootstrap", *trees)
+    assert forest == [200, "gini", True, 18, 256, "3", 1.0, 42]
+    boosting = settings_of(BoostedTrees(), "maxIter", "stepSize", "lossType", *trees)
+    assert boosting == [300, 0.1, "logistic", 7, 256, "all", 1.0, 42]
+    assert BoostedTrees().fraud_weight == 10
+    linear = ("maxIter", "regParam", "elasticNetParam", "fitIntercept", "standardization")
+    assert settings_of(LogisticRegression(), *linear) == [4000, 0.001, 0.0, True, False]
+
+
+def test_models_do_not_depend_on_the_input_layout_or_the_cluster(spark, sample_dir, monkeypatch):
+    def fitted(partitions: int, cores: int) -> list[list]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            rows = read_history(spark, sample_dir).repartition(partitions, "step")
+            return [SMALL_FOREST.fit(rows).score(rows).collect(), segment_senders(rows).collect()]
+
+    for one, other in zip(fitted(1, cores=1), fitted(7, cores=64), strict=True):
+        assert_same_rows(one, other)
+
+
+def test_a_bounded_fit_uses_that_many_training_rows_and_scores_all(spark, monkeypatch):
+    rows = [transaction(amount=amount, isfraud=int(amount > 950)) for amount in range(1, 1001)]
+    holdout = Holdout(frame(spark, rows))
+    lay_out, make_bins = classifiers.for_many_passes, training_set.quantile_bins
+    weights, amounts = [], []
+
+    def watched_layout(vectors, *arguments, **options):
+        weights.append(vectors.select("isfraud", "weight").toPandas().groupby("isfraud").weight)
+        return lay_out(vectors, *arguments, **options)
+
+    def watched_bins(matrix, *arguments):
+        amounts.extend(row.amount for row in matrix.collect())
+        return make_bins(matrix, *arguments)
+
+    monkeypatch.setattr(classifiers, "for_many_passes", watched_layout)
+    monkeypatch.setattr(training_set, "quantile_bins", watched_bins)
+    models = holdout.fit([kind(trees=3, max_examples=100) for kind in (RandomForest, BoostedTrees)])
+
+    assert len(amounts) == 100, "both fits share one sample and one set of bins"
+    assert set(amounts) <= {float(row.amount) for row in holdout.train.collect()}
+    assert max(found.size().tolist() for found in weights) == [60, 40]
+    totals = sorted(found.sum().tolist() for found in weights)
+    assert np.allclose(totals, [[400, 400], [760, 10 * 40]])
+    for model in models.values():
+        assert model.score(holdout.rows).where("score BETWEEN 0 AND 1").count() == 1000
+
+
+def test_the_forest_gets_each_copy_of_a_row_on_its_own(spark, monkeypatch):
+    layout = MagicMock(wraps=classifiers.for_many_passes)
+    monkeypatch.setattr(classifiers, "for_many_passes", layout)
+    rows = frame(spark, [transaction()] * 500 + [transaction(isfraud=1, amount=99)] * 20)
+    RandomForest(trees=1).fit_on(training_set.TrainingSet(rows))
+    assert layout.call_args.args[0].select("identity").distinct().count() == 520
+
+
 def test_bins_are_evenly_filled_and_never_cut_through_a_value(spark):
     rows = spark.range(1000).selectExpr("double(id) AS even", "double(greatest(id, 599)) AS tied")
     binned = PipelineModel(quantile_bins(rows, rows.columns, 5)).transform(rows).toPandas()
