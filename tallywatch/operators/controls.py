@@ -87,19 +87,20 @@ def rule_backtest(transactions: DataFrame, rules: DataFrame) -> DataFrame:
 def limit_structuring(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """Days on which a sender stayed under a limit with every payment but reached it in total.
 
-    A type's ``amount_limit`` is the lowest minimum among its own rules that have no maximum.
-    Payments at or above the limit are stopped anyway and do not count.
+    A payment's ``amount_limit`` is the lowest minimum among the rules without a maximum that cover
+    its type, be they for that type or for all. Payments at or above the limit are stopped anyway
+    and do not count, so a rule without any bound leaves nothing to report.
     """
-    limits = (
-        rules.where(F.col("max_amount").isNull())
-        .groupBy("type")
-        .agg(F.min("min_amount").alias("amount_limit"))
-    )
+    open_ended = rules.where(F.col("max_amount").isNull())
+    lowest = F.min(F.coalesce("min_amount", F.lit(0).cast(MONEY))).alias("amount_limit")
+    limits = open_ended.groupBy("type").agg(lowest)
+    for_all_types = F.lit(open_ended.where(F.col("type").isNull()).agg(lowest).first()[0])
     payments = transactions.dropna(subset=["nameorig", "step"]).select(
         "nameorig", day_no(), "type", "amount", "isfraud"
     )
     return (
-        lookup_join(payments, limits, ["type"])
+        lookup_join(payments, limits, ["type"], "left")
+        .withColumn("amount_limit", F.least("amount_limit", for_all_types.cast(MONEY)))
         .where((F.col("amount") > 0) & (F.col("amount") < F.col("amount_limit")))
         .groupBy("nameorig", "day_no", "type", "amount_limit")
         .agg(

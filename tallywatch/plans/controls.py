@@ -33,8 +33,8 @@ def limit_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
 LIMIT_STRUCTURING_SQL = f"""
 SELECT nameorig, {sql.DAY_NO} AS day_no, type, amount_limit, count(*) AS total_txn,
        {sql.money()} AS total_amount, {sql.FRAUDS} AS fraud_txn
-FROM (SELECT *, (SELECT min(min_amount) FROM control_rules r
-                 WHERE r.type = t.type AND max_amount IS NULL) AS amount_limit
+FROM (SELECT *, (SELECT min(coalesce(min_amount, 0)) FROM control_rules r
+                 WHERE (r.type = t.type OR r.type IS NULL) AND max_amount IS NULL) AS amount_limit
       FROM raw_transactions t)
 WHERE nameorig IS NOT NULL AND step IS NOT NULL AND amount > 0 AND amount < amount_limit
 GROUP BY 1, 2, 3, 4 HAVING total_amount >= amount_limit"""
