@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch import plans
 from tallywatch.models.classifiers import BoostedTrees, Classifier, LogisticRegression, RandomForest
+from tallywatch.operators.publishing import publish_files
 from tallywatch.plans import end_to_end
 from tallywatch.session import build_session
 from tallywatch.sources.source_table import Connection, scan_table
 from tallywatch.sources.text_files import read_lines
-from tallywatch.sources.warehouse import CLEAN_TABLE, DEFAULT_NAMESPACE, Warehouse
+from tallywatch.sources.warehouse import CLEAN_TABLE, DEFAULT_NAMESPACE, SCORE_TABLE, Warehouse
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -57,6 +58,12 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return end_to_end.manifest(export=exports)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    connection = Connection.from_environment()
+    sources = [scan_table(spark, table, connection) for table in (options.table, options.scores)]
+    return publish_files(*sources, options.exports)
+
+
 def _classifiers(options: argparse.Namespace) -> list[Classifier]:
     return [
         LogisticRegression(),
@@ -87,11 +94,19 @@ def _parser() -> argparse.ArgumentParser:
     export = commands.add_parser(
         "export", help="write the exports from a catalog table, or from PostgreSQL if PG_DB is set"
     )
-    export.add_argument("--table", default=f"{DEFAULT_NAMESPACE}.{CLEAN_TABLE}")
     export.set_defaults(action=_export)
 
-    for command in (run, export):
+    publish = commands.add_parser(
+        "publish", help="like export, but only the three small files and without training"
+    )
+    publish.add_argument("--scores", default=f"{DEFAULT_NAMESPACE}.{SCORE_TABLE}")
+    publish.set_defaults(action=_publish)
+
+    for command in (export, publish):
+        command.add_argument("--table", default=f"{DEFAULT_NAMESPACE}.{CLEAN_TABLE}")
+    for command in (run, export, publish):
         command.add_argument("--exports", required=True, help="folder for the dashboard's exports")
+    for command in (run, export):
         command.add_argument("--forest-trees", type=int, default=RandomForest.trees)
         command.add_argument("--boosted-trees", type=int, default=BoostedTrees.trees)
 

@@ -1,5 +1,6 @@
 """Saved models."""
 
+import json
 import logging
 from datetime import datetime, timezone
 
@@ -7,7 +8,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from tallywatch.models.classifiers import FraudModel
-from tallywatch.sources.folders import finished_folders, mark_finished
+from tallywatch.sources.folders import (
+    exists,
+    finished_folders,
+    mark_finished,
+    read_file,
+    write_file,
+)
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +28,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._live_file = f"{folder}/live.json"
 
     def versions(self) -> list[str]:
         """The complete versions, oldest first."""
@@ -35,9 +43,23 @@ class ModelRegistry:
         log.info("Saved model %s", path)
         return version
 
+    def deploy(self, version: str, **grounds: object) -> None:
+        """Make a version the live one and record why. One small file is replaced as a whole."""
+        decision = {"version": self._checked(version), **grounds}
+        write_file(self.spark, self._live_file, json.dumps(decision, indent=2).encode())
+
+    def live_version(self) -> str | None:
+        """The version that was deployed last, or the latest if none ever was."""
+        if exists(self.spark, self._live_file):
+            return json.loads(read_file(self.spark, self._live_file))["version"]
+        return max(self.versions(), default=None)
+
     def load(self, version: str | None = None) -> FraudModel:
-        """Load a version, by default the latest."""
-        versions = self.versions()
-        if not versions or (version is not None and version not in versions):
+        """Load a version, by default the live one."""
+        chosen = self._checked(version or self.live_version())
+        return FraudModel(PipelineModel.load(f"{self.folder}/{chosen}"))
+
+    def _checked(self, version: str | None) -> str:
+        if version not in self.versions():
             raise FileNotFoundError(f"no saved model {version or 'version'} in {self.folder}")
-        return FraudModel(PipelineModel.load(f"{self.folder}/{version or versions[-1]}"))
+        return version

@@ -13,6 +13,7 @@ from tallywatch.functions.roles import account_pair, both_roles, is_sender
 from tallywatch.operators.joins import lookup_join, measured
 from tallywatch.operators.running import with_running_totals
 from tallywatch.schema import MONEY_TOTAL
+from tallywatch.sources.folders import frees_scratch, materialize
 
 
 def watch_list(transactions: DataFrame, min_txn: int = 10, factor: int = 50) -> DataFrame:
@@ -172,6 +173,44 @@ def new_payee_risk(transactions: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
+def common_merchants(
+    transactions: DataFrame, hours_before: int = 7 * HOURS_PER_DAY, min_victims: int = 2
+) -> DataFrame:
+    """Merchants that several victims paid in the ``hours_before`` their first fraud.
+
+    A large merchant has many victims by chance, so ``z_score`` holds their number against the
+    share of victims among the payers of all merchants.
+    """
+    timed = transactions.dropna(subset=["nameorig", "step"]).withColumn("hour", hour_number())
+    defrauded = measured(
+        timed.where(is_fraud())
+        .groupBy("nameorig")
+        .agg(F.min("hour").alias("first_fraud"), money_total().alias("loss"))
+    )
+    payments = timed.where(F.col("type") == "PAYMENT").select("nameorig", "namedest", "hour")
+    shortly_before = (F.col("first_fraud") - F.col("hour")).between(1, hours_before)
+    merchants = materialize(
+        lookup_join(payments.dropna(), defrauded, ["nameorig"], "left")
+        .groupBy("namedest", "nameorig")
+        .agg(F.max(F.when(shortly_before, F.col("loss"))).alias("loss"))
+        .groupBy("namedest")
+        .agg(
+            F.count("*").alias("payers"),
+            F.count("loss").alias("victims"),
+            money_total("loss").alias("victim_loss"),
+        )
+    )
+    usual_share = merchants.agg(ratio(F.sum("victims"), F.sum("payers"))).first()[0] or 0.0
+    expected = F.col("payers") * usual_share
+    return merchants.where(F.col("victims") >= min_victims).withColumns(
+        {
+            "expected_victims": expected,
+            "z_score": ratio(F.col("victims") - expected, F.sqrt(expected * (1 - usual_share))),
+        }
+    )
+
+
 def flows(transactions: DataFrame) -> DataFrame:
     """One profile per account over both roles: what it sent and received, from and to how many."""
     sends = is_sender()

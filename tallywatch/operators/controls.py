@@ -1,5 +1,8 @@
 """Controls that would stop payments, and what they would have achieved on past transactions."""
 
+from collections import defaultdict
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +18,15 @@ from tallywatch.functions.measures import (
 )
 from tallywatch.functions.periods import day_no
 from tallywatch.operators.joins import lookup_join, measured
-from tallywatch.schema import MONEY
+from tallywatch.schema import INTEGER, LONG, MONEY, MONEY_TOTAL, struct
+from tallywatch.sources.folders import frees_scratch
+from tallywatch.sources.tables import literal_table
 
 _WIDEST_BAND = MONEY.precision - MONEY.scale
+_PICKS = struct(
+    struct(pick_no=INTEGER, rule_id=LONG, fraud_hit=LONG, honest_hit=LONG),
+    **dict.fromkeys(["loss_stopped", "alarm_cost", "gain", "running_gain"], MONEY_TOTAL),
+)
 
 
 class RuleBook:
@@ -84,6 +93,50 @@ def rule_backtest(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
+def select_rules(transactions: DataFrame, rules: DataFrame, costs: DataFrame) -> DataFrame:
+    """Switch rules on one by one, each time the one that gains most, while any still gains.
+
+    A rule gains the fraud loss it stops less the cost of its false alarms, counting only labelled
+    rows that no earlier rule hits. The smallest id wins a tie. One scan adds the rows up by the set
+    of rules that hit them. The number of such sets depends on the rules alone.
+    """
+    labelled = transactions.where(has_class()).select("type", "amount", "isfraud")
+    remaining = (
+        RuleBook(rules)
+        .with_hits(with_alarm_cost(labelled, costs))
+        .groupBy(F.sort_array("rule_ids"))
+        .agg(
+            F.count_if(is_fraud()),
+            F.count_if(is_honest()),
+            money_total(where=is_fraud()),
+            money_total("alarm_cost", where=is_honest()),
+        )
+        .collect()
+    )
+    picks, running_gain = [], 0
+    while True:
+        figures = defaultdict(lambda: [0, 0, 0, 0])
+        for rule_ids, *counted in remaining:
+            for rule in rule_ids:
+                figures[rule] = list(map(add, figures[rule], counted))
+        gains = {rule: loss - cost for rule, (*_, loss, cost) in figures.items() if loss > cost}
+        if not gains:
+            return literal_table(transactions.sparkSession, picks, _PICKS)
+        best = max(sorted(gains), key=gains.get)
+        running_gain += gains[best]
+        picks.append((len(picks) + 1, best, *figures[best], gains[best], running_gain))
+        remaining = [row for row in remaining if best not in row[0]]
+
+
+def with_alarm_cost(transactions: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add ``alarm_cost``: the highest known cost for the row's type, else for any type, else 0."""
+    by_type = costs.groupBy("type").agg(F.max("cost").alias("alarm_cost"))
+    usual = costs.where(F.col("type").isNull()).agg(F.max("cost")).first()[0]
+    priced = lookup_join(transactions, by_type, ["type"], "left")
+    return priced.withColumn("alarm_cost", F.coalesce("alarm_cost", F.lit(usual or 0).cast(MONEY)))
+
+
 def limit_structuring(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """Days on which a sender stayed under a limit with every payment but reached it in total.
 

@@ -201,6 +201,62 @@ def daily_auc(scores: DataFrame, tolerance: float = 0.004) -> DataFrame:
     return close.unionByName(roc_auc(lookup_join(dated, loose, group, "left_semi"), group))
 
 
+def auc_differences(scores: DataFrame, standard_errors: float = 1.96) -> DataFrame:
+    """For each pair of models, whether their AUCs on shared transactions differ beyond chance.
+
+    This is the paired test of DeLong, DeLong and Clarke-Pearson (1988). A transaction's placement
+    is the share of the other class that it is rightly ranked against, and is read off the running
+    counts, so frauds and honest payments are never paired. One scored twice has its higher score.
+    """
+    pair = ["model_a", "model_b"]
+    shared = materialize(
+        judged(scores)
+        .groupBy("txn_id", "model_name")
+        .agg(F.max("score").alias("score"), F.max("isfraud").alias("isfraud"))
+        .groupBy("txn_id")
+        .agg(
+            F.collect_list(F.struct("model_name", "score")).alias("scores"),
+            F.max("isfraud").alias("isfraud"),
+        )
+        .select("*", F.inline("scores").alias("model_a", "score_a"))
+        .select("*", F.inline("scores").alias("model_b", "score_b"))
+        .where(F.col("model_a") < F.col("model_b"))
+        .drop("scores")
+    )
+    by_side = shared.unpivot([*pair, "isfraud"], ["score_a", "score_b"], "side", "score")
+    points = operating_points(by_side, [*pair, "side"]).select(
+        *pair,
+        "side",
+        "score",
+        F.array(
+            ratio(F.col("tp") - F.col("fraud_rows") / 2, "all_fraud_rows"),
+            1 - ratio(F.col("fp") - F.col("honest_rows") / 2, "all_honest_rows"),
+        ).alias("by_class"),
+    )
+    placed = shared
+    for side in ("score_a", "score_b"):
+        places = points.where(F.col("side") == side).drop("side").toDF(*pair, side, f"{side}_place")
+        placed = lookup_join(placed, places, [*pair, side])
+
+    under_a, under_b = (F.col(f"score_{side}_place")[F.col("isfraud")] for side in "ab")
+    variances = [
+        ratio(F.var_samp(F.when(is_class, under_a - under_b)), F.count_if(is_class))
+        for is_class in (is_fraud(), is_honest())
+    ]
+    differ = F.abs(F.col("auc_a") - F.col("auc_b")) > standard_errors * F.col("std_error")
+    return (
+        placed.groupBy(*pair)
+        .agg(
+            F.count_if(is_fraud()).alias("fraud_txn"),
+            F.count_if(is_honest()).alias("honest_txn"),
+            F.avg(F.when(is_fraud(), under_a)).alias("auc_a"),
+            F.avg(F.when(is_fraud(), under_b)).alias("auc_b"),
+            F.sqrt(sum(variances)).alias("std_error"),
+        )
+        .withColumn("significant", F.coalesce(differ, F.lit(False)))
+    )
+
+
 def _score_counts(scores: DataFrame, group: Sequence[str], *extras: Column) -> DataFrame:
     return judged(scores).groupBy(*group, "score").agg(*_class_counts(), *extras)
 

@@ -24,6 +24,12 @@ SELECT rule_id, count(amount) AS hit_txn, {sql.FRAUDS} AS fraud_hit, {sql.HONEST
 FROM control_rules r LEFT JOIN screened t ON {sql.rule_hits("t", "r")} GROUP BY rule_id"""
 
 
+def control_rule_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose overlapping controls one by one, while each saves more than its false alarms cost."""
+    rules, costs = (read_table(spark, data_dir, name) for name in ("control_rules", "alarm_costs"))
+    return controls.select_rules(read_history(spark, data_dir), rules, costs)
+
+
 def limit_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders who would get around an amount limit by splitting a day's sum into parts."""
     rules = read_table(spark, data_dir, "control_rules")

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.operators import dashboard
+from tallywatch.operators.cleaning import clean
+from tallywatch.operators.publishing import publish_files
+from tallywatch.plans import reporting
 from tallywatch.plans import sql_terms as sql
 from tallywatch.sources.folders import output_folder
+from tallywatch.sources.source_table import scan_table
 from tallywatch.sources.tables import read_history, read_table
-from tallywatch.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
+from tallywatch.sources.warehouse import CLEAN_TABLE, DEFAULT_NAMESPACE, SCORE_TABLE, Warehouse
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +138,45 @@ SELECT * FROM raw_transactions
 WHERE type IN (SELECT picked_value FROM drill_selections WHERE picked_field = 'type')
    OR nameorig IN (SELECT picked_value FROM drill_selections WHERE picked_field = 'nameorig')
    OR namedest IN (SELECT picked_value FROM drill_selections WHERE picked_field = 'namedest')"""
+
+
+def dashboard_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str = DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Store the clean table and the score log, and refresh the three small files from them.
+
+    ``tallywatch publish`` does the second half alone, from tables that are stored already.
+    """
+    folder = output_folder(spark, output_dir)
+    warehouse = Warehouse(spark, folder, namespace)
+    warehouse.replace_table(CLEAN_TABLE, clean(read_history(spark, data_dir)))
+    warehouse.replace_table(SCORE_TABLE, read_table(spark, data_dir, SCORE_TABLE))
+    sources = [scan_table(spark, warehouse.full_name(name)) for name in (CLEAN_TABLE, SCORE_TABLE)]
+    return publish_files(*sources, f"{folder}/exports")
+
+
+DASHBOARD_PUBLISH_SQL = f"""
+WITH cells AS (
+    SELECT model_name, count(*) FILTER (score > 0.5 AND isfraud = 1) AS tp,
+           count(*) FILTER (score > 0.5 AND isfraud = 0) AS fp,
+           {sql.FRAUDS} - tp AS fn, {sql.HONEST} - fp AS tn, (tp + tn) / count(*) AS accuracy,
+           {sql.PRECISION_AND_RECALL}, {sql.share("2 * tp", "2 * tp + fp + fn", "0")} AS f1_fraud
+    FROM {sql.JUDGED_SCORES} GROUP BY model_name),
+best AS (FROM cells ORDER BY recall_fraud DESC, model_name LIMIT 1),
+fraud_by_day(row_label) AS ({reporting.REPORT_BY_DAY_SQL}),
+model_metrics(row_label) AS (
+    SELECT model_name, accuracy, precision_fraud, recall_fraud, f1_fraud, auc
+    FROM cells JOIN {sql.auc_by("model_name")} USING (model_name)),
+confusion_matrix(row_label, Pred_0, Pred_1) AS (
+    SELECT 'Actual_0', coalesce(sum(tn), 0), coalesce(sum(fp), 0) FROM best
+    UNION ALL SELECT 'Actual_1', coalesce(sum(fn), 0), coalesce(sum(tp), 0) FROM best)
+""" + " UNION ALL ".join(
+    f"""
+SELECT '{name}.csv' AS file_name, row_label, column_name, cell_value
+FROM (SELECT row_label::VARCHAR AS row_label, COLUMNS(* EXCLUDE row_label)::DOUBLE FROM {name})
+UNPIVOT INCLUDE NULLS (cell_value FOR column_name IN (COLUMNS(* EXCLUDE row_label)))"""
+    for name in ("fraud_by_day", "model_metrics", "confusion_matrix")
+)

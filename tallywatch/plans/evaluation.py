@@ -142,6 +142,42 @@ QUALIFY rank() OVER (PARTITION BY model_name, alarm_cost ORDER BY net_saving DES
 """
 
 
+def model_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model really ranks fraud better than another on the same transactions."""
+    return curves.auc_differences(_scores(spark, data_dir))
+
+
+MODEL_SIGNIFICANCE_SQL = f"""
+WITH best AS (
+    SELECT txn_id, model_name, max(score) AS score,
+           max(max(isfraud)) OVER (PARTITION BY txn_id) AS isfraud
+    FROM {sql.JUDGED_SCORES} GROUP BY 1, 2),
+sides AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b, txn_id, a.isfraud,
+           unnest(['a', 'b']) AS side, unnest([a.score, b.score]) AS score
+    FROM best a JOIN best b USING (txn_id) WHERE a.model_name < b.model_name),
+ranked AS (
+    SELECT *, rank() OVER everyone + count(*) OVER everyone
+              - rank() OVER own_class - count(*) OVER own_class AS halves_below,
+           count(*) OVER (PARTITION BY model_a, model_b, side)
+              - count(*) OVER (PARTITION BY model_a, model_b, side, isfraud) AS rivals,
+           {sql.share("if(isfraud = 1, halves_below, 2 * rivals - halves_below)", "2 * rivals")}
+              AS placement
+    FROM sides
+    WINDOW everyone AS (PARTITION BY model_a, model_b, side ORDER BY score),
+           own_class AS (PARTITION BY model_a, model_b, side, isfraud ORDER BY score)),
+placed AS (
+    SELECT model_a, model_b, txn_id, isfraud, max(placement) FILTER (side = 'a') AS a,
+           max(placement) FILTER (side = 'b') AS b
+    FROM ranked GROUP BY ALL)
+SELECT model_a, model_b, {sql.FRAUDS} AS fraud_txn, {sql.HONEST} AS honest_txn,
+       mean(a) FILTER (isfraud = 1) AS auc_a, mean(b) FILTER (isfraud = 1) AS auc_b,
+       sqrt(var_samp(a - b) FILTER (isfraud = 1) / fraud_txn
+            + var_samp(a - b) FILTER (isfraud = 0) / honest_txn) AS std_error,
+       coalesce(abs(auc_a - auc_b) > 1.96 * std_error, false) AS significant
+FROM placed GROUP BY 1, 2"""
+
+
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's full precision-recall and ROC curves, with its average precision."""
     return curves.precision_recall_curve(_scores(spark, data_dir))

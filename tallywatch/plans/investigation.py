@@ -76,6 +76,30 @@ FROM raw_transactions t
 WHERE nameorig IS NOT NULL AND namedest IS NOT NULL AND step IS NOT NULL GROUP BY 1, 2"""
 
 
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants that fraud victims had in common in the week before their first fraud."""
+    return accounts.common_merchants(read_history(spark, data_dir))
+
+
+COMPROMISED_MERCHANTS_SQL = f"""
+WITH timed AS (FROM raw_transactions WHERE nameorig IS NOT NULL AND step IS NOT NULL),
+defrauded AS (
+    SELECT nameorig, min(step)::BIGINT AS first_fraud, {sql.money()} AS loss
+    FROM timed WHERE isfraud = 1 GROUP BY 1),
+customers AS (
+    SELECT namedest, nameorig, loss, bool_or(first_fraud - step BETWEEN 1 AND 168) AS victim
+    FROM timed LEFT JOIN defrauded USING (nameorig)
+    WHERE type = 'PAYMENT' AND namedest IS NOT NULL GROUP BY ALL),
+merchants AS (
+    SELECT namedest, count(*) AS payers, count(*) FILTER (victim) AS victims,
+           {sql.money("loss", "victim")} AS victim_loss
+    FROM customers GROUP BY 1)
+SELECT * EXCLUDE (p), payers * p AS expected_victims,
+       (victims - expected_victims) / nullif(sqrt(expected_victims * (1 - p)), 0) AS z_score
+FROM (SELECT *, sum(victims) OVER () / sum(payers) OVER () AS p FROM merchants)
+WHERE victims >= 2"""
+
+
 def account_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per account over both roles, to find those that pass fraudulent money on."""
     return accounts.flows(read_history(spark, data_dir))

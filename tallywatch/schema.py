@@ -76,6 +76,7 @@ TABLES = {
     ),
     "drill_selections": struct(selection_id=LONG, picked_field=TEXT, picked_value=TEXT),
     "control_rules": struct(rule_id=LONG, type=TEXT, min_amount=MONEY, max_amount=MONEY),
+    "alarm_costs": struct(cost_id=LONG, type=TEXT, cost=MONEY),
 }
 
 RAW_COLUMNS = tuple(RAW_TRANSACTIONS.names)

@@ -136,6 +136,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"rule_id": number, "type": kind, "min_amount": low, "max_amount": high}
             for number, (kind, low, high) in enumerate(rules)
         ],
+        "alarm_costs": [
+            {"cost_id": number, "type": kind, "cost": cost}
+            for number, (kind, cost) in enumerate([(None, 1), ("TRANSFER", 0), ("", None)])
+        ],
     }
 
 

@@ -11,8 +11,8 @@ from tallywatch.models.classifiers import (
     RandomForest,
 )
 from tallywatch.models.features import ClassSizes, examples
-from tallywatch.models.holdout import METRICS
 from tallywatch.models.splitting import held_out_sizes
+from tallywatch.operators.publishing import METRICS
 from tallywatch.plans import end_to_end, reporting, training
 from tallywatch.sources.exports import export_csv
 from tallywatch.sources.tables import read_history

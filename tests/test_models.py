@@ -26,13 +26,13 @@ from tallywatch.models.features import SOURCE_COLUMNS, ClassSizes, examples
 from tallywatch.models.holdout import Holdout
 from tallywatch.models.registry import ModelRegistry
 from tallywatch.models.segments import segment_senders
-from tallywatch.plans import insight, training
+from tallywatch.plans import insight, training, upkeep
 from tallywatch.schema import CLEAN_COLUMNS, FEATURES, RAW_COLUMNS
 from tallywatch.session import settings
 from tallywatch.sources.tables import read_history
 from tests.brute_force import pairwise_auc
 from tests.builders import frame, transaction
-from tests.comparing import assert_same_rows, run_tidily
+from tests.comparing import assert_same_rows, database, run_tidily
 
 SMALL_FOREST = RandomForest(trees=10, max_depth=6)
 SMALL_BOOSTING = BoostedTrees(trees=5, max_depth=4)
@@ -179,6 +179,33 @@ def test_a_saved_model_carries_over_to_the_feed(spark, sample_dir):
     assert pairwise_auc(rows[rows.complete]) > 0.9
 
 
+def test_a_challenger_goes_live_only_if_it_wins_the_trial(spark, sample_dir, tmp_path):
+    def promote(classifier: Classifier) -> pd.DataFrame:
+        job = training.model_promotion
+        return run_tidily(job, spark, sample_dir, str(tmp_path), classifier).toPandas()
+
+    stump = BoostedTrees(trees=1, max_depth=1)
+    registry = ModelRegistry(spark, str(tmp_path / "fraud_model"))
+    trial = promote(stump)
+    assert (trial.live_version == 1).all() and registry.live_version() == registry.versions()[0]
+    for version in ("v1", "v2"):
+        assert np.allclose(trial[f"auc_{version}"], pairwise_auc(trial, f"score_{version}"))
+
+    labels = f"({upkeep.LABEL_MERGE_SQL}) labels"
+    with database(sample_dir) as tables:
+        used = tables.sql(f"""
+            SELECT DISTINCT sent_at, txn_id, labels.isfraud
+            FROM transaction_feed JOIN {labels} USING (txn_id, type, amount)
+            WHERE namedest IS NOT NULL AND labels.isfraud IN (0, 1) ORDER BY ALL""").fetchall()
+    before = len(used) * 4 // 5
+    assert_same_rows(trial[["txn_id", "isfraud"]].values, [row[1:] for row in used[before:]])
+    assert (trial.train_rows == examples(read_history(spark, sample_dir)).count() + before).all()
+
+    registry.deploy(registry.versions()[1])
+    assert (promote(SMALL_BOOSTING).live_version == 2).all()
+    assert registry.load().classifier.getNumTrees == 5 and len(registry.versions()) == 3
+
+
 def test_scored_transactions_are_exported_with_the_clean_columns(spark, sample_dir, tmp_path):
     rows = training.score_transactions(spark, sample_dir, str(tmp_path), SMALL_BOOSTING).toPandas()
     exported = pd.concat(map(pd.read_csv, (tmp_path / "transactions_scored").glob("part-*")))

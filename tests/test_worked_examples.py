@@ -241,6 +241,34 @@ def test_structuring_is_measured_against_the_lower_of_the_own_and_the_general_li
     )
 
 
+def test_a_rule_is_judged_only_on_rows_that_earlier_picks_let_through(spark):
+    candidates = rules(spark, ("A", None, None), *[(None, 100, None)] * 2, ("B", 1, 100))
+    prices = [("A", 3), ("A", 5), ("B", None), (None, 20), ("a", 999)]
+    payments = [("A", 200, 1), ("A", 30, 1), ("A", 10, 0), ("A", 999, None)]
+    payments += [("B", 100, 1), ("B", 150, 0), ("B", 20, 1), ("B", 50, 0)]
+    assert controls.select_rules(
+        table(spark, "type amount isfraud", *payments),
+        candidates,
+        table(spark, "type cost", *prices, name="alarm_costs"),
+    ).collect() == [(1, 2, 2, 1, 300, 20, 280, 280), (2, 1, 1, 1, 30, 5, 25, 305)]
+
+
+def test_a_victim_paid_the_merchant_1_to_168_hours_before_the_first_fraud(spark):
+    visits = [("A", 32), ("A", 40), ("B", 199), ("C", 31), ("D", 200)]
+    rows = [transaction(nameorig=name, step=step) for name, step in visits]
+    rows += [transfer(name, "thief", step, isfraud=1) for name in "ABCD" for step in (200, 300)]
+    assert accounts.common_merchants(frame(spark, rows)).collect() == [("M1", 4, 2, 40, 2.0, 0.0)]
+
+
+def test_models_are_compared_on_the_transactions_that_both_scored(spark):
+    labels = [1, 1, 0, 0, 1]
+    ranked = {"a": [0.9, 0.8, 0.2, 0.1, 0.0], "b": [0.9, 0.3, 0.5, 0.3]}
+    rows = [(name, txn, it, labels[txn]) for name in ranked for txn, it in enumerate(ranked[name])]
+    logged = table(spark, "model_name txn_id score isfraud", *rows, name="score_log")
+    found = curves.auc_differences(logged)
+    assert_same_rows(found.collect(), [("a", "b", 2, 2, 1.0, 0.625, (10 / 64) ** 0.5, False)])
+
+
 def test_drift_is_the_largest_gap_between_the_two_distributions(spark):
     history = table(spark, "amount", (1,), (2,), (2,), (3,), (None,))
     drift = feature_drift(history, table(spark, "amount", (2,), (4,)))
