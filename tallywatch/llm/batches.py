@@ -44,6 +44,10 @@ class Ragged:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def signed(self) -> "Ragged":
+        """The same bits as signed integers, the only kind that Spark has."""
+        return Ragged(self.values.view(f"<i{self.values.itemsize}"), self.bounds)
+
     def to_arrow(self) -> pa.ListArray:
         return lists_of(pa.array(self.values), self.bounds)
 

@@ -7,8 +7,12 @@
    verifies a block's collisions on the full sets, skips those that are connected already, and
    returns only a spanning forest. A group of near copies thus costs time in line with its size.
 4. If a neighbourhood of several blocks is still not connected, the sets outside its largest
-   component meet all its blocks, two at a time. So no collision goes unexamined, and only sets
-   that collide widely without being similar cost more than linear time.
+   component, the strays, meet all its blocks two at a time, so no collision goes unexamined.
+5. Where strays are many, as among pages that share only a long footer, exact shingle counts first
+   excuse each set that has too little in common with all other components together.
+
+Only sets that come close to the threshold with very many others, and never reach it, cost more
+than linear time.
 """
 
 from collections.abc import Iterator
@@ -43,6 +47,9 @@ BLOCK_SHINGLES = 2**19
 # A set counts as at least this share of a block, which bounds the number of sets in one.
 _LEAST_SHARE = 1 / 1024
 
+# Up to this many blocks of strays are cheaper to compare than to thin out.
+_FEW_STRAY_BLOCKS = 2
+
 
 @frees_scratch
 def cluster_texts(
@@ -111,14 +118,20 @@ def _link(members: DataFrame, texts: DataFrame, sketch: MinHash) -> DataFrame:
     if large.isEmpty():
         return stars
 
-    divided = _with_component(members.join(large.select("pivot"), "pivot"), stars)
-    bridges = store(_compare(_remaining_tiles(store(divided)), wanted, sketch))
+    divided = store(_with_component(members.join(large.select("pivot"), "pivot"), stars))
+    layouts = _layouts(divided)
+    crowded = layouts.where(F.col("stray_blocks") > _FEW_STRAY_BLOCKS).select("pivot")
+    if not crowded.isEmpty():
+        loners = _loners(divided.join(crowded, "pivot"), wanted, sketch)
+        divided = store(divided.join(loners, ["pivot", "place"], "left_anti"))
+        layouts = _layouts(divided)
+    bridges = store(_compare(_remaining_tiles(divided, layouts), wanted, sketch))
     return stars if bridges.isEmpty() else as_stars(stars.unionByName(bridges))
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Pair each block of strays, the sets outside the main component, with every block."""
-    layouts = store(
+def _layouts(members: DataFrame) -> DataFrame:
+    """For each neighbourhood with strays, its ``main`` component and the blocks of either kind."""
+    return store(
         members.groupBy("pivot", "component")
         .agg(F.sum("share").alias("share"))
         .groupBy("pivot")
@@ -129,6 +142,27 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
         )
         .where(F.col("stray_blocks") > 0)
     )
+
+
+@frees_scratch
+def _loners(members: DataFrame, texts: DataFrame, sketch: MinHash) -> DataFrame:
+    """The members that have too few shingles in other components to be linked to any of them."""
+    listed = apply_to_texts(texts.sparkSession, partial(_shingle_lists, sketch), "array<long>")
+    distinct = members.select("place", "component").distinct().join(texts, "place")
+    sets = store(distinct.select("place", "component", listed.alias("shingles")))
+    shingles = sets.select("place", "component", F.explode("shingles").alias("shingle"))
+    owner = F.xxhash64("component")
+    spread = shingles.groupBy("shingle").agg((F.min(owner) < F.max(owner)).alias("is_shared"))
+    reach = (
+        shingles.join(store(spread.where("is_shared")), "shingle", "left")
+        .groupBy("place")
+        .agg(sketch.is_similar(F.count("is_shared"), F.count("*")).alias("could_link"))
+    )
+    return store(members.join(reach.where(~F.col("could_link")), "place").select("pivot", "place"))
+
+
+def _remaining_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Pair each block of strays with every block."""
     is_stray, strays = F.col("component") != F.col("main"), F.col("stray_blocks")
     block = F.when(is_stray, _block_of("stray_blocks")).otherwise(strays + _block_of("main_blocks"))
     partners = F.when(is_stray, strays + F.col("main_blocks")).otherwise(strays)
@@ -181,6 +215,10 @@ def _summarise(sketch: MinHash, texts: pa.BinaryArray) -> pa.StructArray:
     )
 
 
+def _shingle_lists(sketch: MinHash, texts: pa.BinaryArray) -> pa.ListArray:
+    return shingle_sets(texts, sketch.shingle_words).signed().to_arrow()
+
+
 def _spanning_links(sketch: MinHash, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch, bounds in whole_groups(batches):
         matcher = _Matcher(sketch, batch["text"].cast(pa.binary()), batch["side"].to_numpy())

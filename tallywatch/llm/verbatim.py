@@ -97,5 +97,4 @@ def _stretches(width: int, texts: pa.BinaryArray) -> pa.ListArray:
 
 
 def _window_digests(width: int, texts: pa.BinaryArray) -> pa.ListArray:
-    windows = window_hashes(word_hashes(texts), width)
-    return lists_of(pa.array(windows.values.view(np.int64)), windows.bounds)
+    return window_hashes(word_hashes(texts), width).signed().to_arrow()

@@ -97,7 +97,7 @@ def id_columns(ids: Ragged) -> dict[str, pa.Array]:
     """The ``ID_COLUMNS``: a count, the ids as numbers, and the ids as packed bytes."""
     return {
         "n_tokens": pa.array(ids.sizes, pa.int64()),
-        "ids": Ragged(ids.values.view("<i4"), ids.bounds).to_arrow(),
+        "ids": ids.signed().to_arrow(),
         "id_bytes": binary_of(ids),
     }
 

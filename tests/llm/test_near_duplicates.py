@@ -64,14 +64,28 @@ def test_no_link_is_lost_when_neighbourhoods_are_cut_into_blocks(spark, as_if_la
     assert_same_rows(result.collect(), expected)
 
 
-def test_a_large_group_of_near_copies_is_spread_and_never_paired(spark, monkeypatch):
-    compare, tile_sizes = clustering._compare, []
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[list[int]]:
+    """The rows that each block sends to tasks, in the first and in the second comparison."""
+    compare, sizes = clustering._compare, []
 
     def watched(tiles, *others):
-        tile_sizes.append([row[-1] for row in tiles.groupBy("pivot", "block").count().collect()])
+        sizes.append([row[-1] for row in tiles.groupBy("pivot", "block").count().collect()])
         return compare(tiles, *others)
 
     monkeypatch.setattr(clustering, "_compare", watched)
+    return sizes
+
+
+def test_pages_that_share_only_a_long_footer_are_never_paired(spark, tile_sizes):
+    rows = [(n, f"{prose(n, 12)} {prose('footer', 60)}") for n in range(600)]
+    result = mark_near_duplicates(documents(spark, rows), 0.85, block_shingles=1500)
+    assert result.where("kept").count() == 600
+    with_pivots, between_blocks = tile_sizes
+    assert sum(with_pivots) >= 600 and not between_blocks
+
+
+def test_a_large_group_of_near_copies_is_spread_and_never_paired(spark, tile_sizes):
     rng, original = random.Random(5), prose("viral", 140)
     # Each copy is close enough to the original, but hardly ever to another copy.
     copies = [edited(original, rng.sample(range(140), 2), f"copy{n}x") for n in range(600)]
