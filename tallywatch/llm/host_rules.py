@@ -100,10 +100,11 @@ def judge_by_host(
     the limit is kept. Repeated rows all count, a null id is carried like any other, and an empty
     table stays empty. Other columns are ignored, as is a carried one that has a new name.
     """
+    host = F.col(host) if isinstance(host, str) else host
     rows = store(
         documents.select(
             F.struct(*carry).alias("carried"),
-            F.coalesce(F.concat(host).cast("string"), F.lit("")).alias("host"),
+            F.coalesce(host.cast("string"), F.lit("")).alias("host"),
             F.inline(F.transform(F.array(words_of(whole_text())), _measures)),
         )
     )

@@ -56,8 +56,7 @@ def remove_repeated_passages(
             documents.sparkSession,
             _cut_texts,
             "struct<text: binary, removed: long>",
-            found["lines"],
-            found["spans"],
+            *[F.coalesce(found[name], F.array()) for name in ("lines", "spans")],
         )
         return {
             "text": F.coalesce(rest["text"].cast("string"), "text"),
@@ -90,7 +89,7 @@ def repeated_paragraphs(documents: DataFrame, min_words: int, sketch: MinHash) -
 
 def _cut_texts(texts: pa.BinaryArray, lines: pa.ListArray, spans: pa.ListArray) -> pa.StructArray:
     results = [
-        (None, 0) if numbers is None else _cut(text.as_py(), numbers, ranges)
+        _cut(text.as_py(), numbers, ranges) if numbers or ranges else (None, 0)
         for text, numbers, ranges in zip(texts, lines.to_pylist(), spans.to_pylist(), strict=True)
     ]
     return pa.array(results, pa.struct({"text": pa.binary(), "removed": pa.int64()}))

@@ -27,7 +27,7 @@ from tallywatch.llm.shuffles import store
 from tallywatch.llm.vocabularies import ID_COLUMNS, Vocabulary, concatenated, id_columns
 from tallywatch.operators.running import with_running_totals
 from tallywatch.session import shuffle_partitions
-from tallywatch.sources.folders import frees_scratch, full_path
+from tallywatch.sources.folders import exists, frees_scratch, full_path
 
 SEGMENT_TEXT_BYTES = 4 * 2**20
 
@@ -49,6 +49,8 @@ def write_token_files(
     empty corpus. Other columns are ignored.
     """
     spark = documents.sparkSession
+    if exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} holds a corpus already")
     vocabulary = Vocabulary(spark, tokenizer_file)
     require_byte_level(vocabulary)
     ordered = (

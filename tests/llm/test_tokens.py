@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 
 from tallywatch.llm import vocabularies, word_bpe
 from tallywatch.llm.addressable_codes import CHUNK_WIDTHS, Segment, encode_segment
@@ -107,7 +106,7 @@ def test_token_files_hold_the_corpus_in_order(spark, as_if_large, byte_file, byt
 
 def test_a_corpus_is_never_overwritten(spark, byte_file, tmp_path):
     (tmp_path / "manifest").mkdir()
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         write_token_files(documents(spark, [(1, "text")]), byte_file, str(tmp_path))
 
 
