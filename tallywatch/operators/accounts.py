@@ -16,6 +16,7 @@ from tallywatch.schema import MONEY_TOTAL
 from tallywatch.sources.folders import frees_scratch, materialize
 
 
+@frees_scratch
 def watch_list(transactions: DataFrame, min_txn: int = 10, factor: int = 50) -> DataFrame:
     """Senders of at least ``min_txn`` payments with some above ``factor`` times their median.
 

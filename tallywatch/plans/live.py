@@ -9,7 +9,7 @@ from tallywatch.models.classifiers import SCREENING_MODEL, BoostedTrees
 from tallywatch.models.registry import ModelRegistry
 from tallywatch.plans import loading, upkeep
 from tallywatch.plans import sql_terms as sql
-from tallywatch.sources.folders import output_folder
+from tallywatch.sources.folders import frees_scratch, output_folder
 from tallywatch.sources.tables import read_history, read_table, stream_table
 from tallywatch.streaming import alerts, bursts, ingest, reports
 
@@ -79,6 +79,7 @@ SELECT step, type, count(*) AS total_txn, count(isfraud) AS labelled_txn, {sql.F
 FROM {sql.FEED} GROUP BY step, type"""
 
 
+@frees_scratch
 def stream_rule_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
