@@ -33,6 +33,8 @@ from tallywatch.sources.tables import literal_table
 COMMON_WORDS = 2**18
 COMMON_WORD_BYTES = 32
 
+_CHUNK = 16
+
 
 @dataclass(frozen=True)
 class WordTable:
@@ -115,9 +117,10 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer = Vocabulary(spark, tokenizer_file).encoder().tokenizer
     if tokenizer.decoder is not None:
         raise ValueError("this needs a tokenizer whose pieces are decoded as they are")
-    rows = [(number, piece) for piece, number in tokenizer.get_vocab().items()]
-    pieces = literal_table(spark, rows, struct(id=INTEGER, piece=TEXT))
-    joined = _join_elements(encoded.drop("decoded"), "ids", pieces)
+    rows = [(number, f" {piece}") for piece, number in tokenizer.get_vocab().items()]
+    pieces = store(literal_table(spark, rows, struct(id=INTEGER, piece=TEXT)))
+    chunks = _join_elements(encoded.drop("decoded"), "ids", pieces)
+    joined = chunks.withColumn("values", F.concat_ws("", "values"))
     schema = struct(encoded.drop("decoded", "ids").schema.toNullable(), decoded=TEXT)
     return map_batches(joined, partial(_assemble_texts, schema.names), schema)
 
@@ -141,26 +144,34 @@ def _rare_count(table: DataFrame, most: int) -> int:
 def _join_elements(rows: DataFrame, array: str, lookup: DataFrame) -> DataFrame:
     """Join each element of column ``array`` to a bounded ``lookup`` of keys and their values.
 
-    A broadcast join keeps the elements of a row together and in order, so they are put together
-    again without a shuffle. The result has each element's ``position`` and ``value``, then the
-    other columns, which are filled at position 0 only. An empty array has one null element.
+    Handing a row to a worker costs far more than a lookup, so an array is cut into chunks and each
+    place of a chunk is joined to the same broadcast. That keeps a row's chunks together and in
+    order, and they are put together again without a shuffle. The result has each chunk's
+    ``position`` and ``values``, then the other columns, which are filled at position 0 only.
     """
     others = rows.drop(array).schema
     names = [f"carried_{number}" for number in range(len(others))]
     renamed = dict(zip(others.names, names, strict=True)) | {array: "keys"}
+    count, first = F.zeroifnull(F.array_size("keys")), F.col("position") * _CHUNK
+    positions = F.sequence(F.lit(0), ((count - 1) / _CHUNK).cast("int"))
+    chunks = (
+        rows.toDF(*map(renamed.get, rows.columns))
+        .withColumn("position", F.explode(positions))
+        .withColumn("length", F.least(count - first, F.lit(_CHUNK)))
+        .withColumns({f"key_{place}": F.get("keys", first + place) for place in range(_CHUNK)})
+    )
+    for place in range(_CHUNK):
+        entries = F.broadcast(lookup.toDF(f"key_{place}", f"value_{place}"))
+        chunks = chunks.join(entries, f"key_{place}", "left")
 
-    def at_first_element(name: str, kind: DataType) -> Column:
+    def in_first_chunk(name: str, kind: DataType) -> Column:
         # Spark takes quadratic time to write a run of null arrays to Arrow.
         blank = F.array() if isinstance(kind, ArrayType) else None
         return F.when(F.col("position") == 0, F.col(name)).otherwise(blank).alias(name)
 
-    return (
-        rows.toDF(*map(renamed.get, rows.columns))
-        .select(*names, F.posexplode_outer("keys").alias("position", "key"))
-        .join(F.broadcast(lookup.toDF("key", "value")), "key", "left")
-        .fillna({"position": 0})
-        .select("position", "value", *map(at_first_element, names, [it.dataType for it in others]))
-    )
+    values = F.slice(F.array(*[f"value_{place}" for place in range(_CHUNK)]), 1, F.col("length"))
+    carried = map(in_first_chunk, names, [column.dataType for column in others])
+    return chunks.select("position", values.alias("values"), *carried)
 
 
 def _carried(batch: pa.RecordBatch, bounds: np.ndarray) -> list[pa.Array]:
@@ -175,21 +186,18 @@ def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
 
 
 def _assemble_ids(batches: Batches) -> Batches:
+    """Fill the gaps among each document's common words with its rare ones, in order."""
     for batch, bounds in whole_groups(batches):
-        (doc_ids, rare), packed = _carried(batch, bounds), batch["value"].cast(pa.binary())
-        # A gap in a document without rare words is the null element of an empty text.
-        has_rare = np.repeat(rare.is_valid().to_numpy(zero_copy_only=False), np.diff(bounds))
-        gaps = pc.and_(packed.is_null(), has_rare)
-        if gaps.true_count != len(rare.flatten()):
+        doc_ids, rare = _carried(batch, bounds)
+        common, rare = (lists.flatten().cast(pa.binary()) for lists in (batch["values"], rare))
+        if common.null_count != len(rare):
             raise ValueError("the word table was made from other documents")
-        filled = pc.replace_with_mask(packed, gaps, rare.flatten().cast(pa.binary()))
-        ids = concatenated(filled.fill_null(b""), bounds)
+        packed = pc.replace_with_mask(common, common.is_null(), rare)
+        ids = concatenated(packed, bounds_of(batch["values"].value_lengths())[bounds])
         yield pa.record_batch({"doc_id": doc_ids, **id_columns(ids)})
 
 
 def _assemble_texts(names: list[str], batches: Batches) -> Batches:
     for batch, bounds in whole_groups(batches):
-        pieces = batch["value"].cast(pa.string())
-        known_before = bounds_of(pieces.is_valid().to_numpy(zero_copy_only=False))
-        texts = pc.binary_join(lists_of(pieces.drop_null(), known_before[bounds]), " ")
-        yield pa.record_batch([*_carried(batch, bounds), texts], names)
+        spaced = pc.binary_join(lists_of(batch["values"].cast(pa.string()), bounds), "")
+        yield pa.record_batch([*_carried(batch, bounds), pc.utf8_slice_codeunits(spaced, 1)], names)
