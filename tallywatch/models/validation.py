@@ -13,6 +13,7 @@ from tallywatch.functions.measures import is_fraud
 from tallywatch.models.classifiers import BoostedTrees, Classifier
 from tallywatch.models.features import examples
 from tallywatch.models.splitting import stratified_folds
+from tallywatch.models.training_set import TrainingSet
 from tallywatch.operators import curves
 from tallywatch.schema import BOOLEAN, DOUBLE, INTEGER, LONG, RAW_COLUMNS, struct
 from tallywatch.session import map_concurrently
@@ -59,10 +60,11 @@ def tune_boosting(
         for depth, weight in sorted(product(depths, fraud_weights))
     ]
     trials = list(product(range(len(settings)), range(1, folds + 1)))
+    others = {fold: TrainingSet(rows.where(F.col("fold") != fold)) for fold in range(1, folds + 1)}
 
     def held_out_scores(trial: tuple[int, int]) -> DataFrame:
         setting, fold = trial
-        model = settings[setting].fit(rows.where(F.col("fold") != fold))
+        model = settings[setting].fit_on(others[fold])
         return model.score(rows.where(F.col("fold") == fold)).withColumn("setting", F.lit(setting))
 
     scores = reduce(DataFrame.unionByName, map_concurrently(spark, held_out_scores, trials))
