@@ -221,6 +221,20 @@ def bpe_round_trip(
     return in_waves(documents, lambda share: digests(words.encode(share), tokenizer_file), waves)
 
 
+JOBS = (
+    substring_dedup,
+    near_dedup,
+    line_dedup,
+    quality_classifier,
+    token_counts,
+    quality_rules,
+    decontamination,
+    license_scan,
+    token_output,
+    bpe_round_trip,
+)
+
+
 def digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Decode a result of ``word_bpe.encode``, and replace both forms by their SHA-256."""
     hashed = encoded.withColumn("ids_sha256", F.sha2("id_bytes", 256)).drop("id_bytes")

@@ -14,23 +14,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallywatch.llm import jobs, shuffles
+from tallywatch.llm.__main__ import main
 from tallywatch.llm.corpus import read_corpus_table
 from tests.comparing import assert_same_rows, sql_of
 from tests.llm.corpora import collect_results, documents, edited, odd_rows, prose
 
-JOBS = [
-    jobs.substring_dedup,
-    jobs.near_dedup,
-    jobs.line_dedup,
-    jobs.quality_classifier,
-    jobs.token_counts,
-    jobs.quality_rules,
-    jobs.decontamination,
-    jobs.license_scan,
-    jobs.token_output,
-    jobs.bpe_round_trip,
-    corpus_pipeline.run,
-]
+JOBS = [*jobs.JOBS, corpus_pipeline.run]
 
 
 def write_tables(spark, folder: Path, rows, good_ids=(), items=()) -> str:
@@ -106,6 +95,14 @@ def test_no_step_of_a_built_in_job_runs_python_or_pairs_rows(spark, sample_dir,
         assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_the_command_line_stores_a_result_beside_its_token_files(spark, tmp_path, byte_ids):
+    folder = write_tables(spark, tmp_path, [(1, "two words")])
+    main(["token_output", "--data", folder, "--output", folder])
+    result = spark.read.parquet(f"{folder}/token_output/result")
+    assert result.select("doc_id", "n_tokens").collect() == [(1, len(byte_ids("two words")) + 1)]
+    assert len(list(tmp_path.glob("token_output/segments/*.dac"))) == 1
+
+
 def test_the_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
     rows, wanted = spark.range(100_000), spark.range(0, 100_000, 50)
     passed = {row.id for row in shuffles.narrowed(rows, wanted, "id").collect()}
