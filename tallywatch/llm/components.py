@@ -16,12 +16,18 @@ def as_stars(links: DataFrame) -> DataFrame:
     moves to the parents of its two ends (Liu and Tarjan, 2019). Paths halve in every pass.
     """
     links = store(links.select("high", "low").distinct())
-    moving = not links.isEmpty()
-    while moving:
+    while not _are_stars(links):
         rewired = _rewire(links)
         release(links)
-        links, moving = rewired, not rewired.where("moved").isEmpty()
-    return links.select("high", "low")
+        links = rewired
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node with a link downwards has no other link."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    return nodes.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
 
 
 @frees_scratch
@@ -33,11 +39,6 @@ def _rewire(links: DataFrame) -> DataFrame:
         links.join(parents, "high")
         .join(parents.toDF("low", "parent_of_low"), "low", "left")
         .where(one != other)
-        .select(
-            F.greatest(one, other).alias("high"),
-            F.least(one, other).alias("low"),
-            ((one != F.col("high")) | (other != F.col("low"))).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
+        .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+        .distinct()
     )
