@@ -11,15 +11,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.corpus import (
-    document_key,
-    indexes,
-    split_at_spaces,
-    whole_text,
-    with_findings,
-    without,
-)
-from tallywatch.llm.shuffles import narrowed, store
+from tallywatch.llm.corpus import document_key, indexes, split_at_spaces, whole_text, with_findings
+from tallywatch.llm.shuffles import narrowed, store, without
 from tallywatch.sources.folders import frees_scratch
 
 # The space and a-z come first because they settle most characters without a Unicode lookup.

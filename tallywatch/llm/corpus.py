@@ -47,21 +47,15 @@ def with_findings(
     """Add or replace columns of ``documents`` from what was found out about some of them.
 
     ``findings`` has at most one row per ``document`` key. ``columns`` gets that row as a struct,
-    which is null for the other documents.
+    which is null for the other documents. Findings grow with the corpus, so they are joined by
+    shuffle at every size.
     """
     key, found = spare_name(), spare_name()
     packed = findings.select(F.col("document").alias(key), F.struct("*").alias(found))
-    joined = documents.withColumn(key, document_key()).join(packed, key, "left")
+    joined = documents.withColumn(key, document_key()).join(packed.hint("merge"), key, "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(key, found)
 
 
-def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose key is not in the ``document`` column of ``unwanted``."""
-    key = spare_name()
-    keys = unwanted.select(F.col("document").alias(key))
-    return documents.withColumn(key, document_key()).join(keys, key, "left_anti").drop(key)
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once.
 

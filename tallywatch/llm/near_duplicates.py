@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.clustering import BLOCK_SHINGLES, cluster_texts
-from tallywatch.llm.corpus import NO_ID, document_key, with_findings, without
-from tallywatch.llm.shuffles import store
+from tallywatch.llm.corpus import NO_ID, document_key, with_findings
+from tallywatch.llm.shuffles import store, without
 from tallywatch.llm.sketches import SetSketch
 from tallywatch.sources.folders import frees_scratch
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.llm.corpus import document_key, spare_name
 from tallywatch.session import settings
 from tallywatch.sources.folders import frees_scratch, materialize
 
@@ -39,26 +40,18 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     This is a Bloom filter of at most ``FILTER_WORDS`` rows, however many keys are wanted. Too many
     keys only let more rows through, so an exact join must follow.
     """
+    return _sifted(rows, wanted, key)[0]
 
-    def probe(frame: DataFrame, *kept: str) -> DataFrame:
-        drawn = F.col("_drawn")
-        bits = [
-            F.call_function("shiftleft", F.lit(1).cast("long"), _bits_of(drawn, shift, 6))
-            for shift in (40, 46, 52)
-        ]
-        return frame.withColumn("_drawn", F.xxhash64(key)).select(
-            *kept,
-            drawn.bitwiseAND(FILTER_WORDS - 1).alias("_word"),
-            reduce(lambda some, more: some.bitwiseOR(more), bits).alias("_bits"),
-        )
-
-    words = probe(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    return (
-        probe(rows, *rows.columns)
-        .join(F.broadcast(words), "_word")
-        .where(F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits"))
-        .select(*rows.columns)
-    )
+
+def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose key is not in the ``document`` column of ``unwanted``.
+
+    Those that the Bloom filter clears stay where they are, so few removals shuffle little text.
+    """
+    key = spare_name()
+    keys = unwanted.select(F.col("document").alias(key))
+    suspects, cleared = _sifted(documents.withColumn(key, document_key()), keys, key)
+    return cleared.drop(key).union(suspects.join(keys.hint("merge"), key, "left_anti").drop(key))
 
 
 def recurring(rows: DataFrame, key: str) -> DataFrame:
@@ -93,5 +86,25 @@ def in_waves(documents: DataFrame, job: Callable[[DataFrame], DataFrame], waves:
     return reduce(lambda done, more: done.unionByName(more), map(run, range(waves)))
 
 
+def _sifted(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a Bloom filter of the wanted keys, and the others."""
+    drawn, word, filled = spare_name(), spare_name(), spare_name()
+    one = F.lit(1).cast("long")
+    bits = reduce(
+        lambda some, more: some.bitwiseOR(more),
+        [F.call_function("shiftleft", one, _bits_of(F.col(drawn), at, 6)) for at in (40, 46, 52)],
+    )
+
+    def hashed(frame: DataFrame) -> DataFrame:
+        with_hash = frame.withColumn(drawn, F.xxhash64(key))
+        return with_hash.withColumn(word, F.col(drawn).bitwiseAND(FILTER_WORDS - 1))
+
+    words = hashed(wanted).groupBy(word).agg(F.bit_or(bits).alias(filled))
+    probed = hashed(rows).join(F.broadcast(words), word, "left")
+    passes = F.col(filled).bitwiseAND(bits) == bits
+    passing, others = probed.where(passes), probed.where(~passes.eqNullSafe(True))
+    return passing.drop(drawn, word, filled), others.drop(drawn, word, filled)
+
+
 def _bits_of(value: Column, shift: int, count: int) -> Column:
     return F.shiftright(value, shift).bitwiseAND(2**count - 1).cast("int")
