@@ -48,10 +48,12 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 
     Those that the Bloom filter clears stay where they are, so few removals shuffle little text.
     """
-    key = spare_name()
-    keys = unwanted.select(F.col("document").alias(key))
+    key, listed = spare_name(), spare_name()
+    keys = unwanted.select(F.col("document").alias(key), F.lit(True).alias(listed))
     suspects, cleared = _sifted(documents.withColumn(key, document_key()), keys, key)
-    return cleared.drop(key).union(suspects.join(keys.hint("merge"), key, "left_anti").drop(key))
+    # The optimiser would move an anti join ahead of the filter, and so shuffle every text.
+    acquitted = suspects.join(keys.hint("merge"), key, "left").where(F.col(listed).isNull())
+    return cleared.drop(key).union(acquitted.drop(key, listed))
 
 
 def recurring(rows: DataFrame, key: str) -> DataFrame:

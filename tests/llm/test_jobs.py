@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallywatch.llm import jobs, shuffles
 from tallywatch.llm.__main__ import main
-from tallywatch.llm.corpus import read_corpus_table
+from tallywatch.llm.corpus import document_key, read_corpus_table
 from tests.comparing import assert_same_rows, sql_of
 from tests.llm.corpora import collect_results, documents, edited, odd_rows, prose
 
@@ -109,6 +109,15 @@ def test_the_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
     assert passed >= set(range(0, 100_000, 50)) and len(passed) < 2_100
 
 
+def test_dropping_documents_shuffles_only_those_that_pass_the_filter(spark):
+    corpus = documents(spark, [(n, "text") for n in range(10)])
+    unwanted = corpus.where("doc_id > 0").select(document_key().alias("document"))
+    rest = shuffles.without(corpus, unwanted)
+    plan = rest._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"strategy=(\w+)", plan) == ["broadcast", "merge", "broadcast"]
+    assert rest.collect() == [(0, "text")]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch, word_round_trip):
     def page(seed: int) -> str:
         return "\n".join(prose((seed, line), 60) for line in range(1 + seed % 5))
