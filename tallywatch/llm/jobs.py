@@ -218,7 +218,11 @@ def bpe_round_trip(
     documents = _documents(spark, data_dir)
     tokenizer_file = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     words = word_bpe.WordTable.of(documents, tokenizer_file)
-    return in_waves(documents, lambda share: digests(words.encode(share), tokenizer_file), waves)
+
+    def round_trip(share: DataFrame) -> DataFrame:
+        return digest_decoded(digest_ids(words.encode(share)), tokenizer_file)
+
+    return in_waves(documents, round_trip, waves)
 
 
 JOBS = (
@@ -235,10 +239,14 @@ JOBS = (
 )
 
 
-def digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Decode a result of ``word_bpe.encode``, and replace both forms by their SHA-256."""
-    hashed = encoded.withColumn("ids_sha256", F.sha2("id_bytes", 256)).drop("id_bytes")
-    decoded = word_bpe.decode(hashed, tokenizer_file)
+def digest_ids(encoded: DataFrame) -> DataFrame:
+    """Replace ``id_bytes`` by their SHA-256."""
+    return encoded.withColumn("ids_sha256", F.sha2("id_bytes", 256)).drop("id_bytes")
+
+
+def digest_decoded(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Replace ``ids`` by the SHA-256 of the text that they decode to."""
+    decoded = word_bpe.decode(encoded, tokenizer_file)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
