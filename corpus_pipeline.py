@@ -53,11 +53,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@frees_scratch
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, with digests of them and their decoding. A null text has none."""
     tokenizer_file = tokenizer_path(jobs.WORD_TOKENIZER)
     encoded = word_bpe.encode(docs, tokenizer_file)
-    return jobs.digests(encoded.withColumn("token_ids", F.col("ids")), tokenizer_file)
+    # Stored, so that a task needs one Python worker and not one for each direction.
+    stored = store(jobs.digest_ids(encoded))
+    return jobs.digest_decoded(stored.withColumn("token_ids", F.col("ids")), tokenizer_file)
 
 
 STAGES = [
