@@ -12,7 +12,7 @@ from tallywatch.functions.measures import is_fraud, money_total, ratio, total
 from tallywatch.functions.roles import account_pair, both_roles, is_sender
 from tallywatch.operators.joins import PinnedRows, lookup_join, measured
 from tallywatch.schema import INTEGER, TEXT, struct
-from tallywatch.sources.batch_tables import BUCKET_BYTES, KeyedTable, UpsertTable
+from tallywatch.sources.batch_tables import BUCKET_BYTES, KeyedTable
 from tallywatch.sources.folders import frees_scratch, materialize, release, scratch_folder
 
 # The step from which an account passes stolen money on, and what that was taken to be before.
@@ -85,25 +85,21 @@ def money_trail(transactions: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> Da
         .select("nameorig", "namedest", "step", F.col("isfraud").eqNullSafe(1).alias("direct"))
     )
     transfers = KeyedTable(spark, scratch_folder(spark), rows.schema, account, None, bucket_bytes)
-    reached = UpsertTable(spark, scratch_folder(spark), _REACHED, account, None, bucket_bytes)
+    reached = KeyedTable(spark, scratch_folder(spark), _REACHED, account, None, bucket_bytes)
     transfers.write(None, rows)
 
     passes_it_on = F.col("step") >= F.col("since")
-    is_news = F.coalesce(F.col("step") < F.col("known_since"), F.lit(True))
     tainted = transfers.read().where("direct")
     while True:
-        receivers = tainted.groupBy(F.col("namedest").alias("nameorig"))
-        arrivals = receivers.agg(F.min("step").alias("step"))
-        known = reached.read_keys(arrivals.select(*account)).select(*account, "since")
-        compared = arrivals.join(known.toDF(*account, "known_since"), account, "left")
-        reached.write(None, compared.where(is_news).withColumnRenamed("step", "since"))
+        reached.write(None, _earlier_arrivals(tainted, reached))
         frontier = reached.read_latest()
         if not frontier.inputFiles():
             break
         onward = lookup_join(transfers.read_buckets(frontier), frontier, account)
-        tainted = onward.where(~F.col("direct") & passes_it_on & is_news)
+        tainted = onward.where(~F.col("direct") & passes_it_on & _is_news("step"))
+    earliest = reached.read().groupBy(*account).agg(F.min("since").alias("since"))
     return (
-        lookup_join(transfers.read(), reached.read(), account, "left")
+        lookup_join(transfers.read(), earliest, account, "left")
         .where(F.col("direct") | passes_it_on)
         .groupBy(F.col("namedest").alias("account"))
         .agg(
@@ -167,6 +163,26 @@ def risk_spread(
     )
 
 
+def _earlier_arrivals(tainted: DataFrame, reached: KeyedTable) -> DataFrame:
+    """The receivers of ``tainted`` transfers that were not reached yet, or only at a later step.
+
+    One aggregate finds and compares both steps, so a hop has a single shuffle, and the many
+    transfers to a hub are boiled down before it.
+    """
+    arrivals = tainted.select("namedest", "step").toDF("nameorig", "since")
+    known = reached.read_buckets(arrivals).select("nameorig", F.col("since").alias("known_since"))
+    return (
+        arrivals.unionByName(known, allowMissingColumns=True)
+        .groupBy("nameorig")
+        .agg(F.min("since").alias("since"), F.min("known_since").alias("known_since"))
+        .where(_is_news("since"))
+    )
+
+
+def _is_news(step: str) -> Column:
+    return F.col("known_since").isNull() | (F.col(step) < F.col("known_since"))
+
+
 def _transfers(transactions: DataFrame) -> DataFrame:
     moves_money = (F.col("type") == "TRANSFER") & (F.col("amount") > 0)
     return transactions.where(moves_money & _has_both_accounts())

@@ -161,9 +161,10 @@ class KeyedTable(AppendTable):
 
     def _buckets_of(self, keys: DataFrame) -> dict[int, list]:
         buckets = self._latest().buckets
-        numbers = keys.select(self._bucket(len(buckets))).distinct()
-        touched = [row[0] for row in numbers.collect()] if len(buckets) > 1 else [0]
-        return {number: buckets[number] for number in touched}
+        if len(buckets) == 1:
+            return dict(enumerate(buckets))
+        touched = keys.select(self._bucket(len(buckets))).distinct().collect()
+        return {number: buckets[number] for (number,) in touched}
 
     def _bucket(self, count: int) -> Column:
         typed = [F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by]

@@ -208,5 +208,6 @@ def _new_folder(spark: SparkSession, purpose: str) -> str:
 
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path for a location, be it local, HDFS or an object store."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    # By its full name the class is found in one call to the JVM, not in one for each package.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tallywatch.operators import network
-from tallywatch.sources.batch_tables import KeyedTable, UpsertTable
+from tallywatch.sources.batch_tables import KeyedTable
 from tests.builders import frame, transfer
 from tests.comparing import assert_same_rows
 
@@ -49,7 +49,7 @@ def test_a_hop_along_a_long_trail_handles_only_its_frontier(spark, monkeypatch):
     hops = 25
     chain = [transfer(f"C{n}", f"C{n + 1}", n, isfraud=int(n == 0)) for n in range(hops)]
     others = [transfer(f"X{n}", f"Y{n}") for n in range(3000)]
-    write, read_buckets, written, read = UpsertTable.write, KeyedTable.read_buckets, [], []
+    write, read_buckets, written, read = KeyedTable.write, KeyedTable.read_buckets, [], []
 
     def watched_write(table, batch, rows):
         write(table, batch, rows)
@@ -60,11 +60,11 @@ def test_a_hop_along_a_long_trail_handles_only_its_frontier(spark, monkeypatch):
         read.append(rows.count())
         return rows
 
-    monkeypatch.setattr(UpsertTable, "write", watched_write)
+    monkeypatch.setattr(KeyedTable, "write", watched_write)
     monkeypatch.setattr(KeyedTable, "read_buckets", watched_read)
     trail = network.money_trail(frame(spark, chain + others), bucket_bytes=16_000)
     assert_same_rows(trail.collect(), [(f"C{n + 1}", n, 1, n == 0) for n in range(hops)])
-    assert written == [1] * hops + [0] and max(read) < 1000
+    assert written == [len(chain + others), *[1] * hops, 0] and max(read) < 1000
 
 
 def test_risk_follows_the_amounts_and_returns_to_the_seed(spark):
