@@ -30,7 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occurred before, and bring ``n_chars`` up to date.
+    """Delete repeated lines and runs of lines of three or more words, and update ``n_chars``.
 
     A document that loses all its words goes. Null and empty texts have nothing to lose and stay.
     """

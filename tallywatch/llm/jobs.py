@@ -65,7 +65,7 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that occurred before."""
+    """Each text without the lines and runs of lines, of three or more words, seen before."""
     return remove_repeated_lines(_documents(spark, data_dir))
 
 
@@ -74,15 +74,20 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
 ), contents AS (
-    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
+    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content,
+           len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n_words
     FROM lines WHERE content <> ''
-), runs AS (
-    SELECT doc_id, number AS first_line, max(number) OVER three AS last_line,
-           list(content) OVER three AS run
+), ahead AS (
+    SELECT doc_id, list(number) OVER three AS numbers, list(content) OVER three AS texts,
+           list(n_words) OVER three AS counts
     FROM contents
     WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, numbers[1] AS first_line, numbers[n] AS last_line, texts[1:n] AS run,
+           list_sum(counts[1:n]) AS n_words
+    FROM ahead, generate_series(1, 3) AS lengths(n) WHERE n <= len(texts)
 ), later AS (
-    FROM runs WHERE len(run) = 3
+    FROM runs WHERE n_words >= 3
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS number, true AS gone

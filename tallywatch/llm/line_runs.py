@@ -1,5 +1,6 @@
 """Removing repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
+Single lines and pairs of lines are too short to winnow, and are looked up by their own hashes.
 Everything here is a built-in Spark function; no Python runs on the executors.
 """
 
@@ -22,8 +23,14 @@ _PADDING = " \t\x0b\x0c\r"
 
 
 @frees_scratch
-def remove_repeated_lines(documents: DataFrame, min_run: int = 3, window: int = 2) -> DataFrame:
-    """Delete from ``text`` every run of at least ``min_run`` lines that occurred before.
+def remove_repeated_lines(
+    documents: DataFrame, min_run: int = 3, window: int = 2, min_words: int = 3
+) -> DataFrame:
+    """Delete from ``text`` the lines that occurred before, and keep their first occurrence.
+
+    A repeated run of at least ``min_run`` lines always goes. A repeated line or pair of lines goes
+    if it has at least ``min_words`` words, since fewer may agree by chance. With the defaults, that
+    is every repeat of whole lines that has three or more words.
 
     Lines are compared without the blanks around them. Blank lines are not counted or compared, and
     go only if they lie inside a deleted run. ``n_lines`` and ``n_removed_lines`` are added.
@@ -43,7 +50,7 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = 3, window: int =
     """
     return with_findings(
         documents,
-        _repeated_lines(documents, min_run, window),
+        _repeated_lines(documents, min_run, window, min_words),
         lambda found: {
             "text": _remaining_text(found),
             "n_lines": F.size(_lines()).cast("long"),
@@ -53,7 +60,9 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = 3, window: int =
 
 
 @frees_scratch
-def drop_repeated_lines(documents: DataFrame, min_run: int = 3, window: int = 2) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_run: int = 3, window: int = 2, min_words: int = 3
+) -> DataFrame:
     """:func:`remove_repeated_lines` without the counts, and without rows that lose every word."""
     emptied = spare_name()
 
@@ -61,18 +70,21 @@ def drop_repeated_lines(documents: DataFrame, min_run: int = 3, window: int = 2)
         rest = _remaining_text(found)
         return {"text": rest, emptied: found.isNotNull() & ~rest.rlike(f"[^{BLANKS}]")}
 
-    cleaned = with_findings(documents, _repeated_lines(documents, min_run, window), rewritten)
+    repeated = _repeated_lines(documents, min_run, window, min_words)
+    cleaned = with_findings(documents, repeated, rewritten)
     return cleaned.where(~F.col(emptied)).drop(emptied)
 
 
-def _repeated_lines(documents: DataFrame, min_run: int, window: int) -> DataFrame:
+def _repeated_lines(documents: DataFrame, min_run: int, window: int, min_words: int) -> DataFrame:
     """The numbers of the ``lines`` to delete, for each ``document`` that has any."""
     if not 1 <= window <= min_run:
         raise ValueError("the window must be between 1 and min_run")
     fingerprints = bind(_content_lines(), lambda lines: _fingerprints(lines, min_run, window))
     keyed = documents.select(document_key().alias("document"), "text")
     matches = recurring(store(keyed.select("document", F.inline(fingerprints))), "fingerprint")
-    runs = store(matches.select("document", F.inline(_extensions(F.col("context"), min_run))))
+    long_runs = matches.select("document", F.inline(_extensions(F.col("context"), min_run)))
+    short_runs = recurring(store(keyed.select("document", F.inline(_short_runs(min_words)))), "run")
+    runs = store(long_runs.unionByName(short_runs.drop("occurrences")))
     return store(
         with_is_later(runs, "run", F.struct("document", "first"))
         .where("is_later")
@@ -128,6 +140,24 @@ def _extensions(context: Column, min_run: int) -> Column:
     )
 
 
+def _short_runs(min_words: int) -> Column:
+    """Like :func:`_extensions`, for each line and pair of lines of at least ``min_words`` words."""
+
+    def counted(line: Column) -> Column:
+        # Counting can stop once a line has enough words.
+        return F.size(F.split(F.btrim(line, F.lit(_PADDING)), f"[{BLANKS}]+", min_words))
+
+    def runs(lines: Column, words: Column) -> Column:
+        singles, pairs = _extensions(lines, 1), _extensions(lines, 2)
+        return F.concat(
+            F.filter(singles, lambda run: words[run["first"]] >= min_words),
+            F.filter(pairs, lambda run: words[run["first"]] + words[run["last"]] >= min_words),
+        )
+
+    counts = F.transform(_lines(), counted)
+    return bind(_content_lines(), lambda lines: bind(counts, lambda words: runs(lines, words)))
+
+
 def _remaining_text(found: Column) -> Column:
     def rest(lines: Column) -> Column:
         numbers = F.array_except(indexes(F.size(lines)), found["lines"])

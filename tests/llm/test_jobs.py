@@ -130,6 +130,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch, w
         (302, edited(page(1), [30])),
         (303, page(0)),
         (304, f"{page(304)} {question}"),
+        (305, edited(page(6), [30, 90])),
+        (306, edited(page(5), [30])),
     ]
     rows = [*clean, *junk, *planted, *odd_rows()]
     folder = write_tables(spark, tmp_path, rows, range(0, 200, 2), [(1, question)])
@@ -149,8 +151,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch, w
     result = corpus_pipeline.run(spark, folder)
 
     left = [sorted(doc_id for doc_id, _ in docs if doc_id in range(200, 400)) for docs in inputs]
-    assert left[1:] == [[300, 301, 302, 303, 304], [301, 302, 303, 304], [301, 304], [301]]
-    assert {*clean, (301, prose("own", 80))} <= set(inputs[-1])
+    assert left[1:] == [[*range(300, 307)], [301, 302, 304, 305, 306], [301, 302, 304], [301, 302]]
+    edited_line = edited(prose((1, 0), 60), [30])
+    assert {*clean, (301, prose("own", 80)), (302, edited_line)} <= set(inputs[-1])
     assert_same_rows(
         result.drop("token_ids").collect(),
         [(doc_id, *digests(*word_round_trip(text))) for doc_id, text in inputs[-1]],

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallywatch.llm.line_runs import remove_repeated_lines
+from tallywatch.llm.line_runs import drop_repeated_lines, remove_repeated_lines
 from tallywatch.llm.passages import remove_repeated_passages
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import ascii_words, repeated_lines, surviving_words
@@ -66,3 +66,24 @@ def test_a_run_is_extended_both_ways_and_shorter_ones_stay(spark):
     rows = [(1, "a\nb\nc\nd\ne"), (2, "x\n\na\n b\n\nc\nd\ne\ny"), (3, "a\nb\nx\nd\ne")]
     result = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text")
     assert_same_rows(result.collect(), [rows[0], (2, "x\n\ny"), rows[2]])
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_lines, drop_repeated_lines])
+def test_one_or_two_repeated_lines_go_if_they_have_three_words(spark, as_if_large, operator):
+    # These page fragments are made up for the test.
+    footer, page = "All rights reserved.", f"{prose(1, 200)}\n\n{prose(2, 200)}"
+    texts = [
+        (f"Yes.\n{footer}\nRead more\nHome", f"Yes.\n{footer}\nRead more\nHome"),
+        (f"one\n\t{footer} \r\ntwo", "one\ntwo"),
+        ("three\nRead more\n\nHome\nfour", "three\nfour"),
+        ("Yes.\nfive\n Read more ", "Yes.\nfive\n Read more "),
+        ("said\tit  twice\nsix\nsaid\tit  twice", "said\tit  twice\nsix"),
+        (page, page),
+        (page, ""),
+    ]
+    rows = [(n, text) for n, (text, _) in enumerate(texts)]
+    keeps_emptied = operator is remove_repeated_lines
+    assert_same_rows(
+        operator(documents(spark, rows)).select("doc_id", "text").collect(),
+        [(n, rest) for n, (_, rest) in enumerate(texts) if rest or keeps_emptied],
+    )
