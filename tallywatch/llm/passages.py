@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallywatch.llm.batches import apply_to_texts, bounds_of
 from tallywatch.llm.clustering import cluster_texts
 from tallywatch.llm.corpus import BLANKS, document_key, with_findings
+from tallywatch.llm.short_lines import nearly_repeated_spans
 from tallywatch.llm.shuffles import store
 from tallywatch.llm.sketches import MinHash
 from tallywatch.llm.verbatim import repeated_spans
@@ -25,22 +26,27 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut repeated passages out of ``text``, and keep the first occurrence of each.
 
-    Two kinds of passage go, both of at least ``min_words`` words and compared with A-Z as a-z:
+    Three kinds of passage go, all of at least ``min_words`` words and compared with A-Z as a-z:
 
     - Every paragraph but the first of its cluster; see :func:`repeated_paragraphs`.
     - Every run of words that occurred verbatim before. Such a run may be a small part of its
       paragraph or span several, where comparing whole paragraphs cannot see it.
+    - Every run of shorter lines that resembles an earlier one; see :func:`nearly_repeated_spans`.
 
     A line that loses all its words goes with its line end. ``n_removed_paragraphs`` counts the
-    first kind, ``n_removed_words`` both, and ``has_repeats`` says whether anything went.
+    first kind, ``n_removed_words`` all, and ``has_repeats`` says whether anything went.
 
     Null, empty and short texts come back as they are, and long ones are searched whole. Earlier
     means a smaller id, then an earlier word; a null id is last and a hash of the text breaks ties.
     Repeated rows are one document and share their result. An empty table stays empty. Other
     columns pass through unless they have one of the three new names.
     """
-    paragraphs = repeated_paragraphs(documents, min_words, MinHash(threshold, shingle_words))
-    spans = repeated_spans(documents.select(document_key().alias("document"), "text"), min_words)
+    sketch = MinHash(threshold, shingle_words)
+    texts = documents.select(document_key().alias("document"), "text")
+    paragraphs = repeated_paragraphs(documents, min_words, sketch)
+    spans = repeated_spans(texts, min_words).unionByName(
+        nearly_repeated_spans(texts, min_words, sketch)
+    )
     removals = store(
         paragraphs.select("document", "line")
         .unionByName(

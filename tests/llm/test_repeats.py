@@ -1,6 +1,7 @@
 """Removing repeated passages and repeated runs of lines."""
 
 import random
+from itertools import islice
 
 import pytest
 
@@ -45,6 +46,33 @@ def test_repeated_passages_go_and_their_first_occurrence_stays(spark, as_if_larg
     assert not by_id[1][-1] and not by_id[4][-1]
 
 
+def test_a_near_copy_made_of_short_lines_goes_and_the_text_around_it_stays(spark, as_if_large):
+    def wrapped(text: str, lengths: list[int]) -> str:
+        rest = iter(text.split())
+        return "\n".join(" ".join(islice(rest, length)) for length in lengths)
+
+    page, verse, items = prose("page", 96), prose("verse", 180), prose("items", 90)
+    own = wrapped(prose("own", 120), [1] * 120)
+    originals = [
+        (1, wrapped(page, [25, 48, 2, 21])),
+        (2, f"{prose('intro', 31)}\n{wrapped(verse, [9] * 20)}"),
+        (3, wrapped(items, [1] * 90)),
+        (4, wrapped(edited(page, range(5, 96, 12), "y"), [25, 48, 2, 21])),
+        (5, wrapped(prose("short", 49), [7] * 7)),
+        (6, "new\n" + wrapped(prose("short", 49), [7] * 7)),
+    ]
+    copies = [
+        (7, wrapped(edited(page, [25, 46]), [25, 48, 2, 21])),
+        (8, f"my own title\n{wrapped(edited(verse, [22, 67, 112, 157]), [9] * 20)}\nmy end"),
+        (9, f"{wrapped(edited(items, [45]), [1] * 90)}\n{own}"),
+    ]
+    result = remove_repeated_passages(documents(spark, [*originals, *copies]))
+    assert_same_rows(
+        result.select("doc_id", "text").collect(),
+        [*originals, (7, ""), (8, "my own title\nmy end"), (9, own)],
+    )
+
+
 @pytest.mark.parametrize(("min_run", "window"), [(3, 2), (1, 1), (5, 4)])
 def test_winnowing_finds_every_repeated_run(spark, as_if_large, min_run, window):
     rng = random.Random(min_run)
