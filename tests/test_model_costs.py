@@ -5,8 +5,9 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import DataFrame
 
-from tallywatch.models import layout
-from tallywatch.models.classifiers import BoostedTrees
+from tallywatch.models import classifiers, layout
+from tallywatch.models.classifiers import BoostedTrees, RandomForest
+from tallywatch.models.registry import ModelRegistry
 from tallywatch.models.training_set import TrainingSet
 from tests.builders import frame, transaction
 
@@ -30,3 +31,17 @@ def test_boosting_spreads_all_rows_over_few_tasks(payments, monkeypatch):
     assert rows.rdd.getNumPartitions() == 12
     assert rows.groupBy().sum("weight").first()[0] == 650
     assert layout.task_count(100_000_000, 2_500, most_tasks=12) == 50
+
+
+def test_a_forest_grown_in_groups_is_one_model_of_distinct_trees(payments, monkeypatch, tmp_path):
+    join = MagicMock(wraps=classifiers._one_forest)
+    monkeypatch.setattr(classifiers, "_one_forest", join)
+    monkeypatch.setattr(classifiers, "_ROWS_TIMES_TREES_PER_FIT", 2_000)
+    registry = ModelRegistry(payments.sparkSession, str(tmp_path))
+    registry.save(RandomForest(trees=10, max_depth=4, features_per_split=12).fit(payments))
+
+    assert [part.getNumTrees for part in join.call_args.args[1]] == [3, 3, 2, 2]
+    forest = registry.load().classifier
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getSeed()) == (10, 4, 42)
+    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 10
+    assert forest.featureImportances.toArray().sum() == pytest.approx(1)
