@@ -4,8 +4,9 @@ from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallywatch.models import classifiers, layout
+from tallywatch.models import classifiers, layout, promotion
 from tallywatch.models.classifiers import BoostedTrees, RandomForest
 from tallywatch.models.registry import ModelRegistry
 from tallywatch.models.training_set import TrainingSet
@@ -45,3 +46,22 @@ def test_a_forest_grown_in_groups_is_one_model_of_distinct_trees(payments, monke
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getSeed()) == (10, 4, 42)
     assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 10
     assert forest.featureImportances.toArray().sum() == pytest.approx(1)
+
+
+def test_a_challenger_does_not_rank_the_feed_again_in_each_scan(payments, monkeypatch, tmp_path):
+    stump, plans = BoostedTrees(trees=1, max_depth=1), []
+
+    def watched(rows: DataFrame) -> TrainingSet:
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return TrainingSet(rows)
+
+    monkeypatch.setattr(promotion, "TrainingSet", watched)
+    registry = ModelRegistry(payments.sparkSession, str(tmp_path))
+    registry.save(stump.fit(payments))
+    number = F.col("amount").cast("long")
+    feed = payments.distinct().withColumns({"txn_id": number, "sent_at": number.cast("timestamp")})
+    trial = promotion.challenge(registry, stump, payments, feed).collect()
+
+    assert "Window" not in plans[0]
+    assert sorted(row.txn_id for row in trial) == list(range(481, 601))
+    assert {row.train_rows for row in trial} == {650 + 480}
