@@ -5,29 +5,16 @@ the feature that was split on (Saabas, 2014). Summed over all trees, the credits
 the model's starting point to the transaction's log-odds of fraud.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.outcomes import is_alert
 from tallywatch.models.classifiers import FraudModel
+from tallywatch.models.trees import Tree, read_trees
 from tallywatch.schema import FEATURES
 from tallywatch.session import portable
-from tallywatch.sources.folders import scratch_folder
-
-
-@dataclass(frozen=True)
-class _Tree:
-    """Arrays indexed by node, with node 0 as the root. A leaf has ``left`` -1."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    log_odds: np.ndarray
 
 
 def explain_alerts(model: FraudModel, transactions: DataFrame, reasons: int = 3) -> DataFrame:
@@ -36,7 +23,7 @@ def explain_alerts(model: FraudModel, transactions: DataFrame, reasons: int = 3)
     ``feature_1`` has the largest ``effect_1`` on the log-odds, and so on. The effects shown,
     ``other_effects`` and ``base_log_odds`` add up to the log-odds of ``score``.
     """
-    trees = _trees(transactions.sparkSession, model)
+    trees = read_trees(transactions.sparkSession, model.classifier)
 
     def effects(inputs: pd.DataFrame) -> pd.Series:
         return pd.Series(list(_credits(trees, inputs.to_numpy())))
@@ -59,42 +46,12 @@ def explain_alerts(model: FraudModel, transactions: DataFrame, reasons: int = 3)
             "alert.*",
             *shown,
             others.alias("other_effects"),
-            F.lit(sum(float(tree.log_odds[0]) for tree in trees)).alias("base_log_odds"),
+            F.lit(sum(float(tree.value[0, 0]) for tree in trees)).alias("base_log_odds"),
         )
     )
 
 
-def _trees(spark: SparkSession, model: FraudModel) -> list[_Tree]:
-    """The model's trees, read from its saved form because MLlib shows nodes in no other way.
-
-    Their size is set by the number of trees and their depth, not by the data.
-    """
-    path = f"{scratch_folder(spark)}/model"
-    model.classifier.save(path)
-    nodes = (
-        spark.read.parquet(f"{path}/data")
-        .selectExpr(
-            "treeID AS tree",
-            "nodeData.id",
-            "nodeData.split.featureIndex AS feature",
-            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-            "nodeData.leftChild AS left",
-            "nodeData.rightChild AS right",
-            "nodeData.prediction",
-        )
-        .toArrow()
-        .to_pandas()
-    )
-    # MLlib's boosted margin is half the log-odds.
-    weights = np.array(model.classifier.treeWeights)
-    nodes["log_odds"] = 2 * weights[nodes["tree"]] * nodes["prediction"]
-    return [
-        _Tree(**{name: tree[name].to_numpy() for name in _Tree.__annotations__})
-        for _, tree in nodes.sort_values("id").groupby("tree")
-    ]
-
-
-def _credits(trees: list[_Tree], inputs: np.ndarray) -> np.ndarray:
+def _credits(trees: list[Tree], inputs: np.ndarray) -> np.ndarray:
     """Walk all rows down each tree together, one level at a time."""
     credits = np.zeros(inputs.shape)
     for tree in trees:
@@ -104,6 +61,6 @@ def _credits(trees: list[_Tree], inputs: np.ndarray) -> np.ndarray:
             feature = tree.feature[nodes]
             goes_left = inputs[rows, feature] <= tree.threshold[nodes]
             children = np.where(goes_left, tree.left[nodes], tree.right[nodes])
-            credits[rows, feature] += tree.log_odds[children] - tree.log_odds[nodes]
+            credits[rows, feature] += tree.value[children, 0] - tree.value[nodes, 0]
             nodes = children
     return credits

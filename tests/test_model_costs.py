@@ -2,11 +2,13 @@
 
 from unittest.mock import MagicMock
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.models import classifiers, layout, promotion
+from tallywatch.models import classifiers, layout, promotion, trees
 from tallywatch.models.classifiers import BoostedTrees, RandomForest
 from tallywatch.models.registry import ModelRegistry
 from tallywatch.models.training_set import TrainingSet
@@ -65,3 +67,20 @@ def test_a_challenger_does_not_rank_the_feed_again_in_each_scan(payments, monkey
     assert "Window" not in plans[0]
     assert sorted(row.txn_id for row in trial) == list(range(481, 601))
     assert {row.train_rows for row in trial} == {650 + 480}
+
+
+@pytest.mark.parametrize(
+    "classifier",
+    [RandomForest(trees=7), BoostedTrees(trees=4), BoostedTrees(trees=2, max_depth=0)],
+)
+def test_trees_score_blocks_of_rows_as_mllib_scores_single_rows(payments, monkeypatch, classifier):
+    model = classifier.fit(payments.where("amount % 3 > 0"))
+    single = model.classifier.transform(model.inputs(payments))
+    expected = [row[0][1] for row in single.select(vector_to_array("probability")).collect()]
+
+    monkeypatch.setattr(trees, "_BLOCK_ROWS", 16)
+    monkeypatch.setattr(model.classifier, "transform", MagicMock(side_effect=AssertionError))
+    incomplete = frame(payments.sparkSession, [transaction(amount=None), transaction(type=None)])
+    scores = [row.score for row in model.score(payments.union(incomplete)).collect()]
+    assert np.allclose(scores[:-2], expected, rtol=0, atol=1e-14)
+    assert scores[-2:] == [None, None]
