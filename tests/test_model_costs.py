@@ -8,8 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.models import classifiers, layout, promotion, trees
+from tallywatch.models import classifiers, layout, promotion, training_set, trees
 from tallywatch.models.classifiers import BoostedTrees, RandomForest
+from tallywatch.models.holdout import Holdout
 from tallywatch.models.registry import ModelRegistry
 from tallywatch.models.training_set import TrainingSet
 from tests.builders import frame, transaction
@@ -25,6 +26,19 @@ def payments(spark) -> DataFrame:
     return frame(spark, rows + rows[:1] * 50)
 
 
+@pytest.fixture
+def samples(monkeypatch) -> list[list]:
+    """The sorted examples of every tree fit in the test."""
+    found, make_bins = [], training_set.quantile_bins
+
+    def watched(matrix, *arguments):
+        found.append(sorted(matrix.collect()))
+        return make_bins(matrix, *arguments)
+
+    monkeypatch.setattr(training_set, "quantile_bins", watched)
+    return found
+
+
 def test_boosting_spreads_all_rows_over_few_tasks(payments, monkeypatch):
     store = MagicMock(wraps=layout.checkpointed)
     monkeypatch.setattr(layout, "checkpointed", store)
@@ -84,3 +98,13 @@ def test_trees_score_blocks_of_rows_as_mllib_scores_single_rows(payments, monkey
     scores = [row.score for row in model.score(payments.union(incomplete)).collect()]
     assert np.allclose(scores[:-2], expected, rtol=0, atol=1e-14)
     assert scores[-2:] == [None, None]
+
+
+@pytest.mark.parametrize("kept", ["true", "isfraud = 0 OR amount = 599"])
+def test_a_split_yields_the_same_examples_without_a_second_sort(spark, samples, monkeypatch, kept):
+    rows = frame(spark, [transaction(amount=n % 600, isfraud=n % 2) for n in range(1, 700)])
+    holdout, stump = Holdout(rows.where(kept)), BoostedTrees(trees=1, max_depth=1, max_examples=90)
+    stump.fit(holdout.train)
+    monkeypatch.setattr(training_set, "stratified_sample", MagicMock(side_effect=AssertionError))
+    holdout.fit([stump])
+    assert samples[0] == samples[1] and len(samples[0]) == 90
