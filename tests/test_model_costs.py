@@ -13,6 +13,7 @@ from tallywatch.models.classifiers import BoostedTrees, RandomForest
 from tallywatch.models.holdout import Holdout
 from tallywatch.models.registry import ModelRegistry
 from tallywatch.models.training_set import TrainingSet
+from tallywatch.plans import training
 from tests.builders import frame, transaction
 
 
@@ -108,3 +109,11 @@ def test_a_split_yields_the_same_examples_without_a_second_sort(spark, samples,
     monkeypatch.setattr(training_set, "stratified_sample", MagicMock(side_effect=AssertionError))
     holdout.fit([stump])
     assert samples[0] == samples[1] and len(samples[0]) == 90
+
+
+def test_exporting_scores_sorts_the_history_once(payments, monkeypatch, tmp_path):
+    monkeypatch.setattr(training_set, "stratified_sample", MagicMock(side_effect=AssertionError))
+    payments.write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    stump = BoostedTrees(trees=1, max_depth=1, max_examples=90)
+    scored = training.score_transactions(payments.sparkSession, str(tmp_path), classifier=stump)
+    assert scored.where("fraud_score_xgb BETWEEN 0 AND 1").count() == 650
