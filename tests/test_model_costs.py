@@ -8,12 +8,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.models import classifiers, layout, promotion, training_set, trees
+from tallywatch.models import classifiers, layout, promotion, training_set, trees, validation
 from tallywatch.models.classifiers import BoostedTrees, RandomForest
 from tallywatch.models.holdout import Holdout
 from tallywatch.models.registry import ModelRegistry
+from tallywatch.models.splitting import stratified_folds
 from tallywatch.models.training_set import TrainingSet
 from tallywatch.plans import training
+from tests.brute_force import pairwise_auc
 from tests.builders import frame, transaction
 
 
@@ -117,3 +119,17 @@ def test_exporting_scores_sorts_the_history_once(payments, monkeypatch, tmp_path
     stump = BoostedTrees(trees=1, max_depth=1, max_examples=90)
     scored = training.score_transactions(payments.sparkSession, str(tmp_path), classifier=stump)
     assert scored.where("fraud_score_xgb BETWEEN 0 AND 1").count() == 650
+
+
+def test_tuning_sorts_once_and_matches_separate_fits(payments, samples, monkeypatch):
+    deeper = BoostedTrees(trees=1, max_depth=3, fraud_weight=1, max_examples=90)
+    rows, expected = stratified_folds(payments, 3), []
+    for fold in (1, 2, 3):
+        model = deeper.fit(rows.where(F.col("fold") != fold))
+        expected.append(pairwise_auc(model.score(rows.where(F.col("fold") == fold)).toPandas()))
+
+    monkeypatch.setattr(training_set, "stratified_sample", MagicMock(side_effect=AssertionError))
+    _, trials = validation.tune_boosting(payments, deeper, depths=(1, 3), fraud_weights=(1,))
+    found = trials.where("max_depth = 3").orderBy("fold").collect()
+    assert [row.auc for row in found] == pytest.approx(expected)
+    assert sorted(samples[:3]) == sorted(samples[3:])
