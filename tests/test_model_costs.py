@@ -8,8 +8,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.models import classifiers, layout, promotion, training_set, trees, validation
-from tallywatch.models.classifiers import BoostedTrees, RandomForest
+from tallywatch.models import (
+    classifiers,
+    layout,
+    newton,
+    promotion,
+    training_set,
+    trees,
+    validation,
+)
+from tallywatch.models.classifiers import BoostedTrees, LogisticRegression, RandomForest
 from tallywatch.models.holdout import Holdout
 from tallywatch.models.registry import ModelRegistry
 from tallywatch.models.splitting import stratified_folds
@@ -133,3 +141,16 @@ def test_tuning_sorts_once_and_matches_separate_fits(payments, samples, monkeypa
     found = trials.where("max_depth = 3").orderBy("fold").collect()
     assert [row.auc for row in found] == pytest.approx(expected)
     assert sorted(samples[:3]) == sorted(samples[3:])
+
+
+@pytest.mark.parametrize("starting_rows", [1, 300])
+def test_a_large_regression_reaches_the_same_optimum_without_a_shuffle(
+    payments, monkeypatch, tmp_path, starting_rows
+):
+    expected = LogisticRegression().fit(payments).score(payments).toPandas().score
+    monkeypatch.setattr(classifiers, "_MOST_CACHED_ROWS", 100)
+    monkeypatch.setattr(classifiers, "for_many_passes", MagicMock(side_effect=AssertionError))
+    monkeypatch.setattr(newton, "_STARTING_ROWS", starting_rows)
+    registry = ModelRegistry(payments.sparkSession, str(tmp_path))
+    registry.save(LogisticRegression().fit(payments))
+    assert np.allclose(registry.load().score(payments).toPandas().score, expected, atol=1e-4)
