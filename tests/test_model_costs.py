@@ -4,6 +4,7 @@ from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
+from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tallywatch.models.training_set import TrainingSet
 from tallywatch.plans import training
 from tests.brute_force import pairwise_auc
 from tests.builders import frame, transaction
+from tests.comparing import run_tidily
 
 
 @pytest.fixture(scope="module")
@@ -154,3 +156,35 @@ def test_a_large_regression_reaches_the_same_optimum_without_a_shuffle(
     registry = ModelRegistry(payments.sparkSession, str(tmp_path))
     registry.save(LogisticRegression().fit(payments))
     assert np.allclose(registry.load().score(payments).toPandas().score, expected, atol=1e-4)
+
+
+def watch_depths(monkeypatch, kind: type) -> list[int]:
+    """The depths of the fits that MLlib's estimator ``kind`` makes from now on."""
+    depths, fit = [], kind.fit
+
+    def watched(estimator, rows):
+        depths.append(estimator.getMaxDepth())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(kind, "fit", watched)
+    return depths
+
+
+def test_boosting_in_blocks_scores_like_mllib(payments, monkeypatch, tmp_path):
+    spark, boosted = payments.sparkSession, BoostedTrees(trees=12, max_depth=4, fraud_weight=2.3)
+    expected = boosted.fit(payments)
+    monkeypatch.setattr(classifiers, "_ROWS_PER_BLOCK", 200)
+    depths = watch_depths(monkeypatch, classification.GBTClassifier)
+    registry = ModelRegistry(spark, str(tmp_path))
+
+    def scores(_) -> DataFrame:
+        registry.save(boosted.fit(payments))
+        return registry.load().score(payments)
+
+    found = run_tidily(scores, spark).toPandas().score
+    assert depths == [0]
+    assert found.nunique() > 30
+    assert np.allclose(found, expected.score(payments).toPandas().score, rtol=0, atol=1e-12)
+    model = registry.load().classifier
+    assert (model.getMaxIter(), model.getMaxDepth()) == (12, 4)
+    assert model.treeWeights == expected.classifier.treeWeights
