@@ -188,3 +188,34 @@ def test_boosting_in_blocks_scores_like_mllib(payments, monkeypatch, tmp_path):
     model = registry.load().classifier
     assert (model.getMaxIter(), model.getMaxDepth()) == (12, 4)
     assert model.treeWeights == expected.classifier.treeWeights
+
+
+def test_a_forest_in_blocks_scores_like_mllib_if_nothing_is_drawn(payments, monkeypatch):
+    class Undrawn(RandomForest):
+        def estimator(self, sizes):
+            return super().estimator(sizes).setBootstrap(False)
+
+    undrawn = Undrawn(trees=2, max_depth=6, features_per_split=12)
+    expected = undrawn.fit(payments)
+    monkeypatch.setattr(classifiers, "_ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(RandomForest, "one_task_rows", 100)
+    depths = watch_depths(monkeypatch, classification.RandomForestClassifier)
+    model = undrawn.fit(payments)
+
+    assert depths == [0]
+    assert model.classifier.totalNumNodes == expected.classifier.totalNumNodes > 30
+    found, wanted = (it.score(payments).toPandas().score for it in (model, expected))
+    assert np.allclose(found, wanted, rtol=0, atol=1e-12)
+
+
+def test_a_forest_in_blocks_draws_distinct_trees_repeatably(payments, monkeypatch):
+    def grown(rows: DataFrame) -> list[tuple]:
+        model = RandomForest(trees=6, max_depth=4).fit(rows).classifier
+        found = trees.read_trees(rows.sparkSession, model)
+        return [(*tree.feature, *tree.value.ravel()) for tree in found]
+
+    monkeypatch.setattr(classifiers, "_ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(classifiers, "_ROWS_TIMES_TREES_PER_FIT", 2_000)
+    found = grown(payments)
+    assert len(set(found)) == 6
+    assert found == grown(payments.repartition(5))
