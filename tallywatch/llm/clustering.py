@@ -53,19 +53,24 @@ _FEW_STRAY_BLOCKS = 2
 
 @frees_scratch
 def cluster_texts(
-    texts: DataFrame, sketch: MinHash, block_shingles: int = BLOCK_SHINGLES
+    texts: DataFrame,
+    sketch: MinHash,
+    block_shingles: int = BLOCK_SHINGLES,
+    only: Column | None = None,
 ) -> DataFrame:
     """For each ``place`` and ``text``, its ``n_shingles`` and the ``first`` place of its cluster.
 
     A place is any ordered value that identifies the text. A text without words is a cluster of its
     own. ``texts`` is read twice. ``block_shingles`` sizes the tasks and never changes the result.
+    ``only`` has the effect of filtering ``texts``, but is evaluated in just one of the two reads.
     """
     summary = apply_to_texts(
         texts.sparkSession,
         partial(_summarise, sketch),
         "struct<n_shingles: long, digest: binary, buckets: array<long>>",
     )
-    sketched = store(texts.select("place", summary.alias("it")).select("place", "it.*"))
+    chosen = texts if only is None else texts.where(only)
+    sketched = store(chosen.select("place", summary.alias("it")).select("place", "it.*"))
     sets = store(
         sketched.where(F.col("n_shingles") > 0)
         .groupBy("digest")

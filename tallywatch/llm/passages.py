@@ -1,14 +1,14 @@
 """Removing long passages that the corpus has already said, exactly or nearly."""
 
 import re
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.batches import apply_to_texts, bounds_of
+from tallywatch.llm.batches import Ragged, apply_to_texts, bounds_of
 from tallywatch.llm.clustering import cluster_texts
 from tallywatch.llm.corpus import BLANKS, document_key, with_findings
 from tallywatch.llm.short_lines import nearly_repeated_spans
@@ -83,36 +83,41 @@ def repeated_paragraphs(documents: DataFrame, min_words: int, sketch: MinHash) -
     is a connected component of those links.
     """
     is_long = F.col("text").rlike(f"^(?:[{BLANKS}]*+[^{BLANKS}]++){{{min_words}}}+")
-    paragraphs = (
+    lines = (
         documents.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .where(is_long)
+        .where(F.octet_length("text") >= 2 * min_words - 1)
         .select(F.struct("document", "line").alias("place"), "text")
     )
-    later = cluster_texts(paragraphs, sketch).where(F.col("place") != F.col("first"))
+    later = cluster_texts(lines, sketch, only=is_long).where(F.col("place") != F.col("first"))
     return store(later.select("place.*", "first"))
 
 
 def _cut_texts(texts: pa.BinaryArray, lines: pa.ListArray, spans: pa.ListArray) -> pa.StructArray:
-    results = [
-        _cut(text.as_py(), numbers, ranges) if numbers or ranges else (None, 0)
-        for text, numbers, ranges in zip(texts, lines.to_pylist(), spans.to_pylist(), strict=True)
-    ]
+    numbers = Ragged(lines.flatten().to_numpy(), bounds_of(lines.value_lengths()))
+    ends = spans.flatten().flatten().to_numpy()
+    ranges = Ragged(ends.reshape(-1, 2), bounds_of(spans.value_lengths()))
+    results = [(None, 0)] * len(texts)
+    for row in np.flatnonzero(numbers.sizes + ranges.sizes).tolist():
+        results[row] = _cut(texts[row].as_py(), numbers[row], ranges[row])
     return pa.array(results, pa.struct({"text": pa.binary(), "removed": pa.int64()}))
 
 
-def _cut(text: bytes, line_numbers: list[int], spans: list[list[int]]) -> tuple[bytes, int]:
+def _cut(text: bytes, line_numbers: np.ndarray, spans: np.ndarray) -> tuple[bytes, int]:
     """The text without some lines and spans of words, and the number of words it lost."""
     lines = text.split(b"\n")
     bounds = bounds_of([len(line.split()) for line in lines])
-    stays = np.ones(bounds[-1], bool)
-    for start, stop in [*spans, *(bounds[number : number + 2] for number in line_numbers)]:
-        stays[start:stop] = False
+    opened, closed = (
+        np.bincount(np.append(spans[:, end], bounds[line_numbers + end]), minlength=bounds[-1] + 1)
+        for end in (0, 1)
+    )
+    stays = (np.cumsum(opened - closed) == 0).tobytes()
 
     kept = []
-    for line, words_stay in zip(lines, np.split(stays, bounds[1:-1]), strict=True):
-        if words_stay.all():
+    for line, (start, stop) in zip(lines, pairwise(bounds.tolist()), strict=True):
+        words_stay = stays[start:stop]
+        if False not in words_stay:
             kept.append(line)
-        elif words_stay.any():
+        elif True in words_stay:
             kept.append(b"".join(compress(_WORD_AND_BLANKS.findall(line), words_stay)).rstrip())
-    return b"\n".join(kept), len(stays) - np.count_nonzero(stays)
+    return b"\n".join(kept), stays.count(False)

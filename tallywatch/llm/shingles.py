@@ -4,25 +4,46 @@ A word is a run of bytes between ASCII blanks, with A-Z in lower case.
 """
 
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tallywatch.llm.batches import Ragged, bounds_of
+from tallywatch.llm.batches import Ragged, binary_of, bounds_of, bytes_of
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads every bit upwards.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
+_BLANKS = b" \t\n\x0b\x0c\r"
+_IS_IN_WORD = bytes(byte not in _BLANKS for byte in range(256))
+_LOWER_CASE = bytes(range(256)).lower()
+
+
+def word_places(text: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Where among the bytes of some texts each word starts, and where it stops."""
+    in_word = np.frombuffer(text.values.tobytes().translate(_IS_IN_WORD), bool)
+    goes_on = np.zeros(len(in_word) + 1, bool)
+    goes_on[1:-1] = in_word[:-1] & in_word[1:]
+    goes_on[text.bounds] = False
+    return np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:]) + 1
+
 
 def word_hashes(texts: pa.BinaryArray, pad_to: int = 0) -> Ragged:
     """The hashes of each text's words. A text with some but under ``pad_to`` words is padded."""
-    words = [text.lower().split() for text in texts.to_pylist()]
-    for row in filter(None, words):
-        row.extend([b""] * (pad_to - len(row)))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
-    return Ragged(hashes, bounds_of([len(row) for row in words]))
+    text = bytes_of(texts.cast(pa.binary()))
+    starts, stops = word_places(text)
+    letters = np.frombuffer(text.values.tobytes().translate(_LOWER_CASE, _BLANKS), np.uint8)
+    words = binary_of(Ragged(letters, bounds_of(stops - starts))).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    known = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    hashes = Ragged(known.take(words.indices.to_numpy()), np.searchsorted(starts, text.bounds))
+
+    missing = np.where(hashes.sizes > 0, np.maximum(pad_to - hashes.sizes, 0), 0)
+    if not missing.any():
+        return hashes
+    padding = np.uint64(xxhash.xxh3_64_intdigest(b""))
+    padded = np.insert(hashes.values, np.repeat(hashes.bounds[1:], missing), padding)
+    return Ragged(padded, bounds_of(hashes.sizes + missing))
 
 
 def chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:

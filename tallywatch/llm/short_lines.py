@@ -9,19 +9,21 @@ with the earliest unit of each of its MinHash bands.
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.batches import Ragged, apply_to_texts
-from tallywatch.llm.shingles import shingle_sets, window_hashes, word_hashes
-from tallywatch.llm.shuffles import narrowed, recurring, store
+from tallywatch.llm.batches import Ragged, apply_to_texts, bounds_of, bytes_of, lists_of, slices
+from tallywatch.llm.shingles import chained, window_hashes, word_hashes, word_places
+from tallywatch.llm.shuffles import narrowed, store
 from tallywatch.llm.sketches import MinHash
 from tallywatch.sources.folders import frees_scratch
 
+_UNIT = "struct<start: int, stop: int, text: binary, buckets: array<long>, n_counted: int>"
+
 
 @frees_scratch
 def nearly_repeated_spans(texts: DataFrame, width: int, sketch: MinHash) -> DataFrame:
@@ -32,17 +34,15 @@ def nearly_repeated_spans(texts: DataFrame, width: int, sketch: MinHash) -> Data
     the two units share. Spans have at least ``width`` words and may overlap.
     """
     spark = texts.sparkSession
-    merged = apply_to_texts(
-        spark, partial(_units, width), "array<struct<start: int, stop: int, text: binary>>"
-    )
+    merged = apply_to_texts(spark, partial(_sketched_units, width, sketch), f"array<{_UNIT}>")
     units = store(
         texts.select("document", F.inline(merged)).select(
-            F.struct("document", "start", "stop").alias("place"), "text"
+            F.struct("document", "start", "stop").alias("place"), "text", "buckets", "n_counted"
         )
     )
-    pairs = _collisions(units, sketch)
+    pairs = _collisions(units)
     places = pairs.select(F.explode(F.array("place", "first")).alias("place"))
-    wanted = store(narrowed(units, places, "place").distinct())
+    wanted = store(narrowed(units.select("place", "text"), places, "place").distinct())
     shared = apply_to_texts(
         spark, partial(_shared_spans, sketch), "struct<start: int, stop: int>", F.col("earlier")
     )
@@ -58,12 +58,12 @@ def nearly_repeated_spans(texts: DataFrame, width: int, sketch: MinHash) -> Data
 
 
 @frees_scratch
-def _collisions(units: DataFrame, sketch: MinHash) -> DataFrame:
+def _collisions(units: DataFrame) -> DataFrame:
     """Each ``place`` with the ``first`` one of each of its buckets, unless the two overlap."""
-    keys = apply_to_texts(units.sparkSession, partial(_band_keys, sketch), "array<long>")
-    sketched = store(units.select("place", keys.alias("buckets")))
-    banded = sketched.select("place", F.explode("buckets").alias("bucket"))
-    colliding = store(recurring(banded, "bucket").drop("occurrences"))
+    counted = units.select(F.explode(F.slice("buckets", 1, F.col("n_counted"))).alias("bucket"))
+    repeated = store(counted.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
+    banded = units.select("place", F.explode("buckets").alias("bucket"))
+    colliding = store(narrowed(banded, repeated, "bucket").join(repeated.hint("merge"), "bucket"))
     firsts = store(
         colliding.groupBy("bucket")
         .agg(F.min("place").alias("first"), F.max("place").alias("last"))
@@ -81,13 +81,47 @@ def _ends_before(one: str, other: str) -> Column:
     return point(one, "stop") <= point(other, "start")
 
 
-def _units(width: int, texts: pa.BinaryArray) -> pa.ListArray:
-    def units_of(text: bytes) -> list[tuple[int, int, bytes]]:
-        words, counts = text.split(), [len(line.split()) for line in text.split(b"\n")]
-        return [(at, stop, b" ".join(words[at:stop])) for at, stop in _unit_bounds(counts, width)]
+def _sketched_units(width: int, sketch: MinHash, texts: pa.BinaryArray) -> pa.ListArray:
+    """The units of each text. The first ``n_counted`` buckets of a unit count towards a collision.
+
+    In the others it overlaps the first unit of its own text, as neighbours often do.
+    """
+    units, bounds = _units(width, texts)
+    keys = np.concatenate([_band_keys(sketch, units["text"][it]) for it in slices(units["text"])])
+    _, firsts, codes = np.unique(
+        chained(_rows_of(bounds).view(np.uint64)[:, None], keys.view(np.uint64)).ravel(),
+        return_index=True,
+        return_inverse=True,
+    )
+    first = firsts[codes].reshape(keys.shape) // sketch.bands
+    own = np.arange(len(keys))[:, None]
+    counts = (first == own) | (units["stop"].to_numpy()[first] <= units["start"].to_numpy()[own])
+    ordered = np.take_along_axis(keys, np.argsort(~counts, axis=1, kind="stable"), axis=1)
+    buckets = Ragged(ordered.ravel(), np.arange(len(keys) + 1) * sketch.bands)
+    sketched = pa.StructArray.from_arrays(
+        [*units.columns, buckets.to_arrow(), counts.sum(axis=1)],
+        [*units.schema.names, "buckets", "n_counted"],
+    )
+    return lists_of(sketched, bounds)
+
+
+def _units(width: int, texts: pa.BinaryArray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The units of all texts in order, and the bounds of each text among them."""
+    text = bytes_of(texts)
+    starts, stops = word_places(text)
+    lines = np.union1d(np.flatnonzero(text.values == ord("\n")), text.bounds)
+    counts = np.diff(np.searchsorted(starts, lines)).tolist()
+    per_text = [
+        list(_unit_bounds(counts[first:last], width))
+        for first, last in pairwise(np.searchsorted(lines, text.bounds).tolist())
+    ]
+    bounds = bounds_of([len(own) for own in per_text])
+    start, stop = np.array([unit for own in per_text for unit in own], np.int64).reshape(-1, 2).T
 
-    unit = pa.struct({"start": pa.int32(), "stop": pa.int32(), "text": pa.binary()})
-    return pa.array([units_of(text) for text in texts.to_pylist()], pa.list_(unit))
+    before, raw = np.searchsorted(starts, text.bounds)[_rows_of(bounds)], text.values.tobytes()
+    spans = map(slice, starts[before + start].tolist(), stops[before + stop - 1].tolist())
+    excerpts = pa.array([raw[span] for span in spans], pa.binary())
+    return pa.record_batch({"start": start, "stop": stop, "text": excerpts}), bounds
 
 
 def _unit_bounds(counts: list[int], width: int) -> Iterator[tuple[int, int]]:
@@ -104,22 +138,37 @@ def _unit_bounds(counts: list[int], width: int) -> Iterator[tuple[int, int]]:
                 yield from sorted({(start, bounds[bisect_left(bounds, goal)]) for goal in goals})
 
 
-def _band_keys(sketch: MinHash, texts: pa.BinaryArray) -> pa.ListArray:
-    keys = sketch.band_keys(sketch.signatures(shingle_sets(texts, sketch.shingle_words)))
-    return Ragged(keys.ravel(), np.arange(len(texts) + 1) * sketch.bands).to_arrow()
+def _band_keys(sketch: MinHash, texts: pa.BinaryArray) -> np.ndarray:
+    """Minima do not depend on order or repeats, so the shingles need not be made into sets."""
+    length = sketch.shingle_words
+    shingles = window_hashes(word_hashes(texts, pad_to=length), length)
+    return sketch.band_keys(sketch.signatures(shingles))
 
 
 def _shared_spans(sketch: MinHash, texts: pa.BinaryArray, earlier: pa.Array) -> pa.StructArray:
     """The words from each text's first to its last shared shingle; none unless it is similar."""
-    length = sketch.shingle_words
-    own, theirs = (window_hashes(word_hashes(side, length), length) for side in (texts, earlier))
-
-    def span(row: int) -> tuple[int, int]:
-        shingles, others = own[row].tolist(), set(theirs[row].tolist())
-        if not sketch.is_similar(len(others.intersection(shingles)), len(others.union(shingles))):
-            return 0, 0
-        shared = [at for at, shingle in enumerate(shingles) if shingle in others]
-        return shared[0], min(shared[-1] + length, len(texts[row].as_py().split()))
-
-    spans = [span(row) for row in range(len(texts))]
-    return pa.array(spans, pa.struct({"start": pa.int32(), "stop": pa.int32()}))
+    length, pairs = sketch.shingle_words, len(texts)
+    units = pa.concat_arrays([texts, earlier.cast(texts.type)]).dictionary_encode()
+    listed = window_hashes(word_hashes(units.dictionary), length).to_arrow().take(units.indices)
+    both = Ragged(listed.flatten().to_numpy(), listed.offsets.to_numpy())
+    pair = _rows_of(both.bounds) % pairs
+    numbered = pa.array(chained(pair.view(np.uint64), both.values)).dictionary_encode()
+    codes, distinct = numbered.indices.to_numpy(), len(numbered.dictionary)
+    own, theirs = np.split(codes, [both.bounds[pairs]])
+    in_own, in_theirs = (np.bincount(side, minlength=distinct) > 0 for side in (own, theirs))
+    pair_of = np.empty(distinct, np.int64)
+    pair_of[codes] = pair
+    shared = np.bincount(pair_of[in_own & in_theirs], minlength=pairs)
+    united = np.bincount(pair_of, minlength=pairs)
+
+    similar = np.flatnonzero((shared > 0) & sketch.is_similar(shared, united))
+    places, begins = np.flatnonzero(in_theirs[own]), both.bounds[similar]
+    start, stop = np.zeros((2, pairs), np.int32)
+    start[similar] = places[np.searchsorted(places, begins)] - begins
+    stop[similar] = places[np.searchsorted(places, both.bounds[similar + 1]) - 1] - begins + length
+    return pa.StructArray.from_arrays([start, stop], ["start", "stop"])
+
+
+def _rows_of(bounds: np.ndarray) -> np.ndarray:
+    """The row that each value of rows with these bounds belongs to."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -2,11 +2,17 @@
 
 import random
 from itertools import islice
+from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pytest
+import xxhash
 
+from tallywatch.llm import short_lines
 from tallywatch.llm.line_runs import drop_repeated_lines, remove_repeated_lines
 from tallywatch.llm.passages import remove_repeated_passages
+from tallywatch.llm.shingles import word_hashes
+from tallywatch.llm.sketches import MinHash
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import ascii_words, repeated_lines, surviving_words
 from tests.llm.corpora import collect_results, documents, edited, odd_rows, prose, words
@@ -73,6 +79,30 @@ def test_a_near_copy_made_of_short_lines_goes_and_the_text_around_it_stays(spark
     )
 
 
+def test_each_distinct_word_of_a_slice_is_hashed_once(monkeypatch):
+    digest = xxhash.xxh3_64_intdigest
+    watched = MagicMock(wraps=digest)
+    monkeypatch.setattr(xxhash, "xxh3_64_intdigest", watched)
+    texts = ["skipped", "", "Ab\x0bab\t" * 50 + "É\xa0", "ab", " \r\n", "c\x0cAB", ""]
+    found = word_hashes(pa.array([text.encode() for text in texts])[1:], pad_to=3)
+    rows = [[], ["ab"] * 100 + ["É\xa0"], ["ab", "", ""], [], ["c", "ab", ""], []]
+    assert found.to_arrow().to_pylist() == [[digest(it.encode()) for it in row] for row in rows]
+    assert watched.call_count == 4
+
+
+def test_overlapping_units_do_not_count_as_a_collision():
+    page = prose("items", 90).replace(" ", "\n").encode()
+    texts = pa.array([page, b"", page, page + b"\n" + page])
+    once, empty, again, twice = short_lines._sketched_units(50, MinHash(), texts).to_pylist()
+
+    def counted(units: list[dict]) -> list[int]:
+        return sorted(key for unit in units for key in unit["buckets"][: unit["n_counted"]])
+
+    assert (empty, again) == ([], once)
+    assert counted(once) == sorted({key for unit in once for key in unit["buckets"]})
+    assert all(counted(twice).count(key) > 1 for key in once[0]["buckets"])
+
+
 @pytest.mark.parametrize(("min_run", "window"), [(3, 2), (1, 1), (5, 4)])
 def test_winnowing_finds_every_repeated_run(spark, as_if_large, min_run, window):
     rng = random.Random(min_run)
