@@ -11,8 +11,10 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from tallywatch.llm.batches import Ragged, binary_of, bytes_of
-from tallywatch.llm.vocabularies import Vocabulary
+from tallywatch.llm.batches import Ragged, binary_of, bounds_of, bytes_of
+from tallywatch.llm.vocabularies import Encoder, Vocabulary
+
+_PIECES_PER_TEXT = 64
 
 # A cut lies between a byte of the first group and a byte of the second.
 _CUTS = (
@@ -35,25 +37,32 @@ _WIDE_SPACES = [
 def split_pretokens(texts: pa.BinaryArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pieces of all texts in order, and the bounds of each text among them."""
     text = bytes_of(texts)
-    raw = text.values.tobytes()
-    ends, starts = (np.frombuffer(raw.translate(table), np.uint8) for table in (_ENDS, _STARTS))
-    is_cut = np.zeros(len(raw) + 1, bool)
-    is_cut[1:-1] = ends[:-1] & starts[1:]
-
-    after_wide = np.flatnonzero(is_cut[1:] & (text.values >= 0x80)) + 1
-    last, second, third = (
-        text.values.take(after_wide - back, mode="clip").astype(np.int32) for back in (1, 2, 3)
-    )
-    pair = second << 8 | last
-    in_space = np.isin(pair, _WIDE_SPACES) | np.isin(third << 16 | pair, _WIDE_SPACES)
-    is_cut[after_wide[in_space]] = False
-
+    is_cut = _certain_cuts(text.values)
     is_cut[text.bounds] = True
     cuts = np.flatnonzero(is_cut)
     pieces = binary_of(Ragged(text.values, cuts))
     return pieces.dictionary_encode(), np.searchsorted(cuts, text.bounds)
 
 
+def encode_together(encoder: Encoder, pieces: pa.BinaryArray) -> Ragged:
+    """The ids of each piece, without paying the tokenizer's cost for a text once per piece.
+
+    Neighbours are joined into one text where the tokenizer is certain to cut them apart again.
+    The lengths of the tokens then tell where each piece ends.
+    """
+    text = bytes_of(pieces)
+    joins = _certain_cuts(text.values)[text.bounds]
+    joins[::_PIECES_PER_TEXT] = joins[-1] = False
+    joined = binary_of(Ragged(text.values, text.bounds[~joins]))
+    ids = encoder.encode(joined.to_numpy(zero_copy_only=False)).values
+    reached = bounds_of(encoder.token_bytes[ids])
+    bounds = np.searchsorted(reached, text.bounds)
+    if bounds[-1] == len(ids) and np.array_equal(reached[bounds], text.bounds):
+        return Ragged(ids, bounds)
+    # The tokens do not spell the text, as happens if it is not UTF-8.
+    return encoder.encode(pieces.to_pylist())
+
+
 def require_byte_level(vocabulary: Vocabulary) -> None:
     """Refuse a tokenizer whose ids would change if it were given the pieces one by one."""
     settings = vocabulary.settings()
@@ -68,3 +77,20 @@ def require_byte_level(vocabulary: Vocabulary) -> None:
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     ):
         raise ValueError("this needs a plain byte-level tokenizer with the standard split pattern")
+
+
+def _certain_cuts(text: np.ndarray) -> np.ndarray:
+    """Whether a cut lies before each byte, and after the last. The two ends count as none."""
+    raw = text.tobytes()
+    ends, starts = (np.frombuffer(raw.translate(table), np.uint8) for table in (_ENDS, _STARTS))
+    is_cut = np.zeros(len(raw) + 1, bool)
+    is_cut[1:-1] = ends[:-1] & starts[1:]
+
+    after_wide = np.flatnonzero(is_cut[1:] & (text >= 0x80)) + 1
+    last, second, third = (
+        text.take(after_wide - back, mode="clip").astype(np.int32) for back in (1, 2, 3)
+    )
+    pair = second << 8 | last
+    in_space = np.isin(pair, _WIDE_SPACES) | np.isin(third << 16 | pair, _WIDE_SPACES)
+    is_cut[after_wide[in_space]] = False
+    return is_cut

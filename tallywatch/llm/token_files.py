@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallywatch.llm.addressable_codes import Segment, encode_segment
 from tallywatch.llm.batches import Batches, Ragged, bounds_of, map_batches, slices, text_bytes
 from tallywatch.llm.corpus import document_key
-from tallywatch.llm.pretokens import require_byte_level, split_pretokens
+from tallywatch.llm.pretokens import encode_together, require_byte_level, split_pretokens
 from tallywatch.llm.shuffles import store
 from tallywatch.llm.vocabularies import ID_COLUMNS, Vocabulary, concatenated, id_columns
 from tallywatch.operators.running import with_running_totals
@@ -137,11 +137,12 @@ def _write_part(vocabulary: Vocabulary, end_id: int, folder: str, batches: Batch
 def _encoded(
     vocabulary: Vocabulary, end_id: int, batches: Batches
 ) -> Iterator[tuple[pa.Array, Ragged]]:
+    encoder = vocabulary.encoder()
     for batch in batches:
         texts = batch["text"].cast(pa.binary())
         for rows in slices(texts, SEGMENT_TEXT_BYTES):
             pieces, bounds = split_pretokens(texts[rows])
-            packed = vocabulary.encoder().encode_cached(pieces.dictionary.to_pylist())
+            packed = encoder.encode_cached(pieces.dictionary, partial(encode_together, encoder))
             ids = concatenated(packed.take(pieces.indices), bounds)
             ended = np.insert(ids.values, ids.bounds[1:], end_id)
             yield batch["doc_id"][rows], Ragged(ended, bounds_of(ids.sizes + 1))

@@ -2,13 +2,14 @@
 
 import json
 import os
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,6 +24,7 @@ CACHED_PIECES = 250_000
 CACHED_PIECE_BYTES = 48
 
 _PIECES_PER_CALL = 2048
+_CACHE = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -56,8 +58,17 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._recent = self._older = _CACHE.empty_table()
+
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        """By id, how many bytes of text a token of a byte-level tokenizer stands for."""
+        tokens = self.tokenizer.get_vocab()
+        sizes = np.zeros(max(tokens.values()) + 1, np.int32)
+        sizes[list(tokens.values())] = list(map(len, tokens))
+        for number, added in self.tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        return sizes
 
     def encode(self, pieces: Sequence[bytes]) -> Ragged:
         """The ids of each piece. Bytes that are not UTF-8 count as the replacement character."""
@@ -68,23 +79,36 @@ class Encoder:
             ids += [encoding.ids for encoding in encodings]
         return Ragged(np.fromiter(chain.from_iterable(ids), ID), bounds_of(list(map(len, ids))))
 
-    def encode_cached(self, pieces: Sequence[bytes]) -> pa.BinaryArray:
-        """The packed ids of each piece, from a bounded cache of the most recently used ones."""
-        packed = list(map(self._recent.get, pieces))
-        stale = [at for at, ids in enumerate(packed) if ids is None]
-        for at in stale:
-            packed[at] = self._older.get(pieces[at])
-        unknown = [at for at in stale if packed[at] is None]
-        encoded = binary_of(self.encode([pieces[at] for at in unknown]))
-        for at, ids in zip(unknown, encoded.to_pylist(), strict=True):
-            packed[at] = ids
-
-        for at in stale:
-            if len(pieces[at]) <= CACHED_PIECE_BYTES:
-                if len(self._recent) == CACHED_PIECES:
-                    self._older, self._recent = self._recent, {}
-                self._recent[pieces[at]] = packed[at]
-        return pa.array(packed, pa.binary())
+    def encode_cached(
+        self,
+        pieces: Sequence[bytes] | pa.BinaryArray,
+        encode_new: Callable[[pa.BinaryArray], Ragged] | None = None,
+    ) -> pa.BinaryArray:
+        """The packed ids of each piece, from a bounded cache of the most recently used ones.
+
+        ``encode_new`` is a faster way to the result of :meth:`encode` for the pieces it lacks.
+        """
+        numbered = pa.array(pieces, pa.binary()).dictionary_encode()
+        distinct = numbered.dictionary
+        recent_at, recent = _look_up(self._recent, distinct)
+        stale_at = np.delete(np.arange(len(distinct)), recent_at)
+        older_at, older = _look_up(self._older, distinct.take(stale_at))
+        unknown_at = np.delete(stale_at, older_at)
+        unknown = distinct.take(unknown_at)
+        encoded = encode_new(unknown) if encode_new else self.encode(unknown.to_pylist())
+
+        rows = np.empty(len(distinct), np.int64)
+        rows[np.concatenate([recent_at, stale_at[older_at], unknown_at])] = np.arange(len(rows))
+        packed = pa.concat_arrays([*recent.chunks, *older.chunks, binary_of(encoded)]).take(rows)
+        short_at = stale_at[bytes_of(distinct).sizes[stale_at] <= CACHED_PIECE_BYTES]
+        self._remember(pa.table([distinct, packed], schema=_CACHE).take(short_at[:CACHED_PIECES]))
+        return packed.take(numbered.indices)
+
+    def _remember(self, entries: pa.Table) -> None:
+        if len(self._recent) + len(entries) > CACHED_PIECES:
+            self._older, self._recent = self._recent, entries
+        else:
+            self._recent = pa.concat_tables([self._recent, entries]).combine_chunks()
 
 
 def concatenated(packed: pa.BinaryArray, bounds: np.ndarray) -> Ragged:
@@ -102,6 +126,12 @@ def id_columns(ids: Ragged) -> dict[str, pa.Array]:
     }
 
 
+def _look_up(cache: pa.Table, pieces: pa.BinaryArray) -> tuple[np.ndarray, pa.ChunkedArray]:
+    """The places among distinct ``pieces`` of those that are cached, and their packed ids."""
+    places = pc.index_in(cache["piece"], value_set=pieces)
+    return places.drop_null().to_numpy(), cache["ids"].filter(places.is_valid())
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     return Encoder(definition)

@@ -1,14 +1,16 @@
 """Counts, files and word-table encodings agree with the tokenizers library."""
 
+from unittest.mock import MagicMock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallywatch.llm import vocabularies, word_bpe
+from tallywatch.llm import token_files, vocabularies, word_bpe
 from tallywatch.llm.addressable_codes import CHUNK_WIDTHS, Segment, encode_segment
-from tallywatch.llm.pretokens import split_pretokens
+from tallywatch.llm.pretokens import encode_together, split_pretokens
 from tallywatch.llm.token_counts import count_tokens, frequent_pretokens
 from tallywatch.llm.token_files import read_token_files, tokens_at, write_token_files
 from tests.comparing import assert_same_rows
@@ -30,6 +32,36 @@ def test_the_ids_of_the_pieces_are_the_ids_of_the_text(byte_ids, texts):
         assert [token for piece in own for token in byte_ids(piece.decode())] == byte_ids(text)
 
 
+@pytest.fixture(scope="module")
+def byte_vocabulary(spark, byte_file) -> vocabularies.Vocabulary:
+    return vocabularies.Vocabulary(spark, byte_file)
+
+
+# The stray bytes are corrupted text, made up for the test.
+_PIECES = st.lists(st.sampled_from(_FRAGMENTS).map(str.encode), max_size=4).map(b"".join)
+_DAMAGED_PIECES = st.tuples(_PIECES, st.binary(max_size=3), _PIECES).map(b"".join)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(_PIECES) | st.lists(_PIECES | _DAMAGED_PIECES))
+def test_pieces_get_the_same_ids_together_as_alone(byte_vocabulary, byte_ids, pieces):
+    found = encode_together(byte_vocabulary.encoder(), pa.array(pieces, pa.binary()))
+    assert found.to_arrow().to_pylist() == [byte_ids(it.decode(errors="replace")) for it in pieces]
+
+
+def test_new_words_reach_the_tokenizer_once_and_in_few_texts(
+    byte_vocabulary, byte_ids, monkeypatch
+):
+    encoder, text = byte_vocabulary.encoder(), "é<|endoftext|> " + " ".join(words("unseen", 2000))
+    watched = MagicMock(wraps=encoder.encode)
+    monkeypatch.setattr(encoder, "encode", watched)
+    batch = pa.record_batch({"doc_id": [1], "text": [text.encode()]})
+    found = token_files._encoded(byte_vocabulary, 0, [batch] * 2)
+    assert [ids.values.tolist() for _, ids in found] == [[*byte_ids(text), 0]] * 2
+    first, second = (len(call.args[0]) for call in watched.call_args_list)
+    assert 0 < first < 50 and second == 0
+
+
 @pytest.mark.parametrize("frequent", [None, []], ids=["both tiers", "caches only"])
 def test_token_counts(spark, byte_file, byte_ids, frequent):
     result = count_tokens(documents(spark, odd_rows(), clashing=True), byte_file, frequent)
