@@ -14,6 +14,7 @@ from tallywatch.models import (
     layout,
     newton,
     promotion,
+    splitting,
     training_set,
     trees,
     validation,
@@ -145,6 +146,29 @@ def test_tuning_sorts_once_and_matches_separate_fits(payments, samples, monkeypa
     assert sorted(samples[:3]) == sorted(samples[3:])
 
 
+@pytest.mark.parametrize(("seed", "sorts"), [(splitting.SEED, 1), (7, 5)])
+def test_the_tuned_model_reuses_the_order_and_sizes_of_the_folds(
+    payments, samples, monkeypatch, tmp_path, seed, sorts
+):
+    stump = BoostedTrees(trees=1, max_depth=1, max_examples=90, seed=seed)
+    stump.fit(payments)
+    payments.write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    sort = MagicMock(wraps=splitting._shuffled)
+    monkeypatch.setattr(splitting, "_shuffled", sort)
+    monkeypatch.setattr(TrainingSet, "_summarise", MagicMock(side_effect=AssertionError))
+    training.model_tuning(payments.sparkSession, str(tmp_path), str(tmp_path / "output"), stump)
+    assert sort.call_count == sorts
+    assert len(samples) == 5 and samples[-1] == samples[0]
+
+
+def test_folds_know_their_sizes_and_store_no_names(payments):
+    folds = validation.Folds(payments, 4)
+    for examples in [folds.whole(), *map(folds.without, (1, 2, 3, 4))]:
+        assert examples.sizes == TrainingSet(examples.transactions).sizes
+    assert "nameorig" not in folds.rows.columns
+    assert folds.rows.where(F.length("namedest") > 1).isEmpty()
+
+
 @pytest.mark.parametrize("starting_rows", [1, 300])
 def test_a_large_regression_reaches_the_same_optimum_without_a_shuffle(
     payments, monkeypatch, tmp_path, starting_rows
